@@ -47,6 +47,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a mounted disk rather than in a distributed store."""
+    return _locate(spark, path)[0].getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

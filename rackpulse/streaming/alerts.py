@@ -21,6 +21,7 @@ from rackpulse.streaming.replay import replay_table
 from rackpulse.streaming.runner import (
     DRAIN,
     Pace,
+    append_batch,
     await_all,
     start_appending,
     start_batches,

@@ -42,7 +42,7 @@ def start_dedup(
     return start_appending(samples, output, "samples", pace)
 
 
-def read_samples(spark: SparkSession, output: str) -> DataFrame:
+def read_distinct_samples(spark: SparkSession, output: str) -> DataFrame:
     """The samples that :func:`start_dedup` has passed on so far."""
     return read_if_present(spark, f"{output}/samples", _SAMPLES)
 
@@ -51,4 +51,4 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per topic, server and instant, as the live job passes them on."""
     run = replay_table(spark, data_dir, TOPICS)
     await_all(start_dedup(run.spark, run.log, run.output))
-    return read_samples(spark, run.output)
+    return read_distinct_samples(spark, run.output)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rackpulse.model import Topic
 from rackpulse.operators.messages import of_topics
 from rackpulse.session import derived_session
+from rackpulse.sources import files
 from rackpulse.sources.message_log import FolderLog, end_record
 from rackpulse.sources.tables import read_table
 from rackpulse.sources.workspace import fresh_folder
@@ -19,10 +20,20 @@ from rackpulse.streaming.runner import HEAP_STATE_STORE, STATE_STORE_SETTING
 
 BROKER_ORDER = ("broker_time",)
 
-_MIN_FILE_MESSAGES = 10_000
+_MIN_FILE_MESSAGES = 20_000
 _MAX_FILE_MESSAGES = 2_000_000
 _HEAP_STATE_MESSAGES = 1_000_000
 
+# On a mounted disk Hadoop already keeps checksums, and the default checkpoint writer starts several
+# processes for every file that it renames.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -56,6 +67,8 @@ def replay(
     settings = {"spark.sql.shuffle.partitions": str(batch_files)}
     if count <= _HEAP_STATE_MESSAGES:
         settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, HEAP_STATE_STORE)
+    if files.is_local(spark, folder):
+        settings |= _MOUNTED_DISK_SETTINGS
     return Replay(derived_session(spark, settings), log, f"{folder}/output")
 
 
