@@ -1,7 +1,7 @@
 """JSON payload expressions.
 
-A payload is parsed to a struct of variants. That keeps apart the four things a key can be:
-absent (SQL null), JSON null, of the expected type, or of another type.
+One typed parse reads a whole payload. It cannot tell an absent key from a null one, or the text
+"12" from the number 12, so the few payloads that leave such a doubt are parsed a second time.
 """
 
 from __future__ import annotations
@@ -11,41 +11,46 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rackpulse.functions.logic import holds
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNREADABLE = "_unreadable"
 _END_KEY = "_end_of_payload"
 
+# A string field shows any other JSON value as its source text, which then looks like this.
+_NO_STRING = r'\A(["\[{]|(true|false|[-+.eE0-9]++)\z)'
 
-def parse_object(payload: Column, keys: Iterable[str]) -> Column:
-    """The given top-level keys of a payload; null unless the whole payload is one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the payload as
-    the first element of an array, before a known last element, rejects such trailing text.
-    """
-    fields = ", ".join(f"`{key}` variant" for key in keys)
-    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_KEY}":true}}]'))
-    elements = F.from_json(wrapped, f"array<struct<{fields}, {_END_KEY} boolean>>", _STRICT_JSON)
-    # The one-element transform names the parsed array, so that it is parsed only once.
-    return F.transform(
-        F.array(elements),
-        lambda parsed: F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_KEY], F.get(parsed, 0)),
-    )[0]
+def parse_fields(payload: Column, texts: Iterable[str], numbers: Iterable[str]) -> Column:
+    """A struct of these top-level keys, in which a key of ``numbers`` is null unless it is one."""
+    fields = [f"`{key}` string" for key in (*texts, _UNREADABLE)]
+    fields += [f"`{key}` double" for key in numbers]
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _UNREADABLE}
+    return F.from_json(payload, ", ".join(fields), options)
 
 
-def is_present(value: Column) -> Column:
-    """Whether the key is there at all, even if it is JSON null."""
-    return value.isNotNull()
+def is_json_object(payload: Column, fields: Column) -> Column:
+    """Whether a payload, given with its parsed fields, is one JSON object and nothing else.
 
+    Spark's parser ignores what follows the first value. Where there may be such text, the payload
+    is parsed as the first element of an array, before a known last one.
+    """
+    closes_once = F.instr(payload, "}") == F.length(payload)
+    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_KEY}":true}}]'))
+    ends = F.from_json(wrapped, f"array<struct<{_END_KEY} boolean>>", _STRICT_JSON)[_END_KEY]
+    is_plain = fields.isNotNull() & fields[_UNREADABLE].isNull() & closes_once
+    return F.when(is_plain, True).otherwise(holds(ends == F.lit([None, True])))
 
-def is_json_null(value: Column) -> Column:
-    """Whether the key is there and holds JSON null."""
-    return F.is_variant_null(value)
 
+def json_type(payload: Column, key: str) -> Column:
+    """A top-level key's type, such as STRING or VOID for null; SQL null if the key is absent.
 
-def json_text(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    This parses the payload again, so it belongs in a branch that few rows take.
+    """
+    return F.schema_of_variant(F.from_json(payload, f"`{key}` variant", _STRICT_JSON)[key])
 
 
-def json_number(value: Column) -> Column:
-    """The value as a double if it is a JSON number, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def json_text(payload: Column, fields: Column, key: str) -> Column:
+    """A parsed text field if the payload holds a JSON string there, else null."""
+    text = fields[key]
+    return F.when(~text.rlike(_NO_STRING), text).when(json_type(payload, key) == "STRING", text)

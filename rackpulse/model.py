@@ -13,6 +13,9 @@ DEFAULT_DAY = date(2025, 3, 11)
 # Reports that cover single servers and the whole fleet use this server_id for the fleet.
 FLEET = ""
 
+# Every message and every landed line begins with these two fields.
+TEXT_FIELDS = ("ts", "server_id")
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -26,7 +29,7 @@ class Topic:
     @property
     def fields(self) -> tuple[str, ...]:
         """The keys of a message, which are also the columns of a landed file, in order."""
-        return ("ts", "server_id", *self.metrics)
+        return (*TEXT_FIELDS, *self.metrics)
 
     def schema(self, value_type: str | None = None) -> str:
         """The landed file's schema, with the metrics as declared or in ``value_type``."""
@@ -43,7 +46,7 @@ TOPICS = (CPU, MEM, NET, DISK)
 TOPIC_NAMES = tuple(topic.name for topic in TOPICS)
 TOPIC_OF_METRIC = {metric: topic for topic in TOPICS for metric in topic.metrics}
 METRICS = tuple(TOPIC_OF_METRIC)
-SAMPLE_FIELDS = ("ts", "server_id", *METRICS)
+SAMPLE_FIELDS = (*TEXT_FIELDS, *METRICS)
 PERCENTAGES = ("cpu_pct", "mem_pct")
 
 

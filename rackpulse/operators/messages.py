@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.functions.logic import all_of, choose
-from rackpulse.functions.payloads import is_present, json_number, json_text, parse_object
+from rackpulse.functions.payloads import is_json_object, json_text, json_type, parse_fields
 from rackpulse.functions.times import as_micros, nearest_instant_us
-from rackpulse.model import TOPICS, AlertSpec, Topic
+from rackpulse.model import TEXT_FIELDS, TOPIC_OF_METRIC, TOPICS, AlertSpec, Topic
 from rackpulse.operators.parsing import fill_cores, with_columns_once
 from rackpulse.operators.readings import is_usable
 
@@ -39,35 +39,52 @@ def of_topics(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     return messages.where(F.col("topic").isin([topic.name for topic in topics]))
 
 
-def decode_messages(messages: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
-    """Add ``body``, the parsed payload, and its ``ts`` and ``server_id`` where they are strings.
+def decode_messages(
+    messages: DataFrame, metrics: Sequence[str] = (), absent_is_zero: bool = False
+) -> DataFrame:
+    """Add ``is_object``, whether the payload is a JSON object, and if so its fields.
 
-    ``body`` is null unless the payload is a JSON object. Of the metrics it holds those asked for.
+    ``ts`` and ``server_id`` are null unless they are strings. Each of ``metrics`` is null unless
+    it belongs to the message's topic and is a number, or is left out and ``absent_is_zero``.
     """
-    body = parse_object(F.col("payload"), ("ts", "server_id", *metrics))
-    parsed = with_columns_once(fill_cores(messages, "msg_offset"), {"body": body})
-    return with_columns_once(parsed, {name: json_text(key(name)) for name in ("ts", "server_id")})
+    payload, fields = F.col("payload"), F.col("fields")
+    values = {name: json_text(payload, fields, name) for name in TEXT_FIELDS}
+    for metric in metrics:
+        value = fields[metric]
+        if absent_is_zero:
+            value = F.coalesce(value, F.when(json_type(payload, metric).isNull(), 0.0))
+        values[metric] = F.when(F.col("topic") == TOPIC_OF_METRIC[metric].name, value)
+    of_objects = {name: F.when(F.col("is_object"), value) for name, value in values.items()}
+    return (
+        fill_cores(messages, "msg_offset")
+        .transform(with_columns_once, {"fields": parse_fields(payload, TEXT_FIELDS, metrics)})
+        .transform(with_columns_once, {"is_object": is_json_object(payload, fields)})
+        .transform(with_columns_once, of_objects)
+        .drop("fields")
+    )
 
 
-def key(name: str) -> Column:
-    """One top-level key of a decoded message, as a variant."""
-    return F.col("body")[name]
+def has_key(name: str) -> Column:
+    """Whether a decoded object has the top-level key, whatever it holds."""
+    return F.when(F.isnull(name), json_type(F.col("payload"), name).isNotNull()).otherwise(True)
 
 
-def metric_value(metric: str, absent_is_zero: bool = False) -> Column:
-    """A decoded message's metric; null unless it is a JSON number, or optionally 0 if absent."""
-    value = json_number(key(metric))
-    return F.when(is_present(key(metric)), value).otherwise(0.0) if absent_is_zero else value
+def is_well_typed(name: str) -> Column:
+    """Whether a decoded object holds a value of the field's type, or null, under the key."""
+    is_json_null = holds(json_type(F.col("payload"), name) == "VOID")
+    return F.when(F.isnull(name), is_json_null).otherwise(True)
 
 
-def all_own_metrics(topics: Sequence[Topic], test: Callable[[Column], Column]) -> Column:
-    """Whether every metric key of the message's own topic passes the test."""
-    passes = {topic.name: all_of(test(key(name)) for name in topic.metrics) for topic in topics}
-    return choose("topic", passes)
+def all_own_metrics(topics: Sequence[Topic], test: Callable[[str], Column]) -> Column:
+    """Whether every metric of the message's own topic passes the test."""
+    return choose("topic", {topic.name: all_of(map(test, topic.metrics)) for topic in topics})
 
 
 def message_readings(
-    messages: DataFrame, topics: Sequence[Topic] = TOPICS, metrics: Sequence[str] = ()
+    messages: DataFrame,
+    topics: Sequence[Topic] = TOPICS,
+    metrics: Sequence[str] = (),
+    absent_is_zero: bool = False,
 ) -> DataFrame:
     """Decode the topics' messages that name a server and a valid time of day.
 
@@ -75,7 +92,7 @@ def message_readings(
     time, which keeps messages in order across midnight.
     """
     return (
-        decode_messages(of_topics(messages, topics), metrics)
+        decode_messages(of_topics(messages, topics), metrics, absent_is_zero)
         .where(is_usable())
         .withColumn("broker_us", as_micros("broker_time"))
         .withColumn("event_us", nearest_instant_us("ts", F.col("broker_us")))
@@ -86,17 +103,15 @@ def message_sides(messages: DataFrame, spec: AlertSpec) -> DataFrame:
     """An alert's two topics as stacked sides, ready for pairing, with ``broker_us``."""
     if spec.first.topic == spec.second.topic:
         raise ValueError(f"The alert {spec.name} must watch metrics of two different topics")
-    readings = message_readings(messages, spec.topics, [watch.metric for watch in spec.watches])
-
-    def of_own_metric(column: Callable[[str], Column]) -> Column:
-        return choose("topic", {watch.topic.name: column(watch.metric) for watch in spec.watches})
-
+    metrics = [watch.metric for watch in spec.watches]
+    readings = message_readings(messages, spec.topics, metrics, spec.absent_is_zero)
     if not spec.absent_is_zero:
-        readings = readings.where(of_own_metric(lambda metric: is_present(key(metric))))
+        has_metric = {watch.topic.name: has_key(watch.metric) for watch in spec.watches}
+        readings = readings.where(choose("topic", has_metric))
     return readings.select(
         "server_id",
         "event_us",
         "broker_us",
         (F.col("topic") == spec.first.topic.name).alias("is_first"),
-        of_own_metric(lambda metric: metric_value(metric, spec.absent_is_zero)).alias("value"),
+        F.coalesce(*metrics).alias("value"),
     )

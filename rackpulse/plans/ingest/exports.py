@@ -9,7 +9,7 @@ from rackpulse.functions.csv_fields import split_fields
 from rackpulse.functions.logic import any_of
 from rackpulse.functions.numbers import parse_number
 from rackpulse.model import METRICS, SAMPLE_FIELDS
-from rackpulse.operators.messages import decode_messages, metric_value
+from rackpulse.operators.messages import decode_messages
 from rackpulse.operators.parsing import fill_cores, with_columns_once
 from rackpulse.operators.skew import join_summary
 from rackpulse.session import cached
@@ -114,6 +114,4 @@ def publish_metric_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "publish")
     log = FolderLog(f"{folder}/log")
     publish_exports(read_table(spark, data_dir, "dataset_lines"), log, f"{folder}/rejected")
-    return decode_messages(log.snapshot(spark), METRICS).select(
-        "topic", "ts", "server_id", *(metric_value(metric).alias(metric) for metric in METRICS)
-    )
+    return decode_messages(log.snapshot(spark), METRICS).select("topic", *SAMPLE_FIELDS)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.logic import holds
-from rackpulse.functions.payloads import is_json_null, is_present, json_number
 from rackpulse.functions.times import (
     DAY,
     as_micros,
@@ -17,29 +16,29 @@ from rackpulse.functions.times import (
     nearest_instant_us,
 )
 from rackpulse.model import METRICS, TOPIC_NAMES, TOPICS
-from rackpulse.operators.messages import MESSAGE_ID, all_own_metrics, decode_messages, key
+from rackpulse.operators.messages import (
+    MESSAGE_ID,
+    all_own_metrics,
+    decode_messages,
+    has_key,
+    is_well_typed,
+)
 from rackpulse.sources.outputs import store
 from rackpulse.sources.tables import read_table
 from rackpulse.sources.workspace import fresh_folder
 
 
-def _is_number_or_null(value: Column) -> Column:
-    return is_json_null(value) | json_number(value).isNotNull()
-
-
 def failing_messages(messages: DataFrame) -> DataFrame:
     """Each message that breaks its topic's schema, once, with the first ``reason`` that applies."""
-    has_keys = (
-        is_present(key("ts")) & is_present(key("server_id")) & all_own_metrics(TOPICS, is_present)
-    )
+    has_keys = has_key("ts") & has_key("server_id") & all_own_metrics(TOPICS, has_key)
     reason = (
         F.when(~F.col("topic").isin(*TOPIC_NAMES), "unknown_topic")
         .when(~holds(F.col("payload") != ""), "empty_payload")
-        .when(F.col("body").isNull(), "not_json_object")
+        .when(~F.col("is_object"), "not_json_object")
         .when(~has_keys, "missing_key")
         .when(~holds(F.col("server_id") != ""), "bad_server")
         .when(~holds(is_time_of_day("ts")), "bad_ts")
-        .when(~all_own_metrics(TOPICS, _is_number_or_null), "bad_metric")
+        .when(~all_own_metrics(TOPICS, is_well_typed), "bad_metric")
     )
     return (
         decode_messages(messages, METRICS)

@@ -8,7 +8,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also returning the number of rows."""
-    stored = materialize(rows)
-    return stored, stored.count()
+    """Like :func:`materialize`, also counting the rows in the same pass."""
+    counted = Observation()
+    stored = materialize(rows.observe(counted, F.count("*").alias("rows")))
+    return stored, counted.get["rows"]

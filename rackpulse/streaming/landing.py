@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackpulse.functions.logic import all_of, holds
-from rackpulse.functions.payloads import is_json_null, is_present
-from rackpulse.model import DISK, NET, TOPICS, Topic
+from rackpulse.functions.logic import all_of
+from rackpulse.model import DISK, NET, TEXT_FIELDS, TOPICS, Topic
 from rackpulse.operators.messages import (
     MESSAGE_ID,
     all_own_metrics,
     decode_messages,
-    key,
-    metric_value,
+    has_key,
+    is_well_typed,
 )
 from rackpulse.operators.readings import union_all
 from rackpulse.session import cached, side_by_side
@@ -37,16 +36,13 @@ def landing_records(
     their ``payload``.
     """
     metrics = [metric for topic in topics for metric in topic.metrics]
-    accepted = all_of(
-        F.col(name).isNotNull() | is_json_null(key(name)) for name in ("ts", "server_id")
-    )
+    accepted = F.col("is_object") & all_of(map(is_well_typed, TEXT_FIELDS))
     if not absent_is_zero:
-        accepted = holds(accepted & all_own_metrics(topics, is_present))
-    return decode_messages(messages, metrics).select(
+        accepted &= all_own_metrics(topics, has_key)
+    return decode_messages(messages, metrics, absent_is_zero).select(
         *MESSAGE_ID,
-        "ts",
-        "server_id",
-        *(metric_value(metric, absent_is_zero).alias(metric) for metric in metrics),
+        *TEXT_FIELDS,
+        *metrics,
         accepted.alias("accepted"),
         F.when(~accepted, F.col("payload")).alias("payload"),
     )

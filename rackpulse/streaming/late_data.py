@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rackpulse.functions.logic import holds
 from rackpulse.functions.times import MILLISECOND, SECOND, as_timestamp, floor_to
 from rackpulse.model import DISK
-from rackpulse.operators.messages import MESSAGE_ID, message_readings, metric_value
+from rackpulse.operators.messages import MESSAGE_ID, message_readings
 from rackpulse.operators.skew import fold_preceding
 from rackpulse.operators.windows import peak, sliding_windows, total
 from rackpulse.session import cached, side_by_side
@@ -114,10 +114,10 @@ def start_late_data(
             )
             side_by_side(session, writes)
 
-    disk_io = metric_value("disk_io", absent_is_zero=True).alias("disk_io")
+    messages = log.stream(stateful_session(spark), [DISK.name])
     readings = (
-        message_readings(log.stream(stateful_session(spark), [DISK.name]), [DISK], ["disk_io"])
-        .select(*MESSAGE_ID, "server_id", "event_us", "broker_us", disk_io)
+        message_readings(messages, [DISK], DISK.metrics, absent_is_zero=True)
+        .select(*MESSAGE_ID, "server_id", "event_us", "broker_us", "disk_io")
         .withColumn("arrival", F.timestamp_micros("broker_us"))
         .withWatermark("arrival", f"{tolerance.disorder_seconds + 1} seconds")
         .dropDuplicates([*MESSAGE_ID, "arrival"])

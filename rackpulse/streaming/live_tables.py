@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rackpulse.functions.times import MINUTE, as_timestamp, floor_to
-from rackpulse.model import LIMITS, METRICS, NET, TOPIC_NAMES, TOPIC_OF_METRIC, TOPICS
-from rackpulse.operators.messages import message_readings, metric_value
+from rackpulse.model import LIMITS, METRICS, NET, TOPIC_NAMES, TOPICS
+from rackpulse.operators.messages import message_readings
 from rackpulse.operators.skew import top_rows
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.versioned import VersionedTable
@@ -37,13 +37,8 @@ def start_latest_state(
     Ties in event time go to the later broker time, then to the greater value.
     """
     table = _latest_table(output)
-    own_metrics = (
-        F.when(F.col("topic") == topic.name, metric_value(metric)).alias(metric)
-        for metric, topic in TOPIC_OF_METRIC.items()
-    )
     values = (
         message_readings(log.stream(spark, TOPIC_NAMES), metrics=METRICS)
-        .select("server_id", "event_us", "broker_us", *own_metrics)
         .unpivot(["server_id", "event_us", "broker_us"], list(METRICS), "metric", "value")
         .dropna(subset="value")
     )
@@ -86,7 +81,7 @@ def start_busiest_servers(
     traffic = message_readings(log.stream(spark, [NET.name]), [NET], ["net_in"]).select(
         floor_to("event_us", MINUTE).alias("minute_us"),
         "server_id",
-        metric_value("net_in").alias("peak_net_in"),
+        F.col("net_in").alias("peak_net_in"),
     )
     return start_batches(traffic.dropna(subset="peak_net_in"), output, handle, pace)
 
