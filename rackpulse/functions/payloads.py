@@ -1,7 +1,7 @@
 """JSON payload expressions.
 
-One typed parse reads a whole payload. It cannot tell an absent key from a null one, or the text
-"12" from the number 12, so the few payloads that leave such a doubt are parsed a second time.
+A payload is parsed once, into a variant. Unlike a typed parse, that tells an absent key from a
+null one and the text "12" from the number 12, and it takes about half the time.
 """
 
 from __future__ import annotations
@@ -11,46 +11,46 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rackpulse.functions.logic import holds
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_UNREADABLE = "_unreadable"
+_JSON_SPACE = " \t\r\n"
 _END_KEY = "_end_of_payload"
 
-# A string field shows any other JSON value as its source text, which then looks like this.
-_NO_STRING = r'\A(["\[{]|(true|false|[-+.eE0-9]++)\z)'
 
+def parse_payload(payload: Column, keys: Iterable[str]) -> Column:
+    """A payload in the parsed form that the other functions here read ``keys`` from.
 
-def parse_fields(payload: Column, texts: Iterable[str], numbers: Iterable[str]) -> Column:
-    """A struct of these top-level keys, in which a key of ``numbers`` is null unless it is one."""
-    fields = [f"`{key}` string" for key in (*texts, _UNREADABLE)]
-    fields += [f"`{key}` double" for key in numbers]
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _UNREADABLE}
-    return F.from_json(payload, ", ".join(fields), options)
+    Spark ignores whatever follows the first JSON value, so the payload is parsed as the first
+    element of an array with a known second one. A variant cannot repeat a key; the rare payload
+    that does is parsed again by a parser in which the last value wins.
+    """
+    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_KEY}":true}}]'))
+    fields = ", ".join(f"`{key}` variant" for key in (*keys, _END_KEY))
+    without_repeats = F.to_json(F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON))
+    return F.when(
+        F.ltrim(payload, F.lit(_JSON_SPACE)).startswith("{"),
+        F.coalesce(F.try_parse_json(wrapped), F.try_parse_json(without_repeats)),
+    )
 
 
-def is_json_object(payload: Column, fields: Column) -> Column:
-    """Whether a payload, given with its parsed fields, is one JSON object and nothing else.
+def is_json_object(parsed: Column) -> Column:
+    """Whether the payload is one JSON object and nothing else; never null."""
+    return F.try_variant_get(parsed, f"$[1].{_END_KEY}", "variant").isNotNull()
 
-    Spark's parser ignores what follows the first value. Where there may be such text, the payload
-    is parsed as the first element of an array, before a known last one.
-    """
-    closes_once = F.instr(payload, "}") == F.length(payload)
-    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_KEY}":true}}]'))
-    ends = F.from_json(wrapped, f"array<struct<{_END_KEY} boolean>>", _STRICT_JSON)[_END_KEY]
-    is_plain = fields.isNotNull() & fields[_UNREADABLE].isNull() & closes_once
-    return F.when(is_plain, True).otherwise(holds(ends == F.lit([None, True])))
 
+def _value(parsed: Column, key: str, as_type: str) -> Column:
+    return F.try_variant_get(parsed, f"$[0].{key}", as_type)
 
-def json_type(payload: Column, key: str) -> Column:
-    """A top-level key's type, such as STRING or VOID for null; SQL null if the key is absent.
 
-    This parses the payload again, so it belongs in a branch that few rows take.
-    """
-    return F.schema_of_variant(F.from_json(payload, f"`{key}` variant", _STRICT_JSON)[key])
+def json_type(parsed: Column, key: str) -> Column:
+    """A top-level key's type, such as STRING, or VOID for null; SQL null if the key is absent."""
+    return F.schema_of_variant(_value(parsed, key, "variant"))
+
+
+def json_text(parsed: Column, key: str) -> Column:
+    """A top-level key's value if it is a JSON string, else null."""
+    return F.when(json_type(parsed, key) == "STRING", _value(parsed, key, "string"))
 
 
-def json_text(payload: Column, fields: Column, key: str) -> Column:
-    """A parsed text field if the payload holds a JSON string there, else null."""
-    text = fields[key]
-    return F.when(~text.rlike(_NO_STRING), text).when(json_type(payload, key) == "STRING", text)
+def json_number(parsed: Column, key: str) -> Column:
+    """A top-level key's value as a double if it is a JSON number, else null."""
+    return F.when(~json_type(parsed, key).isin("STRING", "BOOLEAN"), _value(parsed, key, "double"))

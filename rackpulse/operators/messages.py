@@ -7,10 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.functions.logic import all_of, choose
-from rackpulse.functions.payloads import is_json_object, json_text, json_type, parse_fields
+from rackpulse.functions.logic import all_of, choose, holds
+from rackpulse.functions.payloads import (
+    is_json_object,
+    json_number,
+    json_text,
+    json_type,
+    parse_payload,
+)
 from rackpulse.functions.times import as_micros, nearest_instant_us
-from rackpulse.model import TEXT_FIELDS, TOPIC_OF_METRIC, TOPICS, AlertSpec, Topic
+from rackpulse.model import SAMPLE_FIELDS, TEXT_FIELDS, TOPIC_OF_METRIC, TOPICS, AlertSpec, Topic
 from rackpulse.operators.parsing import fill_cores, with_columns_once
 from rackpulse.operators.readings import is_usable
 
@@ -42,37 +48,34 @@ def of_topics(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 def decode_messages(
     messages: DataFrame, metrics: Sequence[str] = (), absent_is_zero: bool = False
 ) -> DataFrame:
-    """Add ``is_object``, whether the payload is a JSON object, and if so its fields.
+    """Add the ``parsed`` payload, ``is_object`` and, for a JSON object, its fields.
 
     ``ts`` and ``server_id`` are null unless they are strings. Each of ``metrics`` is null unless
     it belongs to the message's topic and is a number, or is left out and ``absent_is_zero``.
     """
-    payload, fields = F.col("payload"), F.col("fields")
-    values = {name: json_text(payload, fields, name) for name in TEXT_FIELDS}
+    parsed = F.col("parsed")
+    values = {name: json_text(parsed, name) for name in TEXT_FIELDS}
     for metric in metrics:
-        value = fields[metric]
+        value = json_number(parsed, metric)
         if absent_is_zero:
-            value = F.coalesce(value, F.when(json_type(payload, metric).isNull(), 0.0))
+            value = F.coalesce(value, F.when(json_type(parsed, metric).isNull(), 0.0))
         values[metric] = F.when(F.col("topic") == TOPIC_OF_METRIC[metric].name, value)
-    of_objects = {name: F.when(F.col("is_object"), value) for name, value in values.items()}
     return (
         fill_cores(messages, "msg_offset")
-        .transform(with_columns_once, {"fields": parse_fields(payload, TEXT_FIELDS, metrics)})
-        .transform(with_columns_once, {"is_object": is_json_object(payload, fields)})
-        .transform(with_columns_once, of_objects)
-        .drop("fields")
+        .withColumn("parsed", parse_payload(F.col("payload"), SAMPLE_FIELDS))
+        .transform(with_columns_once, {"is_object": is_json_object(parsed), **values})
+        .withColumns({name: F.when(F.col("is_object"), F.col(name)) for name in values})
     )
 
 
 def has_key(name: str) -> Column:
     """Whether a decoded object has the top-level key, whatever it holds."""
-    return F.when(F.isnull(name), json_type(F.col("payload"), name).isNotNull()).otherwise(True)
+    return F.isnotnull(name) | json_type(F.col("parsed"), name).isNotNull()
 
 
 def is_well_typed(name: str) -> Column:
     """Whether a decoded object holds a value of the field's type, or null, under the key."""
-    is_json_null = holds(json_type(F.col("payload"), name) == "VOID")
-    return F.when(F.isnull(name), is_json_null).otherwise(True)
+    return F.isnotnull(name) | holds(json_type(F.col("parsed"), name) == "VOID")
 
 
 def all_own_metrics(topics: Sequence[Topic], test: Callable[[str], Column]) -> Column:
