@@ -65,10 +65,12 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         rules.rule_table_alerts,
         tuning.threshold_sweep,
         tuning.incident_detection_delay,
+        tuning.false_alarm_rates,
         tuning.repeat_impact_on_alerts,
         validation.validate_alert_outputs,
         delivery.reconcile_source_landed,
         delivery.unpaired_readings,
+        delivery.pairing_summary,
         repairs.dedup_readings,
         repairs.rebuild_wide_metrics,
         repairs.resample_readings,
@@ -88,10 +90,12 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         consumers.consumer_group_lag,
         consumers.consumer_lag_history,
         consumers.commit_latency,
+        consumers.consumer_rewinds,
         offsets.partition_offset_audit,
         traffic.topic_throughput,
         traffic.heavy_senders,
         traffic.server_clock_skew,
+        traffic.drift_tolerance_sweep,
         anomalies.rolling_zscore_anomalies,
         anomalies.multivariate_anomaly_scores,
         baselines.sigma_clipped_baselines,

@@ -16,6 +16,7 @@ _DECIMAL_NUMBER = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)
 _SPLITTER = 2.0**27 + 1
 _MAX_EXACT_INTEGER = 2.0**53
 _MAX_BINARY_DIGITS = 11
+_BINS_PER_E_FOLD = 2_000
 
 
 def is_finite(value: Column | str) -> Column:
@@ -33,6 +34,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def magnitude_bin(value: Column) -> Column:
+    """An integer that never falls as a finite value rises, and changes about every 0.05%."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
+
+
 def parse_number(text: Column, value_type: str = "double") -> Column:
     """A finite decimal number with optional sign, exponent and surrounding spaces, else null.
 

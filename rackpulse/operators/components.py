@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.operators.skew import broadcast_if_few
-from rackpulse.sources.workspace import materialize, materialize_counted
+from rackpulse.operators.joins import sized
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's ``leader``: the first of itself and its neighbours in this step's shuffled order."""
+    """Each node's ``leader``: the first of itself and its neighbours in this step's order."""
     ends = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in "ab")
     leader = F.min(F.least(*ends))["node"].alias("leader")
     return edges.groupBy(F.col("a").alias("member")).agg(leader)
@@ -32,12 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     is_link = F.col("a") != F.col("b")
-    edges, remaining = materialize_counted(links.where(is_link).select(F.inline(directions)).distinct())
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    for step in count():
-        if not remaining:
-            return labels.select("node", "component")
-        leaders = broadcast_if_few(materialize(_leaders(edges, step)), remaining)
+    edges = sized(links.where(is_link).select(F.inline(directions)).distinct())
+    labels = edges.rows.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+    step = 0
+    while edges.count:
+        leaders = sized(_leaders(edges.rows, step)).for_join()
         labels = _follow(labels, "component", leaders)
-        contracted = _follow(_follow(edges, "a", leaders), "b", leaders)
-        edges, remaining = materialize_counted(contracted.where(is_link).distinct())
+        contracted = _follow(_follow(edges.rows, "a", leaders), "b", leaders)
+        edges = sized(contracted.where(is_link).distinct())
+        step += 1
+    return labels.select("node", "component")

@@ -17,7 +17,7 @@ from rackpulse.functions.payloads import (
 )
 from rackpulse.functions.times import as_micros, nearest_instant_us
 from rackpulse.model import SAMPLE_FIELDS, TEXT_FIELDS, TOPIC_OF_METRIC, TOPICS, AlertSpec, Topic
-from rackpulse.operators.parsing import fill_cores, with_columns_once
+from rackpulse.operators.parsing import with_columns_once
 from rackpulse.operators.readings import is_usable
 
 # Rows that agree in these columns are copies of one message.
@@ -61,8 +61,7 @@ def decode_messages(
             value = F.coalesce(value, F.when(json_type(parsed, metric).isNull(), 0.0))
         values[metric] = F.when(F.col("topic") == TOPIC_OF_METRIC[metric].name, value)
     return (
-        fill_cores(messages, "msg_offset")
-        .withColumn("parsed", parse_payload(F.col("payload"), SAMPLE_FIELDS))
+        messages.withColumn("parsed", parse_payload(F.col("payload"), SAMPLE_FIELDS))
         .transform(with_columns_once, {"is_object": is_json_object(parsed), **values})
         .withColumns({name: F.when(F.col("is_object"), F.col(name)) for name in values})
     )

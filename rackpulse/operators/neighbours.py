@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.functions.numbers import add_up
-from rackpulse.operators.skew import broadcast_if_few, join_summary, top_rows
-from rackpulse.sources.workspace import materialize, materialize_counted
+from rackpulse.operators.joins import join_summary, sized
+from rackpulse.operators.skew import top_rows
+from rackpulse.sources.workspace import materialize
 
 _FAN_OUT = 8
 _QUERY_BLOCK = 256
@@ -91,7 +92,8 @@ def _search_cells(queries: DataFrame, targets: DataFrame, count: int) -> DataFra
 
     asking = queries.select(F.col("cell").alias("asked_cell"), F.col("vector").alias("vector"))
     offered = targets.select("cell", "peer", "vector")
-    return asking.groupBy("asked_cell").cogroup(offered.groupBy("cell")).applyInPandas(search, _FOUND)
+    cells = asking.groupBy("asked_cell").cogroup(offered.groupBy("cell"))
+    return cells.applyInPandas(search, _FOUND)
 
 
 def _divide(
@@ -101,10 +103,10 @@ def _divide(
     levels = []
     while True:
         targets = materialize(targets)
-        splits, crowded = materialize_counted(_splits(targets, dimensions, cell_size))
-        if not crowded:
+        splits = sized(_splits(targets, dimensions, cell_size))
+        if not splits.count:
             return targets, levels
-        levels.append(broadcast_if_few(splits, crowded))
+        levels.append(splits.for_join())
         # A crowded cell holds enough neighbours, so its diameter bounds its points' search.
         moved = _descend(targets, levels[-1], reach=F.lit(0.0))
         targets = moved.withColumn("radius", F.least("radius", "diameter")).select(*targets.columns)
@@ -151,7 +153,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("nearest", lambda entry: entry.peer != F.col("id")), 1, k)
     return (
-        join_summary(points, nearest, ["vector"], spread_by=["id"])
+        join_summary(points, nearest, ["vector"])
         .select("id", F.posexplode(others))
         .select("id", (F.col("pos") + 1).alias("place"), "col.peer", "col.distance")
     )

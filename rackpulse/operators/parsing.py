@@ -1,4 +1,4 @@
-"""Keeping costly text parsing parallel, and to once per row."""
+"""Keeping costly text parsing to once per row."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SMALL_SCAN_BYTES = 256 * 1024 * 1024
-
-
-def fill_cores(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Spread a small scan of fewer files than cores over all cores.
-
-    Streams and anything larger are returned as they are, so large inputs are never shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size <= _SMALL_SCAN_BYTES and 0 < len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, spread_by)
-    return rows
-
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that are computed once per row, whatever later reads or filters on them.

@@ -1,61 +1,92 @@
-"""Exact percentiles per group, without sorting or collecting any group whole."""
+"""Exact percentiles per group, however large a group is.
+
+Percent p is the value at ascending position ceil(p * n / 100), and percent 0 the minimum.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rackpulse.functions.logic import first_match
-from rackpulse.operators.skew import join_summary
+from rackpulse.functions.logic import any_of
+from rackpulse.functions.numbers import magnitude_bin
+from rackpulse.operators.joins import join_summary
+from rackpulse.operators.readings import metric_lists, metric_values
+from rackpulse.operators.skew import split_large_groups
 
 LOWER_MEDIAN = 50
 
 
-def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percents: Mapping[str, int],
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Per group, ``n`` and for each percent p the value at ascending position ceil(p * n / 100).
+def _position(percent: int) -> Column:
+    return F.greatest(F.ceil(F.col("n") * percent / 100), F.lit(1))
+
+
+def _holds_position(percent: int) -> Column:
+    before = F.col("before")
+    return _position(percent).between(before + 1, before + F.col("copies"))
+
+
+def _copies_before(order: WindowSpec) -> Column:
+    return F.sum("copies").over(order) - F.col("copies")
+
 
-    Percent 0 gives the minimum. Rows with a null or NaN are ignored. ``rows`` is read twice.
+def histogram_percentiles(
+    values: DataFrame, keys: Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group, ``n`` and the percentiles of a finite ``value`` that occurs ``copies`` times.
 
-    The first pass sketches each group and takes from the sketch, with its guaranteed rank error
-    of n / ``accuracy``, a narrow bracket around every wanted position. The second pass moves all
-    values outside the brackets onto a bracket's edge. That changes no wanted position's value,
-    but leaves so few distinct values that they can be counted before the shuffle and then sorted.
-    ``accuracy`` only sets how many remain, never the result.
+    A first pass counts the values in narrow bins, which shows the bin of each wanted position. A
+    second counts the distinct values in just those bins. Only counts are ever shuffled or sorted.
     """
-    values = rows.select(*keys, F.col(value).alias("_value")).dropna()
-    margin = 2 / accuracy
-    ascending = sorted(set(percents.values()))
-    edges = [min(1.0, max(0.0, p / 100 + side)) for p in ascending for side in (-margin, margin)]
-    brackets = values.groupBy(*keys).agg(
-        F.percentile_approx("_value", edges, accuracy).alias("_edges")
+    binned = values.withColumn("bin", magnitude_bin(F.col("value")))
+    copies = F.sum("copies").alias("copies")
+    group = Window.partitionBy(*keys)
+    wanted_bins = (
+        binned.groupBy(*keys, "bin")
+        .agg(copies)
+        .withColumn("before", _copies_before(group.orderBy("bin")))
+        .withColumn("n", F.sum("copies").over(group))
+        .where(any_of(map(_holds_position, percents.values())))
+        .drop("copies")
     )
-
-    edge, given = F.col("_edges"), F.col("_value")
-    moved = first_match(
-        (given <= edge[low + 1], F.greatest(given, edge[low])) for low in range(0, len(edges), 2)
-    ).otherwise(edge[len(edges) - 1])
-    counts = (
-        join_summary(values, brackets, keys, spread_by=["_value"])
-        .groupBy(*keys, moved.alias("_value"))
-        .agg(F.count("*").alias("_rows"))
+    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
+    picked = (
+        F.min(F.when(_holds_position(percent), F.col("value"))).alias(name)
+        for name, percent in percents.items()
     )
+    return (
+        join_summary(binned, wanted_bins, [*keys, "bin"])
+        .groupBy(*keys, "n", "bin", "before", "value")
+        .agg(copies)
+        .repartition(*keys)
+        .withColumn("before", F.col("before") + _copies_before(in_bin))
+        .groupBy(*keys, "n")
+        .agg(*picked)
+    )
+
 
-    group = Window.partitionBy(*keys).orderBy("_value")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumns(
-        {"_position": F.sum("_rows").over(group), "n": F.sum("_rows").over(whole_group)}
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], metrics: Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group and ``metric`` with finite values, their number ``n`` and their percentiles.
+
+    Ordinary groups are sorted after one shuffle, large ones go through a histogram. ``rows`` is
+    read more than once.
+    """
+    ordinary, large = split_large_groups(rows, keys)
+    series = [*keys, "metric"]
+    picked = (
+        F.element_at("values", _position(percent).cast("int")).alias(name)
+        for name, percent in percents.items()
     )
-    return ranked.groupBy(*keys, "n").agg(
-        *(
-            F.min(F.when(F.col("_position") * 100 >= F.col("n") * percent, given)).alias(name)
-            for name, percent in percents.items()
-        )
+    by_sorting = (
+        metric_lists(ordinary, keys, metrics)
+        .withColumns({"n": F.size("values").cast("long"), "values": F.sort_array("values")})
+        .select(*series, "n", *picked)
     )
+    if large is None:
+        return by_sorting
+    values = metric_values(large, keys, metrics).withColumn("copies", F.lit(1))
+    return by_sorting.unionByName(histogram_percentiles(values, series, percents))

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.functions.numbers import is_finite
-from rackpulse.functions.times import epoch_us, is_time_of_day, time_of_day_us
+from rackpulse.functions.numbers import finite, is_finite
+from rackpulse.functions.times import SECOND, epoch_us, floor_to, is_time_of_day, time_of_day_us
 from rackpulse.model import DEFAULT_DAY, FLEET, METRICS, PERCENTAGES
 
 
@@ -44,6 +44,42 @@ def metric_values(
     return rows.select(*keep, F.inline(F.array(*values))).where(is_finite("value"))
 
 
+def metric_lists(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Per group and ``metric`` with any, its finite ``values``; for groups of a checked size."""
+    lists = (
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.collect_list(finite(metric).cast("double")).alias("values"),
+        )
+        for metric in metrics
+    )
+    return rows.groupBy(*keys).agg(F.inline(F.array(*lists))).where(F.size("values") > 0)
+
+
+def slot_totals(samples: DataFrame, slot_seconds: int) -> DataFrame:
+    """Per server, clock slot and ``metric``, the count, sum and extremes of its finite values.
+
+    The samples are aggregated while still wide. The result is partitioned by server.
+    """
+    totals = (
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.count(value).alias("readings"),
+            F.sum(value).alias("total"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+        for metric, value in zip(METRICS, map(finite, METRICS))
+    )
+    return (
+        samples.groupBy("server_id", floor_to("event_us", slot_seconds * SECOND).alias("slot_us"))
+        .agg(F.array(*totals).alias("totals"))
+        .repartition("server_id")
+        .select("server_id", "slot_us", F.inline("totals"))
+        .where(F.col("readings") > 0)
+    )
+
+
 def with_fleet_copy(rows: DataFrame) -> DataFrame:
     """Every row twice, under its own ``server_id`` and under the fleet's."""
     return rows.withColumn("server_id", F.explode(F.array("server_id", F.lit(FLEET))))

@@ -1,41 +1,27 @@
-"""Joins and running aggregates that stay parallel when one key holds much of the data."""
+"""Per-group work that stays parallel when one group holds much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rackpulse.operators.joins import sized
 from rackpulse.operators.windows import Fold
 
-SALTS = 16
-BROADCAST_ROWS = 100_000
+# The most rows of one group that are ever held in one task's memory.
+MAX_GROUP_ROWS = 200_000
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark a counted table of narrow rows for broadcast; a larger one is left to a shuffle."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
-def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-) -> DataFrame:
-    """Join rows with a summary that has one row per key.
-
-    The summary grows with the number of keys, so it gets no broadcast hint: Spark broadcasts it
-    only after measuring it. Beyond that size, a salt from the ``spread_by`` columns divides each
-    key's rows, and adaptive execution splits whatever partition is still too large. The salt is a
-    hash, so a recomputed task sends its rows to the same places.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit in a task's memory, and those of larger groups, if any."""
+    sizes = rows.groupBy(*keys).count()
+    large = sized(sizes.where(F.col("count") > MAX_GROUP_ROWS).drop("count"))
+    if not large.count:
+        return rows, None
+    names = large.for_join()
+    return rows.join(names, list(keys), "left_anti"), rows.join(names, list(keys), "left_semi")
 
 
 def fold_preceding(

@@ -46,14 +46,16 @@ def alert_label(spec: AlertSpec, prefix: str = "") -> Column:
     return verdict(*breaches(spec, prefix), *labels).otherwise("")
 
 
-def judge_windows(first: DataFrame, second: DataFrame, spec: AlertSpec) -> DataFrame:
-    """Pair two tables of readings and judge every window on the earliest pair's grid.
+def judge_windows(
+    first: DataFrame, second: DataFrame, spec: AlertSpec, anchor: Anchor = Anchor.FIRST_READING
+) -> DataFrame:
+    """Pair two tables of readings and judge every window, by default on the earliest pair's grid.
 
     Returns ``server_id``, ``start_us``, the two unrounded aggregates and ``alert``, untrimmed and
     partitioned by server.
     """
     pairs = pair_instants(stack_sides(first, second, spec))
-    windows = sliding_windows(pairs, alert_measures(spec), spec.window, Anchor.FIRST_READING)
+    windows = sliding_windows(pairs, alert_measures(spec), spec.window, anchor)
     return windows.withColumn("alert", alert_label(spec))
 
 

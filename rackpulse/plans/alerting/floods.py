@@ -12,7 +12,7 @@ from rackpulse.functions.numbers import is_finite
 from rackpulse.functions.times import SECOND, floor_to
 from rackpulse.model import DEFAULT_DAY, LIMITS, NET
 from rackpulse.operators.components import connected_components
-from rackpulse.operators.skew import join_summary
+from rackpulse.operators.joins import join_summary
 from rackpulse.operators.windows import server_timeline
 from rackpulse.sources.tables import read_readings
 from rackpulse.sources.workspace import materialize
@@ -64,14 +64,17 @@ def shared_onset_links(onsets: DataFrame, min_shared: int = 3) -> DataFrame:
             .agg(F.count("*").alias("holders"), F.min("server_id").alias("first_holder"))
             .where(F.col("holders") > 1)
         )
-        sets = join_summary(grown, holders, ["shared"], spread_by=["server_id"])
+        sets = join_summary(grown, holders, ["shared"])
         if still_needed:
             sets = materialize(sets.select(*grown.columns))
     return sets.select(F.col("server_id").alias("a"), F.col("first_holder").alias("b"))
 
 
 def flood_groups(
-    readings: DataFrame, metric: str = "net_in", limit: float = LIMITS["net_in"], min_shared: int = 3
+    readings: DataFrame,
+    metric: str = "net_in",
+    limit: float = LIMITS["net_in"],
+    min_shared: int = 3,
 ) -> DataFrame:
     """Each linked server with its group's smallest member and size, and its number of onsets."""
     onsets = materialize(onset_slots(readings, metric, limit))
@@ -84,7 +87,7 @@ def flood_groups(
     groups = members.groupBy("component").agg(
         F.min("server_id").alias("group_name"), F.count("*").alias("group_size")
     )
-    named = join_summary(members, groups, ["component"], spread_by=["server_id"])
+    named = join_summary(members, groups, ["component"])
     return named.select("server_id", "group_name", "group_size", "onsets")
 
 

@@ -5,27 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackpulse.functions.times import HOUR, as_micros, as_timestamp, hour_number
+from rackpulse.functions.times import HOUR, SECOND, as_timestamp, hour_number
 from rackpulse.model import NET_DISK, AlertSpec
-from rackpulse.operators.messages import message_sides, of_topics
+from rackpulse.operators.messages import message_sides
 from rackpulse.operators.pairing import alert_measures, is_paired, side_totals
 from rackpulse.operators.verdicts import is_alerting
 from rackpulse.operators.windows import peak, sliding_windows
-from rackpulse.sources import files
-from rackpulse.sources.outputs import read_if_present, store, write_result
-from rackpulse.sources.tables import read_table
+from rackpulse.sources.outputs import read_if_present
+from rackpulse.sources.tables import read_spread
 from rackpulse.sources.versioned import VersionedTable
 from rackpulse.sources.workspace import fresh_folder
 
-_SIDES = "server_id string, event_us bigint, is_first boolean, value double, run bigint, hour bigint"
+_SIDES = (
+    "server_id string, event_us bigint, is_first boolean, value double, run bigint, hour bigint"
+)
 
 
 class HourlyAlertTable:
     """Clock-aligned windows of an alert on maxima, stored below ``path``.
 
-    A run is named by its hour of broker time, counted from the epoch. It stores its messages'
-    values by hour of event time, where they wait for partners, and reads back only the hours it
-    touched. Windows only ever grow, so changed instants are merged into them by maximum.
+    A run is named by its hour of broker time, counted from the epoch. Its messages' values are
+    stored by hour of event time, where they wait for partners, and it reads and rewrites only the
+    hours it touches. Everything is merged by maximum, so taking a message in twice does no harm.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: AlertSpec = NET_DISK) -> None:
@@ -43,42 +44,22 @@ class HourlyAlertTable:
         """The latest run that was completed."""
         return max(self.windows.versions(self.spark), default=None)
 
-    def load(self, run: int, messages: DataFrame) -> None:
-        """Take in one hour's messages. The last run may be repeated, also with more messages."""
-        last_run = self.last_run()
-        if last_run is not None and run < last_run:
-            raise ValueError(f"Run {run} comes before the completed run {last_run}")
-        run_path = f"{self.sides_path}/run={run}"
-        arrived = (
-            message_sides(messages, self.spec)
-            .groupBy("server_id", "event_us", "is_first")
-            .agg(F.max("value").alias("value"))
-            .withColumn("hour", hour_number("event_us"))
-        )
-        write_result(arrived, run_path, partition_by=["hour"])
-
-        touched = F.col("hour").isin(files.partition_values(self.spark, run_path, "hour"))
-        changed_pairs = (
-            read_if_present(self.spark, self.sides_path, _SIDES)
-            .where(touched & (F.col("run") <= run))
-            .groupBy("server_id", "event_us")
-            .agg(*side_totals(), F.max("run").alias("run"))
-            .where(is_paired() & (F.col("run") == run))
-        )
-        changes = sliding_windows(changed_pairs, self.measures, self.spec.window)
-        self.windows.upsert(changes, run, self._merge)
-
     def catch_up(self, messages: DataFrame) -> None:
-        """Do one run for each hour of broker time from the last run's on, oldest first."""
-        pending = of_topics(messages, self.spec.topics).withColumn(
-            "run", hour_number(as_micros("broker_time"))
-        )
+        """Do one run per hour of broker time, oldest first, skipping hours before the last run's.
+
+        The last run is repeated because its hour may have been incomplete.
+        """
+        is_pending = F.lit(True)
         if (last_run := self.last_run()) is not None:
-            pending = pending.where(F.col("run") >= last_run)
-        inbox_path = fresh_folder(self.spark, "inbox")
-        inbox = store(pending, inbox_path, partition_by=["run"])
-        for run in files.partition_values(self.spark, inbox_path, "run"):
-            self.load(run, inbox.where(F.col("run") == run))
+            messages = messages.where(F.col("broker_time") >= as_timestamp(F.lit(last_run * HOUR)))
+            is_pending = F.col("run") >= last_run
+        places = {"run": hour_number("broker_us"), "hour": hour_number("event_us")}
+        arrived = message_sides(messages, self.spec).withColumns(places).drop("broker_us")
+        arrived.write.parquet(self.sides_path, mode="append", partitionBy=list(places))
+
+        sides = read_if_present(self.spark, self.sides_path, _SIDES)
+        for run, hours in self._touched_hours(sides.where(is_pending)):
+            self._run(sides, run, hours)
 
     def read(self) -> DataFrame:
         """The current windows, each with the hour of the last run that brought it a message."""
@@ -90,13 +71,31 @@ class HourlyAlertTable:
             as_timestamp(F.col("run") * HOUR).alias("last_run"),
         )
 
-    def _merge(self, windows: DataFrame) -> DataFrame:
-        maxima = (F.max(name).alias(name) for name in self.measures)
-        return windows.groupBy("server_id", "start_us").agg(*maxima)
+    def _touched_hours(self, sides: DataFrame) -> list[tuple[int, list[int]]]:
+        """Each run, oldest first, with the hours in which its messages' windows can start."""
+        reach_us = F.col("event_us") - self.spec.window.seconds * SECOND
+        hour = F.explode(F.array("hour", hour_number(reach_us))).alias("hour")
+        return sorted(sides.select("run", hour).groupBy("run").agg(F.collect_set("hour")).collect())
+
+    def _run(self, sides: DataFrame, run: int, hours: list[int]) -> None:
+        changed_pairs = (
+            sides.where(F.col("hour").isin(hours) & (F.col("run") <= run))
+            .groupBy("server_id", "event_us")
+            .agg(*side_totals(), F.max("run").alias("run"))
+            .where(is_paired() & (F.col("run") == run))
+        )
+        changes = sliding_windows(changed_pairs, self.measures, self.spec.window)
+        merged = (
+            self.windows.read(self.spark, before=run, hours=hours)
+            .unionByName(changes)
+            .groupBy("server_id", "start_us")
+            .agg(*(F.max(name).alias(name) for name in self.measures))
+        )
+        self.windows.replace(merged, run)
 
 
 def upsert_alert_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The network and disk alert table after loading the messages hour by hour."""
     table = HourlyAlertTable(spark, output or fresh_folder(spark, "hourly-alerts"))
-    table.catch_up(read_table(spark, data_dir, "topic_messages"))
+    table.catch_up(read_spread(spark, data_dir, "topic_messages"))
     return table.read()

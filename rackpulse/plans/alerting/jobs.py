@@ -24,8 +24,9 @@ def alert_table(first: DataFrame, second: DataFrame, spec: AlertSpec) -> DataFra
     a server's first reading and keep two hours of the rest.
     """
     windows = trim_by_rank(judge_windows(first, second, spec), spec.first_rank, spec.last_rank)
+    round_half_up = ROUNDING[spec.rounding]
     rounded = (
-        ROUNDING[spec.rounding](F.col(watch.column)).cast(watch.topic.value_type).alias(watch.column)
+        round_half_up(F.col(watch.column)).cast(watch.topic.value_type).alias(watch.column)
         for watch in spec.watches
     )
     return windows.select(

@@ -18,8 +18,9 @@ from rackpulse.functions.logic import choose
 from rackpulse.functions.numbers import add_up
 from rackpulse.functions.times import DAY, SECOND, as_timestamp, floor_to
 from rackpulse.model import DEFAULT_DAY, LIMITS
+from rackpulse.operators.joins import join_summary
 from rackpulse.operators.readings import is_impossible, metric_values
-from rackpulse.operators.skew import join_summary, top_rows
+from rackpulse.operators.skew import top_rows
 from rackpulse.operators.windows import number_runs
 from rackpulse.sources.tables import read_samples
 from rackpulse.sources.workspace import materialize
@@ -91,9 +92,7 @@ def find_storms(breaches: DataFrame) -> DataFrame:
 def rank_causes(samples: DataFrame, places: int = 5) -> DataFrame:
     """The likeliest causes of each storm on two or more servers, with a score from 0 to 1."""
     breaches = materialize(find_breaches(samples))
-    in_storms = materialize(
-        join_summary(breaches, find_storms(breaches), ["slot_us"], spread_by=["server_id"])
-    )
+    in_storms = join_summary(breaches, find_storms(breaches), ["slot_us"])
     sizes = (
         in_storms.groupBy("storm_us")
         .agg(F.count_distinct("server_id").alias("servers"), F.count("*").alias("alerts"))
@@ -105,7 +104,7 @@ def rank_causes(samples: DataFrame, places: int = 5) -> DataFrame:
         "severity": 1 - 1 / F.col("peak_ratio"),
         "rarity": 1 / F.col("breaches"),
     }
-    scored = join_summary(in_storms, sizes, ["storm_us"], spread_by=["server_id"]).withColumn(
+    scored = join_summary(in_storms, sizes, ["storm_us"]).withColumn(
         "score", add_up(WEIGHTS[name] * sign for name, sign in signs.items())
     )
     order = [F.desc("score"), F.asc("onset_us"), F.asc("server_id"), F.asc("metric")]

@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackpulse.functions.logic import first_match, holds
-from rackpulse.functions.numbers import finite, is_finite
-from rackpulse.functions.times import SECOND, as_timestamp, floor_to
+from rackpulse.functions.logic import all_of, first_match, holds
+from rackpulse.functions.numbers import is_finite
+from rackpulse.functions.times import SECOND, as_timestamp
 from rackpulse.model import DEFAULT_DAY, METRICS
-from rackpulse.operators.skew import broadcast_if_few
+from rackpulse.operators.joins import broadcast_if_small, size_in_bytes
+from rackpulse.operators.readings import slot_totals
 from rackpulse.operators.verdicts import verdict
 from rackpulse.operators.windows import covering_starts
 from rackpulse.sources.tables import read_samples, read_table
@@ -29,7 +30,7 @@ _SIDES = ("first", "second")
 def _fault() -> Column:
     """Why a rule cannot be evaluated; null for a valid one."""
     requirements = {
-        "unknown_metric": F.col("first_metric").isin(*METRICS) & F.col("second_metric").isin(*METRICS),
+        "unknown_metric": all_of(F.col(f"{side}_metric").isin(*METRICS) for side in _SIDES),
         "unknown_aggregate": F.col("agg_name").isin("avg", "max"),
         "bad_window": F.col("slide_seconds").between(1, F.col("window_seconds")),
         "bad_limit": is_finite("first_limit") & is_finite("second_limit"),
@@ -42,33 +43,14 @@ def skipped_rules(rules: DataFrame) -> DataFrame:
     return rules.select("rule_id", _fault().alias("reason")).dropna(subset="reason")
 
 
-def _metric_panes(samples: DataFrame, pane_seconds: int) -> DataFrame:
-    """The sum, count and maximum of finite values per server, pane and metric, by server."""
-    totals = (
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.sum(finite(metric)).alias("total"),
-            F.count(finite(metric)).alias("values"),
-            F.max(finite(metric)).alias("peak"),
-        )
-        for metric in METRICS
-    )
-    return (
-        samples.groupBy("server_id", floor_to("event_us", pane_seconds * SECOND).alias("pane_us"))
-        .agg(F.array(*totals).alias("totals"))
-        .repartition("server_id")
-        .select("server_id", "pane_us", F.inline("totals"))
-    )
-
-
 def _side_value(side: str) -> Column:
     """Aggregate over a window's panes: the rule's mean or maximum of one side's metric."""
 
     def own(column: str) -> Column:
         return F.when(F.col("metric") == F.col(f"{side}_metric"), F.col(column))
 
-    mean = F.try_divide(F.sum(own("total")), F.sum(own("values")))
-    return F.when(F.col("agg_name") == "avg", mean).otherwise(F.max(own("peak")))
+    mean = F.try_divide(F.sum(own("total")), F.sum(own("readings")))
+    return F.when(F.col("agg_name") == "avg", mean).otherwise(F.max(own("max_value")))
 
 
 def evaluate_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
@@ -83,8 +65,8 @@ def evaluate_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
         fits = (F.col("window_seconds") % seconds == 0) & (F.col("slide_seconds") % seconds == 0)
         return F.bool_and(~is_valid | fits)
 
-    valid_count, skipped_count, pane_seconds = rules.agg(
-        F.count_if(is_valid),
+    size, skipped_count, pane_seconds = rules.agg(
+        size_in_bytes(rules),
         F.count_if(~is_valid),
         first_match((suits_all(seconds), seconds) for seconds in _PANE_CHOICES).otherwise(1),
     ).first()
@@ -98,9 +80,9 @@ def evaluate_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
         F.col(name).cast("long") * SECOND for name in ("window_seconds", "slide_seconds")
     )
     windows = (
-        _metric_panes(samples, pane_seconds)
-        .join(broadcast_if_few(valid.withColumn("metric", watched), 2 * valid_count), "metric")
-        .withColumn("start_us", F.explode(covering_starts(F.col("pane_us"), length_us, slide_us)))
+        slot_totals(samples, pane_seconds)
+        .join(broadcast_if_small(valid.withColumn("metric", watched), 2 * size), "metric")
+        .withColumn("start_us", F.explode(covering_starts(F.col("slot_us"), length_us, slide_us)))
         .groupBy("server_id", "rule_id", "agg_name", "start_us")
         .agg(*(_side_value(side).alias(f"{side}_value") for side in _SIDES))
         .dropna(subset=["first_value", "second_value"])
@@ -108,7 +90,7 @@ def evaluate_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
     highs = [F.col(f"{side}_value") - F.col(f"{side}_limit") > MARGIN for side in _SIDES]
     labels = (F.col(f"{which}_label") for which in ("both", *_SIDES))
     return (
-        windows.join(broadcast_if_few(valid, valid_count), "rule_id")
+        windows.join(broadcast_if_small(valid, size), "rule_id")
         .where(highs[0] | highs[1])
         .select(
             "rule_id",

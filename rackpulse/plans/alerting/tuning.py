@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.numbers import add_up
 from rackpulse.functions.times import SECOND, as_micros, as_timestamp
-from rackpulse.model import CPU_MEM, DEFAULT_DAY, NET_DISK, AlertSpec
+from rackpulse.model import ALERTS, CPU_MEM, DEFAULT_DAY, NET_DISK, AlertSpec
+from rackpulse.operators.incidents import incident_windows
+from rackpulse.operators.joins import join_summary
 from rackpulse.operators.pairing import (
     alert_measures,
     is_paired,
@@ -18,7 +20,7 @@ from rackpulse.operators.pairing import (
     side_totals,
     stack_sides,
 )
-from rackpulse.operators.skew import join_summary
+from rackpulse.operators.readings import union_all
 from rackpulse.operators.verdicts import alert_label, is_judged, judge_windows
 from rackpulse.operators.windows import Anchor, sliding_windows
 from rackpulse.sources.tables import read_alert_inputs, read_table
@@ -103,7 +105,7 @@ def detection_delays(windows: DataFrame, incidents: DataFrame, spec: AlertSpec)
     overlapping = F.filter("starts", lambda at: (at <= ended_us) & (at + length_us > began_us))
     detected_us = F.array_min("starts") + length_us
     return (
-        join_summary(well_formed, alerts, ["server_id"], spread_by=["incident_id"], how="left")
+        join_summary(well_formed, alerts, ["server_id"], how="left")
         .withColumn("starts", overlapping)
         .select(
             "incident_id",
@@ -116,6 +118,26 @@ def detection_delays(windows: DataFrame, incidents: DataFrame, spec: AlertSpec)
     )
 
 
+def false_alarms(windows: DataFrame, incidents: DataFrame, spec: AlertSpec, day: date) -> DataFrame:
+    """Per label, the clock-aligned windows that carry it and those that no incident explains.
+
+    An incident of any kind explains its server's windows whose midpoints lie within it.
+    """
+    explained = incident_windows(incidents, spec.window, day)
+    is_false = F.isnull("in_incident")
+    return (
+        windows.where(F.col("alert") != "")
+        .join(explained, ["server_id", "start_us"], "left")
+        .groupBy(F.lit(spec.name).alias("job"), "alert")
+        .agg(
+            F.count("*").alias("alert_windows"),
+            F.count_if(is_false).alias("false_windows"),
+            F.avg(is_false.cast("int")).alias("false_share"),
+            F.count_distinct(F.when(is_false, F.col("server_id"))).alias("noisy_servers"),
+        )
+    )
+
+
 def repeat_impact(first: DataFrame, second: DataFrame, spec: AlertSpec) -> DataFrame:
     """The windows whose pairs change when identical readings count once, judged both ways."""
     raw, clean = "raw_", "clean_"
@@ -165,6 +187,17 @@ def incident_detection_delay(
     return detection_delays(windows, incidents.where(F.col("kind").isin(*NET_DISK_KINDS)), NET_DISK)
 
 
+def false_alarm_rates(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
+    """How often each of the six alerts fires outside any recorded incident."""
+    incidents = read_table(spark, data_dir, "incident_labels")
+
+    def of_job(spec: AlertSpec) -> DataFrame:
+        windows = judge_windows(*read_alert_inputs(spark, data_dir, spec, day), spec, Anchor.CLOCK)
+        return false_alarms(windows, incidents, spec, day)
+
+    return union_all(map(of_job, ALERTS))
+
+
 def repeat_impact_on_alerts(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.functions.times import (
@@ -14,12 +14,13 @@ from rackpulse.functions.times import (
     grid_between,
 )
 from rackpulse.operators.commits import GROUP_PARTITION, PARTITION, latest_position
+from rackpulse.operators.joins import sized
 from rackpulse.operators.messages import MESSAGE_ID
-from rackpulse.operators.quantiles import exact_percentiles
+from rackpulse.operators.quantiles import histogram_percentiles
 from rackpulse.operators.readings import union_all
-from rackpulse.operators.skew import broadcast_if_few, fold_preceding
+from rackpulse.operators.skew import fold_preceding
 from rackpulse.sources.tables import read_table
-from rackpulse.sources.workspace import materialize, materialize_counted
+from rackpulse.sources.workspace import materialize
 
 _SUBSCRIPTION = ["group_id", "topic"]
 
@@ -48,7 +49,7 @@ def lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
     where either changes, and repeated for the ticks up to the next change.
     """
 
-    def minute_end(time_column: str):
+    def minute_end(time_column: str) -> Column:
         return (floor_to(as_micros(time_column), MINUTE) + MINUTE).alias("tick_us")
 
     ends = materialize(
@@ -101,15 +102,17 @@ def commit_latencies(commits: DataFrame, messages: DataFrame, target_ms: int = 1
     That commit's time is a running minimum from the end of the partition backwards, over messages
     and commits together, so no message is joined with all the commits above it.
     """
-    subscriptions, count = materialize_counted(commits.select(*_SUBSCRIPTION).distinct())
+    subscriptions = sized(commits.select(*_SUBSCRIPTION).distinct())
     taken = (
         messages.select(*MESSAGE_ID, as_micros("broker_time").alias("broker_us"))
         .distinct()
-        .join(broadcast_if_few(subscriptions, count), "topic")
+        .join(subscriptions.for_join(), "topic")
         .select(*GROUP_PARTITION, (-F.col("msg_offset")).alias("from_end"), "broker_us")
     )
-    committed = commits.groupBy(*GROUP_PARTITION, (-F.col("committed_offset")).alias("from_end")).agg(
-        as_micros(F.min("commit_time")).alias("commit_us")
+    committed = (
+        commits.withColumn("from_end", -F.col("committed_offset"))
+        .groupBy(*GROUP_PARTITION, "from_end")
+        .agg(as_micros(F.min("commit_time")).alias("commit_us"))
     )
     latency_us = F.col("first_commit_us") - F.col("broker_us")
     latencies = materialize(
@@ -121,26 +124,57 @@ def commit_latencies(commits: DataFrame, messages: DataFrame, target_ms: int = 1
             folds={"first_commit_us": (F.min, "commit_us")},
         )
         .dropna(subset="broker_us")
-        .select(*_SUBSCRIPTION, (latency_us / MILLISECOND).alias("latency_ms"))
+        .select(*_SUBSCRIPTION, (latency_us / MILLISECOND).alias("value"))
     )
 
     counts = {
-        "committed_messages": F.count("latency_ms"),
-        "pending_messages": F.count_if(F.isnull("latency_ms")),
-        f"under_{target_ms}ms": F.count_if(F.col("latency_ms") < target_ms),
+        "committed_messages": F.count("value"),
+        "pending_messages": F.count_if(F.isnull("value")),
+        f"under_{target_ms}ms": F.count_if(F.col("value") < target_ms),
     }
     counted = latencies.groupBy(*_SUBSCRIPTION).agg(*(c.alias(name) for name, c in counts.items()))
-    percents = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
-    percentiles = exact_percentiles(latencies, _SUBSCRIPTION, "latency_ms", percents)
+    percentiles = histogram_percentiles(
+        latencies.dropna().withColumn("copies", F.lit(1)),
+        _SUBSCRIPTION,
+        {"p50_ms": 50, "p99_ms": 99, "max_ms": 100},
+    )
     return (
-        subscriptions.join(counted, _SUBSCRIPTION, "left")
+        subscriptions.rows.join(counted, _SUBSCRIPTION, "left")
         .fillna(0, list(counts))
         .join(percentiles.drop("n"), _SUBSCRIPTION, "left")
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """Each commit that moved its group's position back, and over how many offsets.
+
+    Of several commits at one instant the highest counts.
+    """
+    positions = (
+        commits.groupBy(*GROUP_PARTITION, as_micros("commit_time").alias("commit_us"))
+        .agg(F.max("committed_offset").alias("to_offset"))
+        .withColumn("commit", F.struct("commit_us", "to_offset"))
+    )
+    steps = fold_preceding(
+        positions,
+        keys=GROUP_PARTITION,
+        order="commit_us",
+        block=floor_to("commit_us", MINUTE),
+        folds={"previous": (F.max, "commit")},
+    )
+    from_offset = F.col("previous.to_offset")
+    return steps.where(F.col("to_offset") < from_offset).select(
+        *GROUP_PARTITION,
+        as_timestamp("commit_us").alias("commit_time"),
+        from_offset.alias("from_offset"),
+        "to_offset",
+        (from_offset - F.col("to_offset")).alias("offsets_back"),
+    )
+
+
 def _commits_and_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "offset_commits"), read_table(spark, data_dir, "topic_messages")
+    commits = read_table(spark, data_dir, "offset_commits")
+    return commits, read_table(spark, data_dir, "topic_messages")
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +190,8 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long messages wait until each group commits them, against a target of 100 ms."""
     return commit_latencies(*_commits_and_messages(spark, data_dir))
+
+
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments at which a consumer group went back, which explain repeated landed rows."""
+    return rewinds(read_table(spark, data_dir, "offset_commits"))

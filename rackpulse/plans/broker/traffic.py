@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.functions.times import MINUTE, SECOND, as_micros, as_timestamp, floor_to
 from rackpulse.model import STANDARD_WINDOW
 from rackpulse.operators.messages import MESSAGE_ID, message_readings
 from rackpulse.operators.quantiles import LOWER_MEDIAN, exact_percentiles
-from rackpulse.sources.tables import read_table
+from rackpulse.sources.tables import read_spread, read_table
 from rackpulse.sources.workspace import materialize
 
+DRIFTS_TO_TRY = (1, 10, 60, 120, 300, 600, 1800)
+
 
 def throughput(messages: DataFrame) -> DataFrame:
     """Distinct messages, their bytes, active partitions and the busiest second per topic minute."""
@@ -61,14 +64,42 @@ def delivery_delays(
     """Per server, the seconds from its own times to the broker's, and whether they are off."""
     delay = ((F.col("broker_us") - F.col("event_us")) / SECOND).alias("delay")
     distinct = message_readings(messages).select(*MESSAGE_ID, "server_id", delay).distinct()
+    delays = materialize(distinct.drop(*MESSAGE_ID))
     percents = {"min_delay": 0, "median_delay": LOWER_MEDIAN, "max_delay": 100}
     return (
-        exact_percentiles(materialize(distinct.drop(*MESSAGE_ID)), ["server_id"], "delay", percents)
-        .withColumnRenamed("n", "messages")
+        exact_percentiles(delays, ["server_id"], ["delay"], percents)
+        .select("server_id", F.col("n").alias("messages"), *percents)
         .withColumn("skewed", F.abs("median_delay") > tolerance_seconds)
     )
 
 
+def sweep_drifts(messages: DataFrame, drifts: Sequence[int] = DRIFTS_TO_TRY) -> DataFrame:
+    """Per topic and tolerated drift in seconds, the usable rows that a live job would drop."""
+    delay_us = F.col("broker_us") - F.col("event_us")
+    ahead, behind = F.col("too_far_ahead"), F.col("too_far_behind")
+
+    def losses(seconds: int) -> Column:
+        return F.struct(
+            F.lit(seconds).alias("drift_seconds"),
+            F.count("*").alias("usable_rows"),
+            F.count_if(delay_us < -seconds * SECOND).alias("too_far_ahead"),
+            F.count_if(delay_us > seconds * SECOND).alias("too_far_behind"),
+        )
+
+    return (
+        message_readings(messages)
+        .groupBy("topic", "server_id")
+        .agg(F.inline(F.array(*map(losses, drifts))))
+        .groupBy("topic", "drift_seconds")
+        .agg(
+            F.sum("usable_rows").alias("usable_rows"),
+            F.sum(ahead).alias("too_far_ahead"),
+            F.sum(behind).alias("too_far_behind"),
+            F.count_if(ahead + behind > 0).alias("servers_affected"),
+        )
+    )
+
+
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per topic and minute, to size the broker and the consumers."""
     return throughput(read_table(spark, data_dir, "topic_messages"))
@@ -81,4 +112,9 @@ def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def server_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The servers whose clocks or deliveries put their readings in the wrong windows."""
-    return delivery_delays(read_table(spark, data_dir, "topic_messages"))
+    return delivery_delays(read_spread(spark, data_dir, "topic_messages"))
+
+
+def drift_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live jobs would lose under other tolerances, to weigh against earlier alerts."""
+    return sweep_drifts(read_spread(spark, data_dir, "topic_messages"))

@@ -22,10 +22,9 @@ from rackpulse.sources.workspace import materialize
 def propose_limits(samples: DataFrame, percents: Sequence[int] = (95, 99)) -> DataFrame:
     """Exact percentiles of the window aggregates that alerts test, per server and for the fleet."""
     windows = materialize(watched_aggregates(samples).drop("start_us"))
-    values = with_fleet_copy(metric_values(windows, ["server_id"], list(LIMITS)))
     wanted = {f"p{percent}": percent for percent in percents}
-    limits = exact_percentiles(values, ["metric", "server_id"], "value", wanted)
-    return limits.withColumnRenamed("n", "windows")
+    limits = exact_percentiles(with_fleet_copy(windows), ["server_id"], list(LIMITS), wanted)
+    return limits.select("metric", "server_id", F.col("n").alias("windows"), *wanted)
 
 
 def fleet_percentiles(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.times import MINUTE, SECOND, as_timestamp, floor_to
 from rackpulse.model import DEFAULT_DAY
-from rackpulse.operators.readings import metric_values, with_fleet_copy
+from rackpulse.operators.readings import slot_totals, with_fleet_copy
 from rackpulse.sources.outputs import store
 from rackpulse.sources.tables import read_samples
 from rackpulse.sources.workspace import fresh_folder
@@ -25,25 +25,15 @@ def _in_periods(minutes: DataFrame, grains: Sequence[int]) -> DataFrame:
     """Each minute's rows once per grain, with ``grain_seconds`` and ``period_start``."""
     if any(grain <= 0 or grain % 60 for grain in grains):
         raise ValueError(f"Grains must be whole minutes, in seconds: {grains}")
-    period_us = floor_to("minute_us", F.col("grain_seconds").cast("long") * SECOND)
+    period_us = floor_to("slot_us", F.col("grain_seconds").cast("long") * SECOND)
     by_grain = minutes.withColumn("grain_seconds", F.explode(F.lit(list(grains))))
     return by_grain.withColumn("period_start", as_timestamp(period_us))
 
 
 def roll_up(samples: DataFrame, grains: Sequence[int] = GRAINS) -> DataFrame:
     """Count, extremes and mean of each metric per period, for every server and for the fleet."""
-    minutes = (
-        metric_values(samples, ["server_id", "event_us"])
-        .groupBy("metric", "server_id", floor_to("event_us", MINUTE).alias("minute_us"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.sum("value").alias("total"),
-        )
-    )
     return (
-        with_fleet_copy(_in_periods(minutes, grains))
+        with_fleet_copy(_in_periods(slot_totals(samples, slot_seconds=60), grains))
         .groupBy("grain_seconds", "period_start", "metric", "server_id")
         .agg(
             F.sum("readings").alias("readings"),
@@ -56,7 +46,7 @@ def roll_up(samples: DataFrame, grains: Sequence[int] = GRAINS) -> DataFrame:
 
 def minute_sketches(samples: DataFrame) -> DataFrame:
     """Per minute, its number of readings and a HyperLogLog sketch of its servers."""
-    return samples.groupBy(floor_to("event_us", MINUTE).alias("minute_us")).agg(
+    return samples.groupBy(floor_to("event_us", MINUTE).alias("slot_us")).agg(
         F.count("*").alias("readings"), F.hll_sketch_agg("server_id", _SKETCH_BITS).alias("servers")
     )
 

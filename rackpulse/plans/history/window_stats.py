@@ -73,9 +73,8 @@ def warm_windows(first: DataFrame, second: DataFrame, spec: AlertSpec) -> DataFr
     """An alert's windows from each server's first pair on, with aggregates of finite values."""
     pairs = pair_instants(stack_sides(first, second, spec).withColumn("value", finite("value")))
     measures = {"pairs": pair_count(), **alert_measures(spec)}
-    windows = sliding_windows(
-        pairs, {**measures, "first_us": lowest(F.col("event_us"))}, spec.window, Anchor.FIRST_READING
-    )
+    with_first = {**measures, "first_us": lowest(F.col("event_us"))}
+    windows = sliding_windows(pairs, with_first, spec.window, Anchor.FIRST_READING)
     return trim_warmup(rank_windows(windows)).select(
         "server_id",
         as_timestamp("start_us").alias("window_start"),

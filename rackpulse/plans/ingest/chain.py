@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from rackpulse.functions.logic import all_of, holds
 from rackpulse.functions.numbers import is_finite
 from rackpulse.model import ALERTS, METRICS, AlertSpec
-from rackpulse.operators.parsing import fill_cores
 from rackpulse.operators.readings import union_all
 from rackpulse.plans.alerting.jobs import read_alert_table, run_alert_job
 from rackpulse.plans.ingest.exports import publish_exports
 from rackpulse.session import side_by_side
 from rackpulse.sources.message_log import FolderLog
 from rackpulse.sources.outputs import Written, write_result
-from rackpulse.sources.tables import read_table
+from rackpulse.sources.tables import read_spread
 from rackpulse.sources.workspace import fresh_folder
 from rackpulse.streaming.landing import start_landing
 from rackpulse.streaming.runner import await_all
@@ -43,7 +42,7 @@ class Chain:
         publishable = holds(all_of(is_finite(metric) for metric in METRICS))
         steps = (
             lambda: write_result(samples.where(~publishable), f"{self.folder}/unpublished"),
-            lambda: self.log.publish(fill_cores(samples.where(publishable), "ts"), _PUBLICATION),
+            lambda: self.log.publish(samples.where(publishable), _PUBLICATION),
         )
         side_by_side(self.spark, steps)
         return self._land_and_alert()
@@ -89,5 +88,5 @@ class Chain:
 def dataset_to_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish, land and judge the source table, and count the written alerts per server."""
     chain = Chain(spark, output or fresh_folder(spark, "chain"))
-    chain.run_samples(read_table(spark, data_dir, "server_metrics"))
+    chain.run_samples(read_spread(spark, data_dir, "server_metrics"))
     return chain.summary()

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.csv_fields import split_fields
 from rackpulse.functions.logic import any_of
 from rackpulse.functions.numbers import parse_number
 from rackpulse.model import METRICS, SAMPLE_FIELDS
+from rackpulse.operators.joins import join_summary
 from rackpulse.operators.messages import decode_messages
-from rackpulse.operators.parsing import fill_cores, with_columns_once
-from rackpulse.operators.skew import join_summary
-from rackpulse.session import cached
+from rackpulse.operators.parsing import with_columns_once
+from rackpulse.session import side_by_side
 from rackpulse.sources.message_log import FolderLog, MessageLog
 from rackpulse.sources.outputs import Written, write_result
-from rackpulse.sources.tables import read_table
+from rackpulse.sources.tables import read_spread
 from rackpulse.sources.workspace import fresh_folder
 
 NOT_DATA, INCOMPLETE, BAD_NUMBER, GOOD = "not_data", "incomplete", "bad_number", "good"
@@ -25,7 +25,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     """Per file, its first line's number and the position from 1 of each field that it names."""
     names = F.col("names")
 
-    def last_position(name):
+    def last_position(name: Column) -> Column:
         return F.size(names) + 1 - F.nullif(F.array_position(F.reverse(names), name), F.lit(0))
 
     positions = F.transform(F.lit(list(SAMPLE_FIELDS)), last_position).cast("array<int>")
@@ -33,7 +33,8 @@ def _headers(lines: DataFrame) -> DataFrame:
         lines.groupBy("file_name")
         .agg(F.min(F.struct("line_no", "line_text")).alias("header"))
         .withColumn("names", split_fields(F.col("header.line_text")))
-        .select("file_name", F.col("header.line_no").alias("header_no"), positions.alias("positions"))
+        .withColumn("positions", positions)
+        .select("file_name", F.col("header.line_no").alias("header_no"), "positions")
         .withColumn("missing_columns", F.size(F.filter("positions", F.isnull)))
     )
 
@@ -44,9 +45,8 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     The status is ``not_data`` for the header and for empty lines, ``incomplete`` if a field is
     absent, ``bad_number`` if a metric is no finite decimal number, and otherwise ``good``.
     """
-    spread = fill_cores(lines, "line_no")
-    with_header = join_summary(spread, _headers(lines), ["file_name"], spread_by=["line_no"])
-    split = with_columns_once(with_header, {"fields": split_fields(F.col("line_text"))})
+    with_header = join_summary(lines, _headers(lines), ["file_name"])
+    split = with_header.withColumn("fields", split_fields(F.col("line_text")))
     texts = {
         name: F.try_element_at("fields", F.col("positions")[index])
         for index, name in enumerate(SAMPLE_FIELDS)
@@ -93,25 +93,27 @@ def publish_exports(
     With ``strict`` a bad line fails the job before anything is published. A folder log publishes
     under one ``name`` only once.
     """
-    with cached(parse_exports(lines)) as parsed:
-        rejected = parsed.where(F.col("status").isin(INCOMPLETE, BAD_NUMBER)).select(
-            "file_name", "line_no", "status", "line_text"
-        )
-        if strict and (bad := rejected.orderBy("file_name", "line_no").first()):
-            raise ValueError(f"Cannot publish line {bad.line_no} of {bad.file_name}: {bad.status}")
-        set_aside = write_result(rejected, rejected_path)
-        log.publish(parsed.where(F.col("status") == GOOD).select(*SAMPLE_FIELDS), name)
+    parsed = parse_exports(lines)
+    good = parsed.where(F.col("status") == GOOD).select(*SAMPLE_FIELDS)
+    rejected = parsed.where(F.col("status").isin(INCOMPLETE, BAD_NUMBER)).select(
+        "file_name", "line_no", "status", "line_text"
+    )
+    if strict and (bad := rejected.orderBy("file_name", "line_no").first()):
+        raise ValueError(f"Cannot publish line {bad.line_no} of {bad.file_name}: {bad.status}")
+    # Parsing for each write spares the cluster a cached copy of the whole input.
+    writes = (lambda: write_result(rejected, rejected_path), lambda: log.publish(good, name))
+    set_aside, _ = side_by_side(lines.sparkSession, writes)
     return set_aside
 
 
 def validate_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV export, the lines that are good, incomplete or hold bad numbers."""
-    return check_exports(read_table(spark, data_dir, "dataset_lines"))
+    return check_exports(read_spread(spark, data_dir, "dataset_lines"))
 
 
 def publish_metric_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV exports to a stand-in log and show the fields of every written message."""
     folder = fresh_folder(spark, "publish")
     log = FolderLog(f"{folder}/log")
-    publish_exports(read_table(spark, data_dir, "dataset_lines"), log, f"{folder}/rejected")
+    publish_exports(read_spread(spark, data_dir, "dataset_lines"), log, f"{folder}/rejected")
     return decode_messages(log.snapshot(spark), METRICS).select("topic", *SAMPLE_FIELDS)

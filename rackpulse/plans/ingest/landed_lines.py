@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.csv_fields import split_fields
 from rackpulse.functions.logic import any_of, choose
 from rackpulse.functions.numbers import parse_number
 from rackpulse.model import SAMPLE_FIELDS, TOPIC_OF_METRIC, TOPICS
+from rackpulse.operators.joins import join_summary
 from rackpulse.operators.messages import of_topics
-from rackpulse.operators.parsing import fill_cores, with_columns_once
-from rackpulse.operators.skew import join_summary
+from rackpulse.operators.parsing import with_columns_once
 from rackpulse.sources.outputs import store
-from rackpulse.sources.tables import read_table
+from rackpulse.sources.tables import read_spread
 from rackpulse.sources.workspace import fresh_folder
 
 
@@ -25,12 +25,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     filled = lines.where(F.trim("line_text") != "")
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
-    known = fill_cores(of_topics(filled, TOPICS), "line_no")
-    data = join_summary(known, headers, ["file_name"], spread_by=["line_no"]).where(
+    data = join_summary(of_topics(filled, TOPICS), headers, ["file_name"]).where(
         F.col("line_no") > F.col("header_no")
     )
 
-    def field(position: int):
+    def field(position: int) -> Column:
         return F.nullif(F.get("fields", position), F.lit(""))
 
     texts = {
@@ -48,9 +47,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         with_columns_once(data, {"fields": split_fields(F.col("line_text"))})
         .withColumns({"ts": field(0), "server_id": field(1), **values})
-        .select(
-            "file_name", "line_no", "topic", *SAMPLE_FIELDS, malformed.alias("malformed"), "line_text"
-        )
+        .withColumn("malformed", malformed)
+        .select("file_name", "line_no", "topic", *SAMPLE_FIELDS, "malformed", "line_text")
     )
 
 
@@ -69,5 +67,5 @@ def load_lines(lines: DataFrame, malformed_path: str, strict: bool = False) -> D
 
 def parse_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV lines as typed readings, with damaged lines kept and marked."""
-    lines = read_table(spark, data_dir, "landed_lines")
+    lines = read_spread(spark, data_dir, "landed_lines")
     return load_lines(lines, fresh_folder(spark, "malformed-lines"))

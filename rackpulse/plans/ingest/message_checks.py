@@ -24,7 +24,7 @@ from rackpulse.operators.messages import (
     is_well_typed,
 )
 from rackpulse.sources.outputs import store
-from rackpulse.sources.tables import read_table
+from rackpulse.sources.tables import read_spread
 from rackpulse.sources.workspace import fresh_folder
 
 
@@ -73,10 +73,10 @@ def date_messages(messages: DataFrame) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """File the unusable messages with their reasons in a quarantine table, and return it."""
-    failing = failing_messages(read_table(spark, data_dir, "topic_messages"))
+    failing = failing_messages(read_spread(spark, data_dir, "topic_messages"))
     return store(failing, output or fresh_folder(spark, "quarantine"))
 
 
 def date_message_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real timestamps for the dateless times inside messages, in order across midnight."""
-    return date_messages(read_table(spark, data_dir, "topic_messages"))
+    return date_messages(read_spread(spark, data_dir, "topic_messages"))

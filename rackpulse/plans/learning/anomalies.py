@@ -12,7 +12,7 @@ from rackpulse.functions.logic import all_of
 from rackpulse.functions.numbers import add_up, is_finite
 from rackpulse.functions.times import MINUTE, SECOND, as_timestamp, floor_to
 from rackpulse.model import DEFAULT_DAY, METRICS
-from rackpulse.operators.skew import join_summary
+from rackpulse.operators.joins import join_summary
 from rackpulse.operators.windows import server_timeline, slot_means
 from rackpulse.sources.tables import read_samples
 
@@ -72,9 +72,9 @@ def fit_gaussians(
 
     fits = fits.where(F.col("rows") >= min_rows).drop("rows")
     for j in range(len(metrics)):
-        pivot = f"factor_{j}_{j}"
-        below = {f"factor_{i}_{j}": F.try_divide(rest(i, j), pivot) for i in range(j + 1, len(metrics))}
-        fits = fits.withColumn(pivot, F.sqrt(F.greatest(rest(j, j), F.lit(0.0)) + ridge)).withColumns(below)
+        pivot, below = f"factor_{j}_{j}", range(j + 1, len(metrics))
+        fits = fits.withColumn(pivot, F.sqrt(F.greatest(rest(j, j), F.lit(0.0)) + ridge))
+        fits = fits.withColumns({f"factor_{i}_{j}": F.try_divide(rest(i, j), pivot) for i in below})
     return fits
 
 
@@ -92,7 +92,7 @@ def mahalanobis_minutes(
     """
     complete = samples.where(all_of(is_finite(metric) for metric in metrics))
     fits = fit_gaussians(complete, metrics, ridge, min_rows)
-    rows = join_summary(complete, fits, ["server_id"], spread_by=["event_us"])
+    rows = join_summary(complete, fits, ["server_id"])
     for i, metric in enumerate(metrics):
         explained = [F.col(f"factor_{i}_{k}") * F.col(f"white_{k}") for k in range(i)]
         residual = _minus(F.col(metric) - F.col(f"mean_{i}"), explained)

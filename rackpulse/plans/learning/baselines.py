@@ -14,12 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackpulse.functions.numbers import finite
 from rackpulse.model import METRICS
-from rackpulse.operators.readings import metric_values, union_all
-from rackpulse.operators.skew import broadcast_if_few
+from rackpulse.operators.joins import broadcast_if_small, sized
+from rackpulse.operators.readings import metric_lists, metric_values, union_all
+from rackpulse.operators.skew import split_large_groups
 from rackpulse.sources.tables import read_samples
-from rackpulse.sources.workspace import materialize, materialize_counted
+from rackpulse.sources.workspace import materialize
 
 _SERIES = ["server_id", "metric"]
 _RESULT = {
@@ -41,6 +41,9 @@ class Clipping:
     min_values: int = 10
 
 
+THREE_SIGMAS = Clipping()
+
+
 def clip(values: np.ndarray, sigmas: float, margin: float, max_passes: int) -> tuple:
     """One series' passes that discarded something, its final counts, mean and deviation."""
     kept, passes = values, 0
@@ -60,70 +63,76 @@ def _clip_in_memory(samples: DataFrame, metrics: Sequence[str], rule: Clipping)
     def clip_all(series: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([clip(values, *settings) for values in series], columns=list(_RESULT))
 
-    series = (
-        F.struct(F.lit(metric).alias("metric"), F.collect_list(finite(metric)).alias("values"))
-        for metric in metrics
-    )
     return (
-        samples.groupBy("server_id")
-        .agg(F.inline(F.array(*series)))
+        metric_lists(samples, ["server_id"], metrics)
         .where(F.size("values") >= rule.min_values)
         .select(*_SERIES, clip_all("values").alias("baseline"))
         .select(*_SERIES, "baseline.*")
     )
 
 
+def _narrow(values: DataFrame, bounds: DataFrame, rule: Clipping) -> DataFrame:
+    """One pass: the statistics between ``low`` and ``high``, and the bounds that follow from them.
+
+    Distances are taken from a ``centre`` among the values, which keeps the variance precise.
+    """
+    copies, distance = F.col("copies"), F.col("value") - F.col("centre")
+    least, most, kept = F.min("value"), F.max("value"), F.sum(copies)
+    shift = F.sum(distance * copies) / kept
+    variance = F.greatest(F.sum(distance * distance * copies) / kept - shift * shift, F.lit(0.0))
+    mean, spread = F.col("centre") + shift, F.when(least < most, F.sqrt(variance)).otherwise(0.0)
+    reach = rule.sigmas * spread + rule.margin
+    low, high = F.greatest(least, mean - reach), F.least(most, mean + reach)
+    return (
+        values.join(bounds, _SERIES)
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+        .groupBy(*_SERIES, "total", "centre")
+        .agg(
+            kept.alias("kept"),
+            (F.col("total") - kept).alias("discarded"),
+            mean.alias("baseline_mean"),
+            spread.alias("baseline_sd"),
+            low.alias("low"),
+            high.alias("high"),
+            ((least < most) & ((low > least) | (high < most))).alias("discards"),
+        )
+    )
+
+
 def _clip_by_aggregation(samples: DataFrame, metrics: Sequence[str], rule: Clipping) -> DataFrame:
-    """What a series keeps is always an interval, so a pass only has to narrow two bounds."""
-    values = materialize(metric_values(samples, ["server_id"], metrics))
-    is_flat = F.min("value") == F.max("value")
-    statistics = (
-        F.count("*").alias("kept"),
-        F.avg("value").alias("baseline_mean"),
-        F.when(is_flat, 0.0).otherwise(F.stddev_pop("value")).alias("baseline_sd"),
-        F.min("value").alias("least"),
-        F.max("value").alias("most"),
+    """What a series keeps is always an interval, so passes over its counted values narrow that."""
+    values = materialize(
+        metric_values(samples, ["server_id"], metrics)
+        .groupBy(*_SERIES, "value")
+        .agg(F.count("*").alias("copies"))
     )
-    reach = rule.sigmas * F.col("baseline_sd") + rule.margin
-    low = F.greatest("least", F.col("baseline_mean") - reach)
-    high = F.least("most", F.col("baseline_mean") + reach)
-    discards = (F.col("baseline_sd") > 0) & ((low > F.col("least")) | (high < F.col("most")))
-
-    state = values.groupBy(*_SERIES).agg(*statistics).withColumn("total", F.col("kept"))
-    state = state.where(F.col("total") >= rule.min_values)
-    finished = []
+    whole_series = values.groupBy(*_SERIES).agg(
+        F.sum("copies").alias("total"),
+        F.percentile_approx("value", 0.5, 100).alias("centre"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    start = sized(whole_series.where(F.col("total") >= rule.min_values))
+    bounds, finished = start.rows, []
     for passes in range(rule.max_passes + 1):
-        goes_on = discards & F.lit(passes < rule.max_passes)
-        state = materialize(state.withColumns({"rounds": F.lit(passes), "goes_on": goes_on}))
-        finished.append(state.where(~F.col("goes_on")))
-        bounds = state.where("goes_on").select(*_SERIES, "total", low.alias("low"), high.alias("high"))
-        if not (open_series := bounds.count()):
+        state = materialize(_narrow(values, broadcast_if_small(bounds, start.size), rule))
+        goes_on = F.col("discards") & F.lit(passes < rule.max_passes)
+        finished.append(state.where(~goes_on).withColumn("rounds", F.lit(passes)))
+        bounds = state.where(goes_on).select(*bounds.columns)
+        if bounds.isEmpty():
             break
-        state = (
-            values.join(broadcast_if_few(bounds, open_series), _SERIES)
-            .where(F.col("value").between(F.col("low"), F.col("high")))
-            .groupBy(*_SERIES, "total")
-            .agg(*statistics)
-        )
-    discarded = F.col("total") - F.col("kept")
-    return union_all(finished).withColumn("discarded", discarded).select(*_SERIES, *_RESULT)
+    return union_all(finished).select(*_SERIES, *_RESULT)
 
 
 def clipped_baselines(
-    samples: DataFrame,
-    metrics: Sequence[str] = METRICS,
-    rule: Clipping = Clipping(),
-    max_rows_in_memory: int = 200_000,
+    samples: DataFrame, metrics: Sequence[str] = METRICS, rule: Clipping = THREE_SIGMAS
 ) -> DataFrame:
     """Per server and metric with enough finite values, the mean and deviation of those kept."""
-    sizes = samples.groupBy("server_id").count()
-    large, count = materialize_counted(sizes.where(F.col("count") > max_rows_in_memory))
-    if not count:
-        return _clip_in_memory(samples, metrics, rule)
-    large = broadcast_if_few(large, count)
-    ordinary = _clip_in_memory(samples.join(large, "server_id", "left_anti"), metrics, rule)
-    busy = _clip_by_aggregation(samples.join(large, "server_id", "left_semi"), metrics, rule)
-    return ordinary.unionByName(busy)
+    ordinary, large = split_large_groups(samples, ["server_id"])
+    baselines = _clip_in_memory(ordinary, metrics, rule)
+    if large is None:
+        return baselines
+    return baselines.unionByName(_clip_by_aggregation(large, metrics, rule))
 
 
 def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, time
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.numbers import is_finite
@@ -76,7 +76,7 @@ def predict(outlooks: DataFrame, model: LinearRegressionModel | None) -> DataFra
 def quality(predicted: DataFrame) -> DataFrame:
     """One row with the root mean squared error of the forecast and of repeating the last minute."""
 
-    def error(guess: str):
+    def error(guess: str) -> Column:
         return F.sqrt(F.avg((F.col(guess) - F.col("actual_cpu")) ** 2))
 
     return predicted.agg(
@@ -98,7 +98,9 @@ def train_and_predict(samples: DataFrame, cutoff: datetime, output: str) -> Data
     predicted = predict(examples.where(~is_training), model)
     keep_model(model, quality(predicted), output)
     minute_start = as_timestamp("start_us").alias("minute_start")
-    return predicted.select("server_id", minute_start, "previous_cpu", "actual_cpu", "predicted_cpu")
+    return predicted.select(
+        "server_id", minute_start, "previous_cpu", "actual_cpu", "predicted_cpu"
+    )
 
 
 def forecast_cpu_load(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, time
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,6 @@ from rackpulse.plans.learning.training import (
 from rackpulse.sources.tables import read_samples, read_table
 from rackpulse.sources.workspace import fresh_folder, materialize
 
-_SCORE_STEPS = 10_000
-
 
 def minute_features(samples: DataFrame) -> DataFrame:
     """Per server and minute, ``features`` from that server's readings up to the minute's end.
@@ -38,7 +38,7 @@ def minute_features(samples: DataFrame) -> DataFrame:
         possible = F.when(~is_impossible(F.lit(metric), F.col(metric)), finite(metric))
         return possible / LIMITS[metric]
 
-    def highest(feature) -> Column:
+    def highest(feature: Callable[[str], Column]) -> Column:
         return F.coalesce(F.greatest(*map(feature, LIMITS)), F.lit(0.0))
 
     earlier = server_timeline().rowsBetween(Window.unboundedPreceding, -1)
@@ -71,28 +71,16 @@ def score(minutes: DataFrame, model: LogisticRegressionModel | None) -> DataFram
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row of class counts and the area under the ROC curve, from a histogram of the scores."""
-    steps = (
-        scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step"))
-        .agg(
-            F.count_if("in_incident").alias("positives"),
-            F.count_if(~F.col("in_incident")).alias("negatives"),
-        )
-        .agg(F.sort_array(F.collect_list(F.struct("step", "positives", "negatives"))).alias("steps"))
+    """One row of class counts and, if there are both classes, the area under the ROC curve."""
+    labelled = scored.select("score", F.col("in_incident").cast("double").alias("label"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+    positives, negatives = F.count_if("in_incident"), F.count_if(~F.col("in_incident"))
+    return scored.agg(
+        positives.alias("positives"),
+        negatives.alias("negatives"),
+        F.when((positives > 0) & (negatives > 0), area).alias("roc_auc"),
     )
 
-    def sums(positives: Column, negatives: Column, wins: Column) -> Column:
-        return F.struct(positives.alias("positives"), negatives.alias("negatives"), wins.alias("wins"))
-
-    def add(below: Column, step: Column) -> Column:
-        wins = below.wins + step.positives * (below.negatives + step.negatives / 2)
-        return sums(below.positives + step.positives, below.negatives + step.negatives, wins)
-
-    zero = F.lit(0).cast("long")
-    totals = steps.select(F.inline(F.array(F.aggregate("steps", sums(zero, zero, F.lit(0.0)), add))))
-    pairs = F.col("positives").cast("double") * F.col("negatives")
-    return totals.select("positives", "negatives", F.try_divide("wins", pairs).alias("roc_auc"))
-
 
 def train_and_score(
     samples: DataFrame, incidents: DataFrame, cutoff: datetime, output: str

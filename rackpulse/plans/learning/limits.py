@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackpulse.functions.numbers import magnitude_bin
 from rackpulse.model import DEFAULT_DAY, STANDARD_WINDOW
 from rackpulse.operators.incidents import incident_windows
 from rackpulse.operators.readings import metric_values
-from rackpulse.operators.skew import broadcast_if_few, fold_preceding
+from rackpulse.operators.skew import fold_preceding
 from rackpulse.operators.verdicts import watched_aggregates
 from rackpulse.sources.tables import read_samples, read_table
 from rackpulse.sources.workspace import materialize
@@ -18,9 +19,6 @@ from rackpulse.sources.workspace import materialize
 # An incident concerns a metric if its kind contains this word.
 KIND_WORDS = {"cpu_pct": "cpu", "mem_pct": "memory", "net_in": "network", "disk_io": "disk"}
 
-# Values within about a ten-thousandth of each other are scanned as one block.
-_BLOCKS_PER_E_FOLD = 10_000
-
 
 def labelled_windows(samples: DataFrame, incidents: DataFrame, day: date) -> DataFrame:
     """Each window's ``value`` per ``metric``; ``in_incident`` is true or null."""
@@ -29,8 +27,9 @@ def labelled_windows(samples: DataFrame, incidents: DataFrame, day: date) -> Dat
     )
     by_metric = incidents.withColumn("metric", F.explode(F.array_compact(concerned)))
     positives = incident_windows(by_metric, STANDARD_WINDOW, day, keep=["metric"])
-    examples = metric_values(watched_aggregates(samples), ["server_id", "start_us"], list(KIND_WORDS))
-    return examples.join(positives, ["server_id", "start_us", "metric"], "left")
+    window = ["server_id", "start_us"]
+    examples = metric_values(watched_aggregates(samples), window, list(KIND_WORDS))
+    return examples.join(positives, [*window, "metric"], "left")
 
 
 def best_limits(examples: DataFrame) -> DataFrame:
@@ -53,12 +52,12 @@ def best_limits(examples: DataFrame) -> DataFrame:
         counts.withColumn("from_top", -F.col("value")),
         keys=["metric"],
         order="from_top",
-        block=F.floor(F.signum("from_top") * F.log1p(F.abs("from_top")) * _BLOCKS_PER_E_FOLD),
+        block=magnitude_bin(F.col("from_top")),
         folds={"flagged": (F.sum, "examples"), "caught": (F.sum, "positives")},
         distinct_order=True,
     ).select("metric", "value", "flagged", "caught")
 
-    def scored(limit, caught: str, flagged: str):
+    def scored(limit: Column, caught: str, flagged: str) -> Column:
         f1 = 2 * F.col(caught) / (F.col(flagged) + F.col("positives"))
         return F.struct(f1.alias("f1"), limit.alias("learned_limit"))
 
@@ -66,8 +65,9 @@ def best_limits(examples: DataFrame) -> DataFrame:
     better = F.greatest(
         scored(F.col("value"), "caught", "flagged"), scored(below_all, "positives", "examples")
     )
+    # The totals are one row of numbers per metric.
     return (
-        candidates.join(broadcast_if_few(totals.where("positives > 0"), len(KIND_WORDS)), "metric")
+        candidates.join(F.broadcast(totals.where(F.col("positives") > 0)), "metric")
         .groupBy("metric", "examples", "positives")
         .agg(F.max(better).alias("best"))
         .select("metric", "examples", "positives", "best.learned_limit", "best.f1")

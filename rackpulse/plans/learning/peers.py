@@ -14,8 +14,6 @@ from rackpulse.functions.numbers import add_up, is_finite
 from rackpulse.model import LIMITS
 from rackpulse.operators.neighbours import nearest_neighbours
 from rackpulse.operators.quantiles import LOWER_MEDIAN, exact_percentiles
-from rackpulse.operators.readings import metric_values
-from rackpulse.operators.skew import broadcast_if_few
 from rackpulse.session import cached, side_by_side
 from rackpulse.sources.outputs import store
 from rackpulse.sources.tables import read_samples
@@ -25,10 +23,9 @@ _AXES = range(len(LIMITS))
 
 
 def load_profiles(samples: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Per server, its complete ``readings`` and its ``profile``: each median as a share of its limit."""
+    """Per server, its complete ``readings`` and its ``profile`` of medians divided by limits."""
     complete = samples.where(all_of(is_finite(metric) for metric in LIMITS))
-    values = metric_values(complete, ["server_id"], list(LIMITS))
-    medians = exact_percentiles(values, ["server_id", "metric"], "value", {"median": LOWER_MEDIAN})
+    medians = exact_percentiles(complete, ["server_id"], list(LIMITS), {"median": LOWER_MEDIAN})
     shares = (
         F.max(F.when(F.col("metric") == metric, F.col("median"))) / limit
         for metric, limit in LIMITS.items()
@@ -52,8 +49,8 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5, restarts: int = 3) -
 
     With no more distinct profiles than clusters, each profile is a cluster of its own.
     """
-    weighted = profiles.groupBy("profile").count().withColumn("features", array_to_vector("profile"))
-    with cached(weighted):
+    features = array_to_vector(F.col("profile"))
+    with cached(profiles.groupBy("profile").count().withColumn("features", features)) as weighted:
         few = sorted(row.profile for row in weighted.select("profile").take(clusters + 1))
         if len(few) <= clusters:
             listed = F.lit(few).cast("array<array<double>>")
@@ -61,13 +58,12 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5, restarts: int = 3) -
             return profiles.withColumn("cluster_no", number.cast("int"))
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(
-                k=clusters, seed=seed, maxIter=100, tol=1e-6, weightCol="count", predictionCol="cluster_no"
-            ).fit(weighted)
+            search = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, weightCol="count")
+            return search.setPredictionCol("cluster_no").fit(weighted)
 
-        models = side_by_side(profiles.sparkSession, (partial(fit, seed) for seed in range(restarts)))
-        best = min(models, key=_shortcomings)
-    return best.transform(profiles.withColumn("features", array_to_vector("profile"))).drop("features")
+        runs = (partial(fit, seed) for seed in range(restarts))
+        best = min(side_by_side(profiles.sparkSession, runs), key=_shortcomings)
+    return best.transform(profiles.withColumn("features", features)).drop("features")
 
 
 def _shortcomings(model: KMeansModel) -> tuple[int, float]:
@@ -88,7 +84,8 @@ def load_classes(profiles: DataFrame, centres_path: str, clusters: int = 5) -> D
     assigned = assign_clusters(materialize(profiles), clusters)
     centres = store(cluster_centres(assigned), centres_path)
     squares = ((F.col("profile")[axis] - F.col("mean_profile")[axis]) ** 2 for axis in _AXES)
-    return assigned.join(broadcast_if_few(centres, clusters), "cluster_no").select(
+    # The centres are one row of numbers per cluster.
+    return assigned.join(F.broadcast(centres), "cluster_no").select(
         "server_id", "readings", "cluster_no", F.sqrt(add_up(squares)).alias("distance")
     )
 

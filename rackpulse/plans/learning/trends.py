@@ -97,6 +97,8 @@ def time_to_limit(
     fitted_slope = F.when(is_flat, 0.0).otherwise(F.regr_slope(value, hours))
     slope, now = F.col("slope_per_hour"), F.col("fitted_now")
     remaining = F.when(now >= limit, 0.0).when(slope > min_slope, (limit - now) / slope)
+    # The sketch counts exactly up to its capacity, which spares a shuffle of all distinct times.
+    times = F.theta_sketch_agg("event_us", max(4, min_times.bit_length() + 1))
     return (
         readings.where(is_finite(metric))
         .groupBy("server_id")
@@ -104,7 +106,7 @@ def time_to_limit(
             F.count("*").alias("readings"),
             fitted_slope.alias("slope_per_hour"),
             (F.avg(value) + fitted_slope * (F.max(hours) - F.avg(hours))).alias("fitted_now"),
-            F.count_distinct("event_us").alias("times"),
+            F.theta_sketch_estimate(times).alias("times"),
         )
         .where(F.col("times") >= min_times)
         .withColumn("hours_to_limit", remaining)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.logic import holds
 from rackpulse.functions.numbers import finite
-from rackpulse.functions.times import as_timestamp
+from rackpulse.functions.times import SECOND, as_timestamp
 from rackpulse.model import ALERTS, DEFAULT_DAY, AlertSpec, Topic
 from rackpulse.operators.pairing import is_paired, side_totals, stack_sides
 from rackpulse.operators.readings import union_all
@@ -73,6 +73,33 @@ def without_partner(first: DataFrame, second: DataFrame, spec: AlertSpec) -> Dat
     )
 
 
+def summarise_pairing(first: DataFrame, second: DataFrame, spec: AlertSpec) -> DataFrame:
+    """One row on what pairing makes of an alert's readings, and where it puts the window grid.
+
+    Windows start ``grid_offset_seconds`` after each clock multiple of the slide.
+    """
+    pairs = F.col("first_rows") * F.col("second_rows")
+    first_pair_us = F.min(F.when(is_paired(), F.col("event_us")))
+    offset_us = F.pmod(first_pair_us, spec.window.slide_seconds * SECOND)
+    return (
+        stack_sides(first, second, spec)
+        .groupBy("server_id", "event_us")
+        .agg(*side_totals())
+        .agg(
+            F.lit(spec.name).alias("job"),
+            F.sum("first_rows").alias("first_rows"),
+            F.sum("second_rows").alias("second_rows"),
+            F.sum(pairs).alias("pairs"),
+            F.count_if(is_paired()).alias("paired_instants"),
+            F.count_if(pairs > 1).alias("multiplied_instants"),
+            F.count_if(~is_paired()).alias("unpaired_instants"),
+            as_timestamp(first_pair_us).alias("first_pair"),
+            F.floor(offset_us / SECOND).alias("grid_offset_seconds"),
+        )
+        .fillna(0, ["first_rows", "second_rows", "pairs"])
+    )
+
+
 def reconcile_source_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source table compared with what the consumers landed, per topic and server."""
     return reconcile(read_samples(spark, data_dir), read_all_readings(spark, data_dir))
@@ -83,3 +110,10 @@ def unpaired_readings(spark: SparkSession, data_dir: str, day: date = DEFAULT_DA
     return union_all(
         without_partner(*read_alert_inputs(spark, data_dir, spec, day), spec) for spec in ALERTS
     )
+
+
+def pairing_summary(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
+    """Per alert job, how many readings pair up, multiply or drop out, and its grid's offset."""
+    return union_all(
+        summarise_pairing(*read_alert_inputs(spark, data_dir, spec, day), spec) for spec in ALERTS
+    )

@@ -54,7 +54,8 @@ def widen(readings: Mapping[Topic, DataFrame]) -> DataFrame:
             *(F.max(finite(metric)).alias(metric) for metric in metrics),
             F.bit_count(F.bit_or("topic_bit")).alias("topics_present"),
         )
-        .select("server_id", as_timestamp("event_us").alias("event_time"), *metrics, "topics_present")
+        .withColumn("event_time", as_timestamp("event_us"))
+        .select("server_id", "event_time", *metrics, "topics_present")
     )
 
 
@@ -68,6 +69,7 @@ def resample(
     """
     step_us = step_seconds * SECOND
     until_us = F.coalesce(F.lead("start_us").over(server_timeline()) - 1, F.col("event_us"))
+    served_times = grid_between(F.col("start_us"), F.col("until_us"), step_us)
     is_fresh = F.col("grid_us") - F.col("event_us") <= max_age_seconds * SECOND
     return (
         readings.where(is_finite(metric))
@@ -75,7 +77,7 @@ def resample(
         .agg(F.max(F.struct("event_us", metric)).alias("latest"))
         .select("server_id", "start_us", "latest.*")
         .withColumn("until_us", until_us)
-        .withColumn("grid_us", F.explode(grid_between(F.col("start_us"), F.col("until_us"), step_us)))
+        .withColumn("grid_us", F.explode(served_times))
         .select(
             "server_id",
             as_timestamp("grid_us").alias("grid_time"),

@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.functions.numbers import finite
 from rackpulse.functions.times import MINUTE, SECOND, as_timestamp, floor_to
 from rackpulse.model import DEFAULT_DAY, METRICS
-from rackpulse.operators.quantiles import LOWER_MEDIAN, exact_percentiles
-from rackpulse.operators.readings import metric_values
+from rackpulse.operators.quantiles import LOWER_MEDIAN, histogram_percentiles
 from rackpulse.operators.skew import fold_preceding
 from rackpulse.operators.windows import number_runs
 from rackpulse.sources.tables import read_samples
@@ -28,31 +27,63 @@ def find_gaps(readings: DataFrame, min_seconds: int = 30, times_usual: float = 3
 
     A server's usual interval is the lower median of all its intervals.
     """
-    length_us = F.col("length_us")
+    instants = fold_preceding(
+        readings.select("server_id", "event_us").distinct(),
+        keys=["server_id"],
+        order="event_us",
+        block=floor_to("event_us", MINUTE),
+        folds={"previous_us": (F.max, "event_us")},
+    )
+    # Only the long intervals keep their place in time; the others are just counted by length.
+    length_us = F.col("value")
+    start_us = F.when(length_us > min_seconds * SECOND, F.col("previous_us")).alias("start_us")
     intervals = materialize(
-        fold_preceding(
-            readings.select("server_id", "event_us").distinct(),
-            keys=["server_id"],
-            order="event_us",
-            block=floor_to("event_us", MINUTE),
-            folds={"previous_us": (F.max, "event_us")},
-        ).select("server_id", "event_us", (F.col("event_us") - F.col("previous_us")).alias("length_us"))
+        instants.withColumn("value", F.col("event_us") - F.col("previous_us"))
+        .dropna(subset="value")
+        .groupBy("server_id", "value", start_us)
+        .agg(F.count("*").alias("copies"))
     )
-    usual = exact_percentiles(intervals, ["server_id"], "length_us", {"usual_us": LOWER_MEDIAN})
+    usual = histogram_percentiles(intervals, ["server_id"], {"usual_us": LOWER_MEDIAN})
     return (
-        intervals.where(length_us > min_seconds * SECOND)
+        intervals.dropna(subset="start_us")
         .join(usual, "server_id")
         .where(length_us > times_usual * F.col("usual_us"))
         .select(
             "server_id",
-            as_timestamp(F.col("event_us") - length_us).alias("gap_start"),
-            as_timestamp("event_us").alias("gap_end"),
+            as_timestamp("start_us").alias("gap_start"),
+            as_timestamp(F.col("start_us") + length_us).alias("gap_end"),
             (length_us / SECOND).alias("gap_seconds"),
             (F.col("usual_us") / SECOND).alias("usual_seconds"),
         )
     )
 
 
+def _points_that_may_repeat(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Each metric's points with the values ``before`` and ``after`` them in the same minute.
+
+    A point that differs from both, as nearly all of a healthy sensor's do, is left out.
+    """
+    in_minute = Window.partitionBy("server_id", "minute_us").orderBy("event_us")
+
+    def point(metric: str) -> Column:
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.col(metric).alias("value"),
+            F.expr(f"lag({metric}) IGNORE NULLS").over(in_minute).alias("before"),
+            F.expr(f"lead({metric}) IGNORE NULLS").over(in_minute).alias("after"),
+        )
+
+    value = F.col("value")
+    return (
+        samples.groupBy("server_id", "event_us")
+        .agg(*(F.max(finite(metric)).alias(metric) for metric in metrics))
+        .withColumn("minute_us", floor_to("event_us", MINUTE))
+        .withColumn("points", F.array(*map(point, metrics)))
+        .select("server_id", "minute_us", "event_us", F.inline("points"))
+        .where((value == F.coalesce("before", value)) | (value == F.coalesce("after", value)))
+    )
+
+
 def find_stuck_runs(
     samples: DataFrame, metrics: Sequence[str] = METRICS, min_points: int = 6, min_seconds: int = 30
 ) -> DataFrame:
@@ -65,17 +96,9 @@ def find_stuck_runs(
     is_long = (F.col("points") >= min_points) & (
         F.col("last_us") - F.col("first_us") >= min_seconds * SECOND
     )
-    instants = (
-        samples.groupBy("server_id", "event_us")
-        .agg(*(F.max(finite(metric)).alias(metric) for metric in metrics))
-        .withColumn("minute_us", floor_to("event_us", MINUTE))
-        .repartition("server_id", "minute_us")
-    )
 
+    points = _points_that_may_repeat(samples, metrics)
     in_minute = Window.partitionBy(*series, "minute_us").orderBy("event_us")
-    points = metric_values(instants, ["server_id", "minute_us", "event_us"], metrics).withColumns(
-        {"before": F.lag("value").over(in_minute), "after": F.lead("value").over(in_minute)}
-    )
     pieces = (
         number_runs(points, in_minute, continues=F.col("before") == F.col("value"))
         .groupBy(*series, "minute_us", "run_no", "value")

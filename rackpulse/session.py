@@ -20,6 +20,7 @@ def build_session(
     builder = (
         SparkSession.builder.appName("rackpulse")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every column costs several calls to the JVM each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.model import Topic
-from rackpulse.operators.skew import broadcast_if_few
+from rackpulse.operators.joins import join_summary
+from rackpulse.session import derived_session
 from rackpulse.sources import files
 from rackpulse.sources.outputs import Written, write_result
-from rackpulse.sources.workspace import materialize
 
 # Spark's defaults would escape quotes with a backslash, trim values, and write '' as "".
 _FORMAT = {
@@ -48,7 +48,7 @@ def read_landed(spark: SparkSession, path: str, topic: Topic, strict: bool = Fal
     return _reader(spark, topic.schema(), strict).csv(path)
 
 
-def _reader(spark: SparkSession, schema: str, strict: bool):
+def _reader(spark: SparkSession, schema: str, strict: bool) -> DataFrameReader:
     mode = "FAILFAST" if strict else "PERMISSIVE"
     return spark.read.schema(schema).options(**_FORMAT, mode=mode, recursiveFileLookup="true")
 
@@ -60,19 +60,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     number them without bringing a file together.
     """
     files.require(spark, path, "CSV files")
+    # Both passes must cut the files alike, also if the cluster grows or shrinks between them.
+    cores = str(spark.sparkContext.defaultParallelism)
+    session = derived_session(spark, {"spark.sql.files.minPartitionNum": cores})
     split = ["file_name", "split_start"]
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = session.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = materialize(
+    shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_row_id"))
         .select(*split, (lines_so_far - F.col("last_row_id")).alias("shift"))
     )
-    numbered = lines.join(broadcast_if_few(shifts, shifts.count()), split)
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return numbered.select("file_name", line_no, "line_text")
+    return join_summary(lines, shifts, split).select("file_name", line_no, "line_text")

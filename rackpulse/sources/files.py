@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
     file_system, location = _locate(spark, pattern)
-    return list(file_system.globStatus(location) or [])
+    return file_system.globStatus(location) or []
+
+
+def _below(folder: str, pattern: str) -> str:
+    literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
+    return f"{literal_folder}/{pattern}"
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -30,15 +36,12 @@ def require(spark: SparkSession, pattern: str, what: str) -> None:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a wildcard pattern, in name order."""
-    literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
-    return sorted(
-        status.getPath().toString() for status in _matches(spark, f"{literal_folder}/{pattern}")
-    )
+    return sorted(entry.getPath().toString() for entry in _matches(spark, _below(folder, pattern)))
 
 
-def partition_values(spark: SparkSession, table: str, column: str) -> list[int]:
-    """The values, ascending, of the integer column that a table is divided by."""
-    return sorted(int(folder.rpartition("=")[2]) for folder in find(spark, table, f"{column}=*"))
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths below ``folder`` match a wildcard pattern."""
+    return len(_matches(spark, _below(folder, pattern)))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -95,16 +95,17 @@ class FolderLog(MessageLog):
     path: str
     batch_files: int = 1000
 
-    def append(self, records: DataFrame, name: str | None = None) -> None:
+    def append(self, records: DataFrame, name: str | None = None, file_messages: int = 0) -> None:
         """Add records that already have offsets; they are delivered in the order of partitions.
 
-        Appending under a name that was used before only completes that earlier append, so a
-        stopped job can simply be run again.
+        Each partition becomes one file, or files of at most ``file_messages``. Appending under a
+        name that was used before only completes that earlier append, so a stopped job can simply
+        be run again.
         """
         spark = records.sparkSession
         staging = self._staging(name or uuid.uuid4().hex)
         if not files.exists(spark, f"{staging}/_SUCCESS"):
-            records.write.parquet(staging, mode="overwrite")
+            records.write.option("maxRecordsPerFile", file_messages).parquet(staging, "overwrite")
         # Spark's file source orders files by modification time.
         stamp_ms = 0
         for part in sorted(files.find(spark, staging, "part-*"), key=_task_number):
@@ -135,8 +136,8 @@ class FolderLog(MessageLog):
 
     def stream(self, spark: SparkSession, topic_names: Sequence[str] | None = None) -> DataFrame:
         files.make_folder(spark, self.path)
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", self.batch_files)
-        return self._of(reader.parquet(self.path), topic_names)
+        reader = spark.readStream.option("maxFilesPerTrigger", self.batch_files)
+        return self._of(reader.schema(MESSAGE_SCHEMA).parquet(self.path), topic_names)
 
     def _staging(self, name: str) -> str:
         if not re.fullmatch(r"[\w-]+", name):
@@ -145,8 +146,9 @@ class FolderLog(MessageLog):
 
     @staticmethod
     def _of(records: DataFrame, topic_names: Sequence[str] | None) -> DataFrame:
-        topic = F.col("topic")
-        return records.where(topic != END_TOPIC if topic_names is None else topic.isin(*topic_names))
+        if topic_names is None:
+            return records.where(F.col("topic") != END_TOPIC)
+        return records.where(F.col("topic").isin(*topic_names))
 
 
 @dataclass(frozen=True)
@@ -169,8 +171,10 @@ class KafkaLog(MessageLog):
 
     def read_options(self, topic_names: Sequence[str] | None, tasks: int) -> dict[str, str]:
         """Options to read topics, which need not exist yet, splitting large partitions."""
-        pattern = ".*" if topic_names is None else "|".join(map(re.escape, topic_names))
-        return {**self.connection_options(), "subscribePattern": pattern, "minPartitions": str(tasks)}
+        any_topic = f"(?!{END_TOPIC}$).*"
+        pattern = any_topic if topic_names is None else "|".join(map(re.escape, topic_names))
+        subscription = {"subscribePattern": pattern, "minPartitions": str(tasks)}
+        return {**self.connection_options(), **subscription}
 
     def stream_options(self, topic_names: Sequence[str] | None, tasks: int) -> dict[str, str]:
         """Options to follow topics in bounded batches."""

@@ -39,9 +39,25 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which spares a job to read Parquet footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for costly work on every row, such as parsing.
+
+    It is spread over all cores if its splits would leave most of them idle. A large table has
+    enough splits, so it is never shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def read_samples(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:

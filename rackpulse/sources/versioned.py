@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rackpulse.functions.times import hour_number
 from rackpulse.session import cached
@@ -55,7 +56,7 @@ class VersionedTable:
         writer = rows.write
         if self.hour_of:
             writer = self._with_hour(rows).write.partitionBy("hour")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), "overwrite")
+        writer.save(self._folder(version), "parquet", "overwrite", partitionOverwriteMode="static")
         self._own_versions = sorted({*self._own_versions, version})
         self._remove_superseded(rows.sparkSession)
 
@@ -68,7 +69,7 @@ class VersionedTable:
             self.replace(merge(self.read(spark, version).unionByName(changes)), version)
             return
         with cached(changes):
-            hours = {row.hour for row in self._with_hour(changes).select("hour").distinct().collect()}
+            hours = changes.agg(F.collect_set(hour_number(self.hour_of))).first()[0]
             self.replace(merge(self.read(spark, version, hours).unionByName(changes)), version)
 
     def _with_hour(self, rows: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from rackpulse.streaming.runner import (
 )
 
 NORMAL = "normal"
+_STATES = "server_id string, start_us bigint, state string"
 _TRANSITIONS = "server_id string, window_start timestamp_ntz, old_state string, new_state string"
 
 
@@ -98,7 +99,7 @@ def start_transitions(
 
     ``states`` name a breach of both limits, of only the first and of only the second.
     """
-    last_states = VersionedTable(f"{output}/states", "server_id string, start_us bigint, state string")
+    last_states = VersionedTable(f"{output}/states", _STATES)
 
     def handle(windows: DataFrame, batch_no: int) -> None:
         session = windows.sparkSession

@@ -38,3 +38,12 @@ def timely(readings: DataFrame, tolerance: Tolerance) -> DataFrame:
         .withColumn("event_time", F.timestamp_micros("event_us"))
         .withWatermark("event_time", f"{delay_seconds} seconds")
     )
+
+
+def settled_distinct(rows: DataFrame) -> DataFrame:
+    """A watermarked stream's distinct rows, each emitted once the watermark has passed it.
+
+    On a stream ``dropDuplicates`` sends every copy of a row to the same task. An aggregation
+    merges the copies before the shuffle.
+    """
+    return rows.groupBy(*rows.columns).count().drop("count")

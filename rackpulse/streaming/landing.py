@@ -22,7 +22,7 @@ from rackpulse.operators.readings import union_all
 from rackpulse.session import cached, side_by_side
 from rackpulse.sources.csv_files import WRITE_OPTIONS, read_written_csv
 from rackpulse.sources.message_log import MessageLog
-from rackpulse.streaming.replay import replay_table
+from rackpulse.streaming.replay import ANY_ORDER, replay_table
 from rackpulse.streaming.runner import DRAIN, Pace, append_batch, await_all, start_batches
 
 
@@ -112,13 +112,13 @@ def read_landing(spark: SparkSession, output: str, topics: Sequence[Topic] = TOP
 
 def land_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one consumer of all four topics lands when it demands every field."""
-    run = replay_table(spark, data_dir, TOPICS)
+    run = replay_table(spark, data_dir, TOPICS, ANY_ORDER)
     await_all(start_landing(run.spark, run.log, run.output))
     return read_landing(spark, run.output)
 
 
 def land_net_disk_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What independent network and disk consumers land when absent metrics read as 0."""
-    run = replay_table(spark, data_dir, (NET, DISK))
+    run = replay_table(spark, data_dir, (NET, DISK), ANY_ORDER)
     await_all(*start_independent_landings(run.spark, run.log, run.output))
     return read_landing(spark, run.output, (NET, DISK))

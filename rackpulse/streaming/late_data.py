@@ -21,7 +21,7 @@ from rackpulse.session import cached, side_by_side
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
 from rackpulse.sources.versioned import VersionedTable
-from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance
+from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, settled_distinct
 from rackpulse.streaming.replay import replay_table
 from rackpulse.streaming.runner import (
     DRAIN,
@@ -46,32 +46,23 @@ _WINDOWS = (
 _BLOCK_US = 100 * MILLISECOND
 
 
-def _judge(batch: DataFrame, clocks: DataFrame, lateness_us: int) -> DataFrame:
-    """The batch and the carried clock rows, with ``newest_us`` before each row and ``late``."""
+def _judge(known: DataFrame, lateness_us: int) -> DataFrame:
+    """The messages among the known rows, with ``late``; the other rows stand for the past."""
     rows = fold_preceding(
-        batch.unionByName(clocks, allowMissingColumns=True),
+        known,
         keys=["server_id"],
         order="broker_us",
         block=floor_to("broker_us", _BLOCK_US),
         folds={"newest_us": (F.max, "event_us")},
     )
-    return rows.withColumn("late", holds(F.col("event_us") < F.col("newest_us") - lateness_us))
+    late = holds(F.col("event_us") < F.col("newest_us") - lateness_us)
+    return rows.dropna(subset="msg_offset").withColumn("late", late)
 
 
-def _clocks(judged: DataFrame) -> DataFrame:
-    """Two rows per server that stand for its whole past.
-
-    The next batch may continue the last broker time, whose messages must not judge each other, so
-    the newest reading at that time is kept apart from the newest before it.
-    """
-    last = F.col("last")
-    at_last = F.struct(last.broker_us.alias("broker_us"), last.event_us.alias("event_us"))
-    before = F.struct((last.broker_us - 1).alias("broker_us"), last.newest_us.alias("event_us"))
-    return (
-        judged.groupBy("server_id")
-        .agg(F.max(F.struct("broker_us", "event_us", "newest_us")).alias("last"))
-        .select("server_id", F.inline(F.array(at_last, before)))
-    )
+def _clocks(known: DataFrame) -> DataFrame:
+    """One row per server that stands for its whole past."""
+    newest = (F.max(name).alias(name) for name in ("broker_us", "event_us"))
+    return known.groupBy("server_id").agg(*newest)
 
 
 def _window_counts(messages: DataFrame) -> DataFrame:
@@ -99,31 +90,33 @@ def start_late_data(
     """
     clocks = VersionedTable(f"{output}/clocks", _CLOCKS)
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        session = batch.sparkSession
-        carried = clocks.read(session, before=batch_no)
-        with cached(batch), cached(_judge(batch, carried, lateness_seconds * SECOND)) as judged:
-            messages = judged.where(F.col("msg_offset").isNotNull())
-            late = messages.where("late").select(
+    def write(known: DataFrame, batch_no: int) -> None:
+        with cached(_judge(known, lateness_seconds * SECOND)) as judged:
+            append_batch(_window_counts(judged), f"{output}/windows", batch_no)
+            late = judged.where("late").select(
                 *MESSAGE_ID, "server_id", as_timestamp("event_us").alias("event_time"), "disk_io"
             )
-            append_batch(late, f"{output}/late", batch_no)
             writes = (
-                lambda: append_batch(_window_counts(messages), f"{output}/windows", batch_no),
-                lambda: clocks.replace(_clocks(judged), batch_no),
+                lambda: append_batch(late, f"{output}/late", batch_no),
+                lambda: clocks.replace(_clocks(known), batch_no),
             )
-            side_by_side(session, writes)
+            side_by_side(known.sparkSession, writes)
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            if batch.count():
+                past = clocks.read(batch.sparkSession, before=batch_no)
+                write(batch.unionByName(past, allowMissingColumns=True), batch_no)
 
-    messages = log.stream(stateful_session(spark), [DISK.name])
+    # Messages are released by a watermark on broker time, so each batch is later than all before.
+    messages = log.stream_to_end(stateful_session(spark), [DISK])
     readings = (
         message_readings(messages, [DISK], DISK.metrics, absent_is_zero=True)
         .select(*MESSAGE_ID, "server_id", "event_us", "broker_us", "disk_io")
         .withColumn("arrival", F.timestamp_micros("broker_us"))
         .withWatermark("arrival", f"{tolerance.disorder_seconds + 1} seconds")
-        .dropDuplicates([*MESSAGE_ID, "arrival"])
-        .drop("arrival")
     )
-    return start_batches(readings, output, handle, pace)
+    return start_batches(settled_distinct(readings).drop("arrival"), output, handle, pace)
 
 
 def read_late_messages(spark: SparkSession, output: str) -> DataFrame:

@@ -15,7 +15,7 @@ from rackpulse.operators.messages import message_readings
 from rackpulse.operators.skew import top_rows
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.versioned import VersionedTable
-from rackpulse.streaming.replay import replay_table
+from rackpulse.streaming.replay import ANY_ORDER, replay_table
 from rackpulse.streaming.runner import DRAIN, Pace, await_all, start_batches
 
 
@@ -26,7 +26,8 @@ def _latest_table(output: str) -> VersionedTable:
 
 def _newest(values: DataFrame) -> DataFrame:
     newest = F.max(F.struct("event_us", "broker_us", "value")).alias("newest")
-    return values.groupBy("server_id", "metric").agg(newest).select("server_id", "metric", "newest.*")
+    series = ("server_id", "metric")
+    return values.groupBy(*series).agg(newest).select(*series, "newest.*")
 
 
 def start_latest_state(
@@ -72,7 +73,8 @@ def start_busiest_servers(
     table = _ranking_table(output)
 
     def rank(peaks: DataFrame) -> DataFrame:
-        best = peaks.groupBy("minute_us", "server_id").agg(F.max("peak_net_in").alias("peak_net_in"))
+        peak = F.max("peak_net_in").alias("peak_net_in")
+        best = peaks.groupBy("minute_us", "server_id").agg(peak)
         return top_rows(best, ["minute_us"], [F.desc("peak_net_in"), F.asc("server_id")], places)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
@@ -102,13 +104,13 @@ def read_busiest_servers(
 
 def stream_latest_server_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every server's newest value of each metric, which late messages cannot set back."""
-    run = replay_table(spark, data_dir, TOPICS)
+    run = replay_table(spark, data_dir, TOPICS, ANY_ORDER)
     await_all(start_latest_state(run.spark, run.log, run.output))
     return read_latest_state(spark, run.output)
 
 
 def stream_busiest_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten servers with the highest inbound traffic in each minute."""
-    run = replay_table(spark, data_dir, [NET])
+    run = replay_table(spark, data_dir, [NET], ANY_ORDER)
     await_all(start_busiest_servers(run.spark, run.log, run.output))
     return read_busiest_servers(spark, run.output)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rackpulse.model import TOPIC_NAMES, TOPICS
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
-from rackpulse.streaming.replay import replay_table
+from rackpulse.streaming.replay import ANY_ORDER, replay_table
 from rackpulse.streaming.runner import DRAIN, Pace, append_batch, await_all, start_batches
 
 _PROGRESS = (
@@ -53,6 +53,6 @@ def read_progress(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a consumer of the four topics read of each partition, and in how many batches."""
-    run = replay_table(spark, data_dir, TOPICS)
+    run = replay_table(spark, data_dir, TOPICS, ANY_ORDER)
     await_all(start_progress(run.spark, run.log, run.output))
     return read_progress(spark, run.output)

@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.model import Topic
-from rackpulse.operators.messages import of_topics
+from rackpulse.operators.messages import MESSAGE_ID, of_topics
 from rackpulse.session import derived_session
 from rackpulse.sources import files
 from rackpulse.sources.message_log import FolderLog, end_record
-from rackpulse.sources.tables import read_table
+from rackpulse.sources.tables import read_table, table_path
 from rackpulse.sources.workspace import fresh_folder
 from rackpulse.streaming.runner import HEAP_STATE_STORE, STATE_STORE_SETTING
 
+# The orders in which a replay can deliver messages.
 BROKER_ORDER = ("broker_time",)
+OFFSET_ORDER = MESSAGE_ID
+ANY_ORDER = ()
+
+MIN_BATCHES = 3
 
 _MIN_FILE_MESSAGES = 20_000
 _MAX_FILE_MESSAGES = 2_000_000
@@ -37,39 +42,43 @@ _MOUNTED_DISK_SETTINGS = {
 
 @dataclass(frozen=True)
 class Replay:
-    """A closed log of stored messages, a session sized for it, and a folder for the job."""
+    """A log of stored messages, a session sized for it, and a folder for the job."""
 
     spark: SparkSession
     log: FolderLog
     output: str
 
 
-def replay(
-    messages: DataFrame, folder: str, order: Sequence[str] = BROKER_ORDER, min_batches: int = 3
-) -> Replay:
-    """Lay messages out, unchanged, as a log that delivers them in ``order``.
+def _prepare(spark: SparkSession, log: FolderLog, folder: str, is_small: bool = False) -> Replay:
+    # Adaptive execution does not resize stateful stages, so they are sized to the batches here.
+    settings = {"spark.sql.shuffle.partitions": str(log.batch_files)}
+    if is_small:
+        settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, HEAP_STATE_STORE)
+    if files.is_local(spark, folder):
+        settings |= _MOUNTED_DISK_SETTINGS
+    return Replay(derived_session(spark, settings), log, f"{folder}/output")
+
+
+def replay(messages: DataFrame, folder: str, order: Sequence[str] = BROKER_ORDER) -> Replay:
+    """Copy messages, unchanged, to a log that delivers them in ``order``.
 
-    Files hold consecutive ranges of about equal size. A batch is at most one file per core, so
-    more messages make more batches, not larger ones.
+    Files are of about equal size and a batch is at most one file per core, so more messages make
+    more batches, not larger ones. An ordered log takes a shuffle, and is closed at its end.
     """
     spark = messages.sparkSession
-    count = messages.count()
+    count = max(messages.count(), 1)
     cores = spark.sparkContext.defaultParallelism
-    batch_files = max(1, min(cores, math.ceil(count / min_batches / _MIN_FILE_MESSAGES)))
-    file_count = max(min_batches * batch_files, math.ceil(count / _MAX_FILE_MESSAGES))
+    batch_files = min(cores, math.ceil(count / MIN_BATCHES / _MIN_FILE_MESSAGES))
+    file_count = max(MIN_BATCHES * batch_files, math.ceil(count / _MAX_FILE_MESSAGES))
 
-    # Ordering by input split last lets a range end inside a large group of equal messages.
-    records = messages.unionByName(end_record(spark)).withColumn("split", F.spark_partition_id())
     log = FolderLog(f"{folder}/log", batch_files)
-    log.append(records.repartitionByRange(file_count, *order, "split").drop("split"), "replay")
-
-    # Adaptive execution does not resize stateful stages, so they are sized to the batches here.
-    settings = {"spark.sql.shuffle.partitions": str(batch_files)}
-    if count <= _HEAP_STATE_MESSAGES:
-        settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, HEAP_STATE_STORE)
-    if files.is_local(spark, folder):
-        settings |= _MOUNTED_DISK_SETTINGS
-    return Replay(derived_session(spark, settings), log, f"{folder}/output")
+    if order:
+        # Ordering by input split last lets a range end inside a large group of equal messages.
+        closed = messages.unionByName(end_record(spark)).withColumn("split", F.spark_partition_id())
+        log.append(closed.repartitionByRange(file_count, *order, "split").drop("split"), "replay")
+    else:
+        log.append(messages, "replay", file_messages=math.ceil(count / file_count))
+    return _prepare(spark, log, folder, is_small=count <= _HEAP_STATE_MESSAGES)
 
 
 def replay_table(
@@ -78,7 +87,14 @@ def replay_table(
     topics: Sequence[Topic] | None,
     order: Sequence[str] = BROKER_ORDER,
 ) -> Replay:
-    """A replay, in the shared folder, of these topics of ``topic_messages`` or of all."""
+    """A replay, in the shared folder, of these topics of ``topic_messages`` or of all.
+
+    If any order will do, a table of several files is streamed from where it lies.
+    """
+    folder = fresh_folder(spark, "replay")
+    table = table_path(data_dir, "topic_messages")
+    if not order and (file_count := files.count(spark, table, "*.parquet")) >= MIN_BATCHES:
+        batch_files = min(spark.sparkContext.defaultParallelism, file_count // MIN_BATCHES)
+        return _prepare(spark, FolderLog(table, batch_files), folder)
     messages = read_table(spark, data_dir, "topic_messages")
-    wanted = messages if topics is None else of_topics(messages, topics)
-    return replay(wanted, fresh_folder(spark, "replay"), order)
+    return replay(messages if topics is None else of_topics(messages, topics), folder, order)

@@ -6,6 +6,8 @@ kept, moved and given up together, and starting the job on the same folder resum
 
 from __future__ import annotations
 
+import itertools
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rackpulse.session import derived_session
 
+log = logging.getLogger(__name__)
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 HEAP_STATE_STORE = f"{_STATE_STORES}.HDFSBackedStateStoreProvider"
@@ -70,12 +74,14 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     pace: Pace,
     checkpoint: str = "_checkpoint",
+    mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``.
 
     Progress is recorded only after it returns, so after a crash it sees the last batch again.
     """
-    return _start(rows.writeStream.foreachBatch(handle), f"{output}/{checkpoint}", pace)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    return _start(writer, f"{output}/{checkpoint}", pace)
 
 
 def append_batch(
@@ -85,11 +91,25 @@ def append_batch(
     rows.write.save(f"{table}/batch={batch_no}", file_format, "overwrite", **options)
 
 
+def _warn_of_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Log the rows that a watermark dropped since a batch, and return the last batch looked at."""
+    batches = [batch for batch in query.recentProgress if batch.batchId > after_batch]
+    steps = (step for batch in batches for step in batch.stateOperators)
+    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+        log.warning("Dropped %d rows that came further out of order than tolerated", dropped)
+    return max((batch.batchId for batch in batches if batch.numInputRows), default=after_batch)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, or on an interrupt, stop them all."""
+    checked = [-1] * len(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        for wait in itertools.count(1):
+            ended = [query.awaitTermination(1) for query in queries]
+            if all(ended) or wait % 60 == 0:
+                checked = list(map(_warn_of_dropped_rows, queries, checked))
+            if all(ended):
+                return
     finally:
         for query in queries:
             query.stop()

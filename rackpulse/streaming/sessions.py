@@ -12,7 +12,7 @@ from rackpulse.model import TOPIC_NAMES, TOPICS
 from rackpulse.operators.messages import MESSAGE_ID, message_readings
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
-from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, timely
+from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, settled_distinct, timely
 from rackpulse.streaming.replay import replay_table
 from rackpulse.streaming.runner import DRAIN, Pace, await_all, start_appending, stateful_session
 
@@ -38,12 +38,11 @@ def start_sessions(
     readings = message_readings(messages).select(*MESSAGE_ID, "server_id", "event_us", "broker_us")
     topic_bit = choose("topic", {name: 1 << bit for bit, name in enumerate(TOPIC_NAMES)})
     sessions = (
-        timely(readings, tolerance)
-        .dropDuplicates([*MESSAGE_ID, "event_time"])
+        settled_distinct(timely(readings, tolerance).drop("event_us", "broker_us"))
         .groupBy("server_id", F.session_window("event_time", f"{silence_seconds} seconds"))
         .agg(
-            as_timestamp(F.min("event_us")).alias("first_seen"),
-            as_timestamp(F.max("event_us")).alias("last_seen"),
+            as_timestamp(F.unix_micros(F.min("event_time"))).alias("first_seen"),
+            as_timestamp(F.unix_micros(F.max("event_time"))).alias("last_seen"),
             F.count("*").alias("messages"),
             F.bit_count(F.bit_or(topic_bit)).alias("topics_seen"),
         )

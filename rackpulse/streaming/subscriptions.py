@@ -25,7 +25,7 @@ from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
 from rackpulse.sources.tables import read_table
 from rackpulse.sources.versioned import VersionedTable
-from rackpulse.streaming.replay import replay_table
+from rackpulse.streaming.replay import OFFSET_ORDER, replay_table
 from rackpulse.streaming.runner import DRAIN, Pace, append_batch, await_all, start_batches
 
 _PARTITION = "group_id string, topic string, partition_id bigint"
@@ -96,12 +96,16 @@ def positions_table(output: str) -> VersionedTable:
 
 
 def _owed(batch: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each group's messages at or beyond its position, once."""
+    """Each group's messages at or beyond its position, once.
+
+    The positions are stored files, so Spark knows their size and broadcasts them if it allows.
+    """
     return (
         batch.join(positions.select("group_id", "topic").distinct(), "topic")
         .join(positions, list(GROUP_PARTITION), "left")
         .where(~holds(F.col("msg_offset") < F.col("next_offset")))
-        .select("group_id", *MESSAGE_ID, "payload", holds(F.col("from_commit")).alias("from_commit"))
+        .select("group_id", *MESSAGE_ID, "payload", "from_commit")
+        .fillna({"from_commit": False})
         .distinct()
     )
 
@@ -145,7 +149,7 @@ def resume_from_commits(
     downtime: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """The messages that each consumer group is still owed when it restarts after a stop."""
-    run = replay_table(spark, data_dir, topics=None, order=MESSAGE_ID)
+    run = replay_table(spark, data_dir, topics=None, order=OFFSET_ORDER)
     commits = read_table(spark, data_dir, "offset_commits")
     start = committed_positions(commits, run.log.snapshot(spark), stopped_at, stopped_at + downtime)
     await_all(start_delivery(run.spark, run.log, run.output, start))
@@ -159,7 +163,7 @@ def subscribe_from_latest(
     start: Literal["earliest", "latest"] = "latest",
 ) -> DataFrame:
     """Per partition, how many messages a new consumer receives and how many it never sees."""
-    run = replay_table(spark, data_dir, TOPICS, order=MESSAGE_ID)
+    run = replay_table(spark, data_dir, TOPICS, order=OFFSET_ORDER)
     messages = run.log.snapshot(spark)
     positions = fresh_positions(messages, "subscriber", TOPIC_NAMES, start, subscribed_at)
     await_all(start_delivery(run.spark, run.log, run.output, positions))

@@ -84,7 +84,8 @@ def start_unpaired(
                 return
             due_before_us = newest_us - tolerance.disorder_seconds * SECOND - wait_us
             is_due = F.col("broker_us") < due_before_us
-            unpaired = without_partner(known.where(is_due & ~F.col("judged")), known, wait_us).select(
+            due = known.where(is_due & ~F.col("judged"))
+            unpaired = without_partner(due, known, wait_us).select(
                 *MESSAGE_ID, "server_id", as_timestamp("event_us").alias("event_time")
             )
             still_needed = known.where(F.col("broker_us") >= due_before_us - wait_us)

@@ -30,21 +30,35 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 SERVERS = ["a", "A", " a ", 'b,"c"\\', "größe", "～", "\U0001f600", "two\r\nlines", "#1", "null"]
-BAD_TIMES = [None, "", "24:00:00", " 23:00:00", "23:00:00\n", "23:00:00.", "23:00:00.1234567", "1:2:3"]
+BAD_TIMES = [None, "", "1:2:3", "24:00:00", " 23:00:00", "23:00:00\n", "23:00:00."]
+BAD_TIMES += ["23:00:00.1234567"]
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, -1.0, -0.0, 0.125, 2.675, -2.675, 65535.0]
-NUMBER_TEXTS = [" 1.5 ", "+2", "-.5", "3.", "1e2", "", " ", "nan", "inf", "1e999", "1d", "0x10", "1,5"]
+NUMBER_TEXTS = [" 1.5 ", "+2", "-.5", "3.", "1e2"]
+NUMBER_TEXTS += ["", " ", "nan", "inf", "1e999", "1d", "0x10", "1,5"]
 BAD_PAYLOADS = [None, "", " ", "null", "42", "{}", "[]", "plain text", '{"ts": "23:59:00", "ser']
 EVENING = datetime(2025, 3, 11, 23, 0)
 NIGHT = datetime(2025, 3, 12, 23, 50)
 
 
+def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
+    """Write rows as one Parquet file with a table's schema."""
+    columns = [column.split() for column in SCHEMAS[table].split(", ")]
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
+    records = [dict(zip(schema.names, row)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def read_rows(data_dir: str, table: str) -> list[tuple]:
+    """A table's rows as tuples."""
+    records = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    return [tuple(record.values()) for record in records]
+
+
 def write_tables(folder: Path, **rows_by_table: list[tuple]) -> str:
     """Write every table as Parquet; those not given are empty."""
-    for name, ddl in SCHEMAS.items():
-        columns = [column.split() for column in ddl.split(", ")]
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-        records = [dict(zip(schema.names, row)) for row in rows_by_table.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for table in SCHEMAS:
+        write_rows(folder / f"{table}.parquet", table, rows_by_table.get(table, []))
     return str(folder)
 
 
@@ -126,7 +140,8 @@ def _messages(rng: random.Random) -> list[tuple]:
                     partition = rng.randrange(3)
                     next_offsets[name, partition] += rng.choice([1] * 40 + [2, 64, 70_000, 2**33])
                     taken = moment + timedelta(seconds=rng.choice(delays))
-                    key, payload = rng.choice([server] * 9 + [None, ""]), _payload(topic, server, moment, rng)
+                    key = rng.choice([server] * 9 + [None, ""])
+                    payload = _payload(topic, server, moment, rng)
                     row = (name, partition, next_offsets[name, partition], taken, key, payload)
                     rows += [row] * rng.choice([1] * 15 + [2, 3])
     early = '{"ts": "11:00:00", "server_id": "a", "cpu_pct": 1}'
@@ -136,18 +151,21 @@ def _messages(rng: random.Random) -> list[tuple]:
 
 
 def _commits(messages: list[tuple], rng: random.Random) -> list[tuple]:
-    rows = [("all", "retired", 0, 5, NIGHT), ("late", "topic-cpu", 0, 5, NIGHT + timedelta(hours=9))]
+    morning = NIGHT + timedelta(hours=9)
+    rows = [("all", "retired", 0, 5, NIGHT), ("late", "topic-cpu", 0, 5, morning)]
     for topic, partition, offset, taken, *_ in rng.sample(messages, 200):
         group = rng.choice(["all", "net"]) if topic == "topic-net" else "all"
         when = taken + timedelta(seconds=rng.choice([-5, 0, 0.05, 0.1, 30, 400]))
         if (group, partition) != ("net", 2):
-            rows += [(group, topic, partition, offset + step, when) for step in rng.choices([0, 1], k=2)]
+            steps = rng.choices([0, 1], k=2)
+            rows += [(group, topic, partition, offset + step, when) for step in steps]
     return rows
 
 
 def _csv_lines(names: list[str], count: int, rng: random.Random) -> list[str]:
     """A header and lines under it, among them blank, short, long and repeated header lines."""
-    texts = {"ts": ["23:00:00", "", " x "], "server_id": ["", *(s for s in SERVERS if "\n" not in s)]}
+    servers = [server for server in SERVERS if "\n" not in server]
+    texts = {"ts": ["23:00:00", "", " x "], "server_id": ["", *servers]}
     lines = [",".join(names)]
     for _ in range(count):
         fields = [rng.choice(texts.get(name, ["41.5"] * 40 + NUMBER_TEXTS)) for name in names]

@@ -2,44 +2,35 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from rackpulse.catalog import REPORTS
 from rackpulse.sql_definitions import sql_definition
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.running_ahead import run_ahead
 
 CASES = [
-    (name, folder)
+    (name, tables)
     for name, report in REPORTS.items()
-    for folder in ("sample_dir", "awkward_dir", "empty_dir")
-    if sql_definition(report) or folder == "empty_dir"
+    for tables in ("sample", "awkward", "empty")
+    if sql_definition(report) or tables == "empty"
 ]
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
-    """The selected cases, several running at a time because each leaves most cores idle."""
+def check_report(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
-    def check(name: str, data_dir: str) -> None:
-        result, statement = REPORTS[name](spark, data_dir), sql_definition(REPORTS[name])
-        if statement:
-            assert_matches_sql(result, statement, data_dir)
+    def check(name: str, tables: str) -> None:
+        result = REPORTS[name](spark, folders[tables])
+        if statement := sql_definition(REPORTS[name]):
+            assert_matches_sql(result, statement, folders[tables])
         else:
             assert_rows(result, [])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            check, case["name"], request.getfixturevalue(case["folder"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, check)
 
 
-@pytest.mark.parametrize(("name", "folder"), CASES)
-def test_report_returns_what_its_sql_states(checks, name, folder):
-    checks[name, folder].result()
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_report_returns_what_its_sql_states(check_report, name, tables):
+    check_report(name=name, tables=tables)
