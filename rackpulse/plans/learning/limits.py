@@ -19,6 +19,9 @@ from rackpulse.sources.workspace import materialize
 # An incident concerns a metric if its kind contains this word.
 KIND_WORDS = {"cpu_pct": "cpu", "mem_pct": "memory", "net_in": "network", "disk_io": "disk"}
 
+# Means this close may differ only by their order of summation, so no limit is put between them.
+_MIN_GAP = 1e-9
+
 
 def labelled_windows(samples: DataFrame, incidents: DataFrame, day: date) -> DataFrame:
     """Each window's ``value`` per ``metric``; ``in_incident`` is true or null."""
@@ -35,8 +38,8 @@ def labelled_windows(samples: DataFrame, incidents: DataFrame, day: date) -> Dat
 def best_limits(examples: DataFrame) -> DataFrame:
     """Per metric with a positive example, the limit with the highest F1 score of all limits.
 
-    Every distinct value is tried as the limit, by running totals from the greatest value down, and
-    so is one below them all. Of equally good limits the highest wins.
+    The middle of every gap between values is tried, by running totals from the greatest value
+    down, and so is a limit below them all. Of equally good limits the highest wins.
     """
     counts = materialize(
         examples.groupBy("metric", "value").agg(
@@ -53,17 +56,23 @@ def best_limits(examples: DataFrame) -> DataFrame:
         keys=["metric"],
         order="from_top",
         block=magnitude_bin(F.col("from_top")),
-        folds={"flagged": (F.sum, "examples"), "caught": (F.sum, "positives")},
+        folds={
+            "flagged": (F.sum, "examples"),
+            "caught": (F.sum, "positives"),
+            "next_value": (F.min, "value"),
+        },
         distinct_order=True,
-    ).select("metric", "value", "flagged", "caught")
+    ).select("metric", "value", "next_value", "flagged", "caught")
 
     def scored(limit: Column, caught: str, flagged: str) -> Column:
         f1 = 2 * F.col(caught) / (F.col(flagged) + F.col("positives"))
         return F.struct(f1.alias("f1"), limit.alias("learned_limit"))
 
     below_all = F.col("least") - F.greatest(F.abs("least"), F.lit(1.0))
+    gap = F.col("next_value") - F.col("value")
     better = F.greatest(
-        scored(F.col("value"), "caught", "flagged"), scored(below_all, "positives", "examples")
+        F.when(gap > _MIN_GAP, scored(F.col("value") + gap / 2, "caught", "flagged")),
+        scored(below_all, "positives", "examples"),
     )
     # The totals are one row of numbers per metric.
     return (

@@ -40,13 +40,17 @@ EVENING = datetime(2025, 3, 11, 23, 0)
 NIGHT = datetime(2025, 3, 12, 23, 50)
 
 
+def arrow_table(ddl: str, rows: list[tuple]) -> pa.Table:
+    """Rows under a schema such as ``name string, amount double``."""
+    columns = [column.split() for column in ddl.split(", ")]
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows as one Parquet file with a table's schema."""
-    columns = [column.split() for column in SCHEMAS[table].split(", ")]
-    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-    records = [dict(zip(schema.names, row)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(arrow_table(SCHEMAS[table], rows), path)
 
 
 def read_rows(data_dir: str, table: str) -> list[tuple]:

@@ -6,10 +6,11 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rackpulse.sources.tables import SCHEMAS
 from rackpulse.sql_definitions import with_shared_definitions
+from tests.awkward_tables import arrow_table
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -36,6 +37,11 @@ def sql_rows(data_dir: str, query: str) -> list[tuple]:
         return database.sql(with_shared_definitions(query)).fetchall()
 
 
+def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
+    """Plain tuples as a DataFrame."""
+    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result as plain tuples."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))

@@ -40,9 +40,3 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """All tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    """Each of the folders that have rows."""
-    return request.getfixturevalue(request.param)
