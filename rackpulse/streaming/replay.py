@@ -73,11 +73,12 @@ def replay(messages: DataFrame, folder: str, order: Sequence[str] = BROKER_ORDER
 
     log = FolderLog(f"{folder}/log", batch_files)
     if order:
-        # Ordering by input split last lets a range end inside a large group of equal messages.
-        closed = messages.unionByName(end_record(spark)).withColumn("split", F.spark_partition_id())
-        log.append(closed.repartitionByRange(file_count, *order, "split").drop("split"), "replay")
+        # Ordering by row last lets a range end inside a large group of equal messages.
+        closed = messages.unionByName(end_record(spark))
+        numbered = closed.withColumn("row_id", F.monotonically_increasing_id())
+        log.append(numbered.repartitionByRange(file_count, *order, "row_id").drop("row_id"))
     else:
-        log.append(messages, "replay", file_messages=math.ceil(count / file_count))
+        log.append(messages, file_messages=math.ceil(count / file_count))
     return _prepare(spark, log, folder, is_small=count <= _HEAP_STATE_MESSAGES)
 
 
