@@ -15,17 +15,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rackpulse.catalog import REPORTS
-from rackpulse.model import ALERTS, CPU_MEM, NET_DISK, TOPIC_NAMES, TOPICS, AlertSpec, WindowShape
+from rackpulse.model import (
+    ALERTS,
+    CPU_MEM,
+    DEFAULT_DAY,
+    NET_DISK,
+    TOPIC_NAMES,
+    TOPICS,
+    AlertSpec,
+    Topic,
+    WindowShape,
+)
 from rackpulse.plans.alerting.jobs import read_alert_table, run_alert_job
 from rackpulse.plans.alerting.validation import check_alert_table
 from rackpulse.plans.ingest.chain import Chain
 from rackpulse.plans.ingest.exports import check_exports, publish_exports
+from rackpulse.plans.learning.forecast import predict_with_saved_model
+from rackpulse.plans.learning.incidents import score_with_saved_model
 from rackpulse.session import build_session
 from rackpulse.sources import files
-from rackpulse.sources.csv_files import read_lines
+from rackpulse.sources.csv_files import read_landed, read_lines
 from rackpulse.sources.message_log import FolderLog, KafkaLog, MessageLog
 from rackpulse.sources.outputs import write_result
-from rackpulse.sources.tables import SCHEMAS
+from rackpulse.sources.tables import SCHEMAS, read_samples, table_path
 from rackpulse.streaming import (
     alerts,
     dedup,
@@ -41,6 +53,7 @@ from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance
 from rackpulse.streaming.runner import DRAIN, Pace, await_all
 
 _SPECS = {spec.name: spec for spec in ALERTS}
+_MODELS = {"incidents": score_with_saved_model, "forecast": predict_with_saved_model}
 _STREAMS = {
     "cpu-mem-alerts": partial(alerts.start_alerts, spec=CPU_MEM),
     "net-disk-alerts": partial(alerts.start_alerts, spec=NET_DISK),
@@ -69,6 +82,10 @@ def _pace(args: Namespace) -> Pace:
     return Pace(args.follow, args.interval)
 
 
+def _topics(args: Namespace) -> list[Topic]:
+    return [topic for topic in TOPICS if topic.name in args.topics]
+
+
 def _spec(args: Namespace) -> AlertSpec:
     spec = _SPECS[args.alert]
     if args.limits:
@@ -109,7 +126,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land topics as one folder of CSV files each."""
-    topics = [topic for topic in TOPICS if topic.name in args.topics]
+    topics = _topics(args)
     settings = (_log(args), args.output, _pace(args), topics, args.absent_is_zero, args.strict)
     if args.independent:
         await_all(*landing.start_independent_landings(spark, *settings))
@@ -171,6 +188,24 @@ def _close_log(spark: SparkSession, args: Namespace) -> None:
     _log(args).close(spark)
 
 
+def _load_landed(spark: SparkSession, args: Namespace) -> None:
+    """Turn landed CSV folders into the readings tables that reports read."""
+    for topic in _topics(args):
+        readings = read_landed(spark, f"{args.landed}/{topic.name}", topic, args.strict)
+        write_result(readings, table_path(args.data_dir, topic.table))
+
+
+def _load_log(spark: SparkSession, args: Namespace) -> None:
+    """Copy the messages now in the log to the table that reports read."""
+    messages = _log(args).snapshot(spark, args.topics)
+    write_result(messages, table_path(args.data_dir, "topic_messages"))
+
+
+def _apply_model(spark: SparkSession, args: Namespace) -> None:
+    """Apply a trained model to the samples in a folder of Parquet tables."""
+    _present(_MODELS[args.kind](read_samples(spark, args.data_dir, args.day), args.model), args)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report on a folder of Parquet tables."""
     report = REPORTS[args.name]
@@ -277,6 +312,18 @@ def build_parser() -> ArgumentParser:
 
     command(_close_log, _log_options)
 
+    load_landed = command(_load_landed, _topic_options, _strict_option)
+    load_landed.add_argument("landed", help="the output folder of land")
+    load_landed.add_argument("data_dir")
+
+    command(_load_log, _log_options, _topic_options).add_argument("data_dir")
+
+    apply_model = command(_apply_model, _result_options)
+    apply_model.add_argument("kind", choices=_MODELS)
+    apply_model.add_argument("model", help="the --output of the report that trained it")
+    apply_model.add_argument("data_dir")
+    apply_model.add_argument("--day", type=date.fromisoformat, default=DEFAULT_DAY)
+
     report = command(_report, _result_options)
     report.add_argument("name", choices=REPORTS, metavar="NAME")
     report.add_argument("data_dir")

@@ -15,6 +15,7 @@ from rackpulse.operators.windows import server_timeline
 from rackpulse.plans.learning.training import (
     TRAIN_UNTIL,
     keep_model,
+    kept_model,
     linear_response,
     training_rows,
 )
@@ -103,6 +104,14 @@ def train_and_predict(samples: DataFrame, cutoff: datetime, output: str) -> Data
     )
 
 
+def predict_with_saved_model(samples: DataFrame, output: str) -> DataFrame:
+    """The load after every server minute under the model that :func:`train_and_predict` saved."""
+    model = LinearRegressionModel.load(kept_model(samples.sparkSession, output))
+    return predict(minute_outlooks(samples), model).select(
+        "server_id", as_timestamp("start_us").alias("minute_start"), "predicted_cpu"
+    )
+
+
 def forecast_cpu_load(
     spark: SparkSession,
     data_dir: str,

@@ -20,6 +20,7 @@ from rackpulse.operators.windows import server_timeline
 from rackpulse.plans.learning.training import (
     TRAIN_UNTIL,
     keep_model,
+    kept_model,
     linear_response,
     training_rows,
 )
@@ -105,6 +106,13 @@ def train_and_score(
     )
 
 
+def score_with_saved_model(samples: DataFrame, output: str) -> DataFrame:
+    """Every server minute's score under the model that :func:`train_and_score` saved."""
+    model = LogisticRegressionModel.load(kept_model(samples.sparkSession, output))
+    scored = score(minute_features(samples), model)
+    return scored.select("server_id", as_timestamp("start_us").alias("minute_start"), "score")
+
+
 def incident_classifier(
     spark: SparkSession,
     data_dir: str,

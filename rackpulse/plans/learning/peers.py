@@ -59,7 +59,8 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5, restarts: int = 3) -
 
         def fit(seed: int) -> KMeansModel:
             search = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, weightCol="count")
-            return search.setPredictionCol("cluster_no").fit(weighted)
+            # Far outliers take a seeding step each, so fewer steps could leave clusters unfilled.
+            return search.setInitSteps(clusters).setPredictionCol("cluster_no").fit(weighted)
 
         runs = (partial(fit, seed) for seed in range(restarts))
         best = min(side_by_side(profiles.sparkSession, runs), key=_shortcomings)

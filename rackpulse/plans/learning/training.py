@@ -9,11 +9,12 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.numbers import add_up
 from rackpulse.session import side_by_side
+from rackpulse.sources import files
 from rackpulse.sources.outputs import store
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,8 @@ def linear_response(model: LinearRegressionModel | LogisticRegressionModel) -> C
 
 def keep_model(model: MLWritable | None, quality: DataFrame, output: str) -> None:
     """Save a model to ``<output>/model`` and its one row of quality to ``<output>/quality``."""
+    if files.exists(quality.sparkSession, f"{output}/model"):
+        raise FileExistsError(f"{output} already holds a model")
 
     def save() -> None:
         if model is None:
@@ -47,3 +50,9 @@ def keep_model(model: MLWritable | None, quality: DataFrame, output: str) -> Non
         log.info("Held-out quality of the model in %s: %s", output, measured.asDict())
 
     side_by_side(quality.sparkSession, (save, report))
+
+
+def kept_model(spark: SparkSession, output: str) -> str:
+    """The path of the model that :func:`keep_model` saved in a folder."""
+    files.require(spark, f"{output}/model", "trained model")
+    return f"{output}/model"

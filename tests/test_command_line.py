@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from rackpulse.cli import main
 from rackpulse.model import SAMPLE_FIELDS
+from rackpulse.plans.broker.offsets import partition_offset_audit
+from rackpulse.plans.quality.delivery import pairing_summary
 from rackpulse.session import derived_session
 from rackpulse.sources.csv_files import read_lines
 from rackpulse.streaming.landing import read_landing
@@ -107,13 +109,19 @@ def test_a_strict_consumer_stops_at_a_message_that_a_lenient_one_sets_aside(spar
     assert_rows(spark.read.parquet(f"{landed}/rejected").select("payload"), [payloads[1:]])
 
 
-def test_running_the_chain_again_doubles_nothing(spark, export, tmp_path):
+def test_the_chain_doubles_nothing_when_run_again_and_feeds_the_reports(spark, export, tmp_path):
     for _ in range(2):
         assert run("chain", export, tmp_path / "chain", "--save", tmp_path / "summary") == 0
     assert read_landing(spark, f"{tmp_path}/chain/landed").count() == 8
     expected = [("cpu_mem", 'rack "b",1', 2, 0, 1, 0), ("net_disk", 'rack "b",1', 2, 1, 0, 1)]
     assert_rows(spark.read.parquet(f"{tmp_path}/summary"), expected)
 
+    tables = f"{tmp_path}/tables"
+    assert run("load-landed", tmp_path / "chain/landed", tables) == 0
+    assert run("load-log", "--log", tmp_path / "chain/log", tables) == 0
+    assert_rows(pairing_summary(spark, tables).select("pairs", "grid_offset_seconds"), [(2, 3)] * 2)
+    assert_rows(partition_offset_audit(spark, tables).select("messages", "holes"), [(2, 0)] * 4)
+
 
 def test_a_subscriber_from_latest_gets_only_later_messages_and_only_once(spark, tmp_path):
     log, output = tmp_path / "log", tmp_path / "output"

@@ -6,13 +6,11 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
 
-from rackpulse.functions.times import as_timestamp
+from rackpulse.cli import main
 from rackpulse.plans.alerting.root_causes import alert_root_causes
 from rackpulse.plans.learning import forecast, incidents
-from rackpulse.sources.tables import read_samples
+from rackpulse.plans.learning.peers import server_load_clusters
 from tests.awkward_tables import EVENING, read_rows, write_tables
 from tests.comparing import assert_rows, rows_of
 
@@ -79,23 +77,19 @@ def test_forecasts_ignore_the_forecast_minute_and_all_later(spark, forecasted, o
     )
 
 
-def assert_reproduces(minutes, result, column: str) -> None:
-    again = minutes.select("server_id", as_timestamp("start_us").alias("minute_start"), column)
+@pytest.mark.parametrize(("kind", "run"), [("incidents", "classified"), ("forecast", "forecasted")])
+def test_a_saved_model_gives_the_same_results(request, spark, sample_dir, tmp_path, kind, run):
+    result, output = request.getfixturevalue(run)
+    assert main(["apply-model", kind, output, sample_dir, "--save", str(tmp_path)]) == 0
+    again = spark.read.parquet(str(tmp_path))
     assert_rows(again.join(result, MINUTE_KEY, "left_semi"), rows_of(result.select(again.columns)))
 
 
-def test_the_saved_classifier_gives_the_same_scores(spark, sample_dir, classified):
-    result, output = classified
-    model = LogisticRegressionModel.load(f"{output}/model")
-    minutes = incidents.minute_features(read_samples(spark, sample_dir))
-    assert_reproduces(incidents.score(minutes, model), result, "score")
-
-
-def test_the_saved_forecast_model_gives_the_same_forecasts(spark, sample_dir, forecasted):
-    result, output = forecasted
-    model = LinearRegressionModel.load(f"{output}/model")
-    minutes = forecast.minute_outlooks(read_samples(spark, sample_dir))
-    assert_reproduces(forecast.predict(minutes, model), result, "predicted_cpu")
+def test_far_outliers_leave_no_cluster_empty(spark, tmp_path):
+    loads = [1.0, 1.1, 1e2, 1e4, 1e6, 1e8]
+    samples = [("23:00:00", f"at-{load}", *[load] * 5) for load in loads] * 10
+    clusters = server_load_clusters(spark, write_tables(tmp_path, server_metrics=samples))
+    assert_rows(clusters.groupBy("cluster_no").count().drop("cluster_no"), [(2,), *[(1,)] * 4])
 
 
 def test_the_server_that_starts_a_storm_is_ranked_first(spark, tmp_path):
