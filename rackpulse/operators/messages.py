@@ -97,7 +97,7 @@ def message_readings(
         decode_messages(of_topics(messages, topics), metrics, absent_is_zero)
         .where(is_usable())
         .withColumn("broker_us", as_micros("broker_time"))
-        .withColumn("event_us", nearest_instant_us("ts", F.col("broker_us")))
+        .transform(with_columns_once, {"event_us": nearest_instant_us("ts", F.col("broker_us"))})
     )
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,6 +26,22 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return rows.join(names, list(keys), "left_anti"), rows.join(names, list(keys), "left_semi")
 
 
+def thin_out_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each key's first row of every Arrow batch, without a shuffle.
+
+    On a stream ``dropDuplicates`` has no partial step and sends all repeats of a key to one task.
+    After this, that task gets one of them per ten thousand input rows.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+            groups = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(groups["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def fold_preceding(
     rows: DataFrame,
     keys: Sequence[str],

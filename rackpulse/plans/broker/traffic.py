@@ -17,6 +17,8 @@ from rackpulse.sources.workspace import materialize
 
 DRIFTS_TO_TRY = (1, 10, 60, 120, 300, 600, 1800)
 
+_SKETCHES_PER_TOPIC = 256
+
 
 def throughput(messages: DataFrame) -> DataFrame:
     """Distinct messages, their bytes, active partitions and the busiest second per topic minute."""
@@ -44,16 +46,24 @@ def throughput(messages: DataFrame) -> DataFrame:
 def frequent_keys(messages: DataFrame, share: float = 0.002) -> DataFrame:
     """Every key with at least ``share`` of its topic's keyed rows, and none with under half that.
 
-    Each topic gets one mergeable frequent-items sketch of fixed size, whose counts are off by
-    less than a quarter of ``share``. Cutting midway between the two shares is therefore safe.
+    Each topic gets a frequent-items sketch of fixed size, whose counts are off by less than a
+    quarter of ``share``. Cutting midway between the two shares is therefore safe. The tasks'
+    sketches are merged in two steps, so that no task has to read all of a topic's.
     """
     kept, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function("approx_top_k", F.col("msg_key"), F.lit(kept), F.lit(tracked))
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {kept})"))
     return (
         messages.where(F.col("msg_key") != "")
+        .select("topic", "msg_key", (F.spark_partition_id() % _SKETCHES_PER_TOPIC).alias("part"))
+        .groupBy("topic", "part")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(msg_key, {tracked})").alias("sketch"),
+            F.count("*").alias("topic_rows"),
+        )
         .groupBy("topic")
-        .agg(sketch.alias("top"), F.count("*").alias("topic_rows"))
-        .select("topic", F.inline("top").alias("msg_key", "estimated_rows"), "topic_rows")
+        .agg(merged, F.sum("topic_rows").alias("topic_rows"))
+        .select("topic", top.alias("msg_key", "estimated_rows"), "topic_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("topic_rows"))
     )
 

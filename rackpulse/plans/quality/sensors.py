@@ -59,18 +59,20 @@ def find_gaps(readings: DataFrame, min_seconds: int = 30, times_usual: float = 3
 
 
 def _points_that_may_repeat(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Each metric's points with the values ``before`` and ``after`` them in the same minute.
+    """Each metric's points, with the point ``before`` and the value one instant ``after`` them.
 
-    A point that differs from both, as nearly all of a healthy sensor's do, is left out.
+    Both look no further than the minute. A point that differs from both, as nearly all of a
+    healthy sensor's do, is left out.
     """
     in_minute = Window.partitionBy("server_id", "minute_us").orderBy("event_us")
+    earlier = in_minute.rowsBetween(Window.unboundedPreceding, -1)
 
     def point(metric: str) -> Column:
         return F.struct(
             F.lit(metric).alias("metric"),
             F.col(metric).alias("value"),
-            F.expr(f"lag({metric}) IGNORE NULLS").over(in_minute).alias("before"),
-            F.expr(f"lead({metric}) IGNORE NULLS").over(in_minute).alias("after"),
+            F.last(metric, ignorenulls=True).over(earlier).alias("before"),
+            F.lead(metric).over(in_minute).alias("after"),
         )
 
     value = F.col("value")
@@ -107,9 +109,9 @@ def find_stuck_runs(
             F.max("event_us").alias("last_us"),
             F.count("*").alias("points"),
             F.bool_or(F.isnull("before")).alias("opens_minute"),
-            F.bool_or(F.isnull("after")).alias("closes_minute"),
+            F.bool_or(F.isnull("after")).alias("may_close_minute"),
         )
-        .where(F.col("opens_minute") | F.col("closes_minute") | is_long)
+        .where(F.col("opens_minute") | F.col("may_close_minute") | is_long)
     )
 
     timeline = Window.partitionBy(*series).orderBy("first_us")

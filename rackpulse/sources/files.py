@@ -7,6 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# Write options for folders whose ``_SUCCESS`` marker is relied on; some clusters turn it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +47,12 @@ def count(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, _below(folder, pattern)))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a plain file."""
     file_system, location = _locate(spark, path)

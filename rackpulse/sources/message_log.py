@@ -105,7 +105,8 @@ class FolderLog(MessageLog):
         spark = records.sparkSession
         staging = self._staging(name or uuid.uuid4().hex)
         if not files.exists(spark, f"{staging}/_SUCCESS"):
-            records.write.option("maxRecordsPerFile", file_messages).parquet(staging, "overwrite")
+            writer = records.write.options(maxRecordsPerFile=file_messages, **files.MARK_SUCCESS)
+            writer.parquet(staging, "overwrite")
         # Spark's file source orders files by modification time.
         stamp_ms = 0
         for part in sorted(files.find(spark, staging, "part-*"), key=_task_number):

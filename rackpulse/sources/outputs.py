@@ -43,7 +43,8 @@ def write_result(
     ensure_replaceable(rows.sparkSession, path)
     counted = Observation()
     writer = rows.observe(counted, F.count("*").alias("rows")).write
-    writer.save(path, file_format, "overwrite", list(partition_by), **(options or {}))
+    writer = writer.options(partitionOverwriteMode="static", **(options or {}))
+    writer.save(path, file_format, "overwrite", list(partition_by))
     written = Written(path, counted.get["rows"])
     log.info("Wrote %d rows to %s", written.rows, written.path)
     return written

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackpulse.model import DEFAULT_DAY, TOPICS, AlertSpec, Topic
 from rackpulse.operators.readings import usable_readings
+from rackpulse.sources import files
 
 MESSAGE_SCHEMA = (
     "topic string, partition_id bigint, msg_offset bigint, broker_time timestamp_ntz, "
@@ -38,6 +39,9 @@ SCHEMAS = {
     ),
 }
 
+# Spark cuts files into splits of at least twice this size.
+_HALF_SPLIT_BYTES = 2 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -57,7 +61,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    is_small = files.size(spark, table_path(data_dir, name)) < cores * _HALF_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def read_samples(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:

@@ -56,7 +56,8 @@ class VersionedTable:
         writer = rows.write
         if self.hour_of:
             writer = self._with_hour(rows).write.partitionBy("hour")
-        writer.save(self._folder(version), "parquet", "overwrite", partitionOverwriteMode="static")
+        writer = writer.options(partitionOverwriteMode="static", **files.MARK_SUCCESS)
+        writer.parquet(self._folder(version), "overwrite")
         self._own_versions = sorted({*self._own_versions, version})
         self._remove_superseded(rows.sparkSession)
 

@@ -16,7 +16,7 @@ from rackpulse.session import cached
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
 from rackpulse.sources.versioned import VersionedTable
-from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, timely
+from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, timely, with_event_time
 from rackpulse.streaming.replay import replay_table
 from rackpulse.streaming.runner import (
     DRAIN,
@@ -41,7 +41,7 @@ def closed_windows(messages: DataFrame, spec: AlertSpec, tolerance: Tolerance) -
     Values are first narrowed to the type they would have in a landed table.
     """
     first, second = (F.col("value").cast(topic.value_type).cast("double") for topic in spec.topics)
-    sides = message_sides(messages, spec).withColumn(
+    sides = timely(message_sides(messages, spec), tolerance).withColumn(
         "value", F.when(F.col("is_first"), first).otherwise(second)
     )
     window = F.window(
@@ -49,7 +49,7 @@ def closed_windows(messages: DataFrame, spec: AlertSpec, tolerance: Tolerance) -
     )
     measures = alert_measures(spec)
     return (
-        pair_instants(timely(sides, tolerance), "event_time")
+        pair_instants(with_event_time(sides, tolerance), "event_time")
         .groupBy("server_id", window)
         .agg(*(measure.in_one_step().alias(name) for name, measure in measures.items()))
         .select("server_id", F.unix_micros("window.start").alias("start_us"), *measures)

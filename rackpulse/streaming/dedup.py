@@ -3,24 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rackpulse.functions.times import as_timestamp
 from rackpulse.model import TOPIC_NAMES, TOPICS
-from rackpulse.operators.messages import message_readings
+from rackpulse.operators.messages import MESSAGE_ID, message_readings
+from rackpulse.operators.skew import thin_out_repeats
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
-from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, timely
+from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, timely, with_event_time
 from rackpulse.streaming.replay import replay_table
-from rackpulse.streaming.runner import (
-    DRAIN,
-    Pace,
-    append_batch,
-    await_all,
-    start_batches,
-    stateful_session,
-)
+from rackpulse.streaming.runner import DRAIN, Pace, await_all, start_appending, stateful_session
 
 _SAMPLES = (
     "topic string, server_id string, event_time timestamp_ntz, partition_id bigint, "
@@ -38,28 +31,18 @@ def start_dedup(
     """Append the first message of each topic, server and instant to ``<output>/samples``.
 
     It is passed on in the batch that brings it, and forgotten once a repeat of it would be dropped
-    for its drift anyway. Unlike ``dropDuplicates``, the aggregation merges repeats before the
-    shuffle. It emits every sample that a batch touches; the new ones have met no other batch.
+    for its drift anyway.
     """
-    readings = message_readings(log.stream(stateful_session(spark), TOPIC_NAMES))
-    new_samples = (
-        timely(readings, tolerance)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_time", "server_id", "topic")
-        .agg(
-            F.min(F.struct("broker_us", "partition_id", "msg_offset", "payload")).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .withColumn("event_time", as_timestamp(F.unix_micros("event_time")))
-        .select("topic", "server_id", "event_time", "first.*")
-        .drop("broker_us")
+    readings = message_readings(log.stream(stateful_session(spark), TOPIC_NAMES)).select(
+        *MESSAGE_ID, "server_id", "event_us", "broker_us", "payload"
     )
-
-    def handle(samples: DataFrame, batch_no: int) -> None:
-        append_batch(samples, f"{output}/samples", batch_no)
-
-    return start_batches(new_samples, output, handle, pace, mode="update")
+    candidates = thin_out_repeats(timely(readings, tolerance), ["topic", "server_id", "event_us"])
+    samples = (
+        with_event_time(candidates, tolerance)
+        .dropDuplicates(["topic", "server_id", "event_time"])
+        .select(*MESSAGE_ID, "server_id", as_timestamp("event_us").alias("event_time"), "payload")
+    )
+    return start_appending(samples, output, "samples", pace)
 
 
 def read_distinct_samples(spark: SparkSession, output: str) -> DataFrame:

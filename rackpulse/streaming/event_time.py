@@ -26,18 +26,20 @@ DEFAULT_TOLERANCE = Tolerance()
 
 
 def timely(readings: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Drop readings that drift too far, and add ``event_time`` with a watermark.
+    """The readings whose own time lies within the tolerated drift of the broker's."""
+    drift_us = F.abs(F.col("event_us") - F.col("broker_us"))
+    return readings.where(drift_us <= tolerance.drift_seconds * SECOND)
+
+
+def with_event_time(readings: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Add ``event_time`` with a watermark to :func:`timely` readings.
 
     One sender running ahead by the whole drift moves the watermark while another is behind by as
     much, so the delay is twice the drift.
     """
-    drift_us = F.abs(F.col("event_us") - F.col("broker_us"))
     delay_seconds = 2 * tolerance.drift_seconds + tolerance.disorder_seconds + 1
-    return (
-        readings.where(drift_us <= tolerance.drift_seconds * SECOND)
-        .withColumn("event_time", F.timestamp_micros("event_us"))
-        .withWatermark("event_time", f"{delay_seconds} seconds")
-    )
+    timed = readings.withColumn("event_time", F.timestamp_micros("event_us"))
+    return timed.withWatermark("event_time", f"{delay_seconds} seconds")
 
 
 def settled_distinct(rows: DataFrame) -> DataFrame:

@@ -59,8 +59,9 @@ def start_landing(
 ) -> StreamingQuery:
     """Read topics as one stream and append them to ``<output>/<topic>``.
 
-    Rejected messages go to ``<output>/rejected``, or with ``strict`` fail the stream before their
-    batch is written. Readers of different topics can share an output folder.
+    The ``log`` sets the batch size and ``pace`` the flush interval. Rejected messages go to
+    ``<output>/rejected``, or with ``strict`` fail the stream before their batch is written.
+    Readers of different topics can share an output folder.
     """
     names = [topic.name for topic in topics]
     reader = "_".join(sorted(names))

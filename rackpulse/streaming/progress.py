@@ -21,7 +21,10 @@ _PROGRESS = (
 def start_progress(
     spark: SparkSession, log: MessageLog, output: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
-    """Append each batch's rows and positions per topic partition to ``<output>/progress``."""
+    """Append each batch's rows and positions per topic partition to ``<output>/progress``.
+
+    The ``log`` sets the batch size and ``pace`` the interval.
+    """
 
     def record(batch: DataFrame, batch_no: int) -> None:
         progress = batch.groupBy("topic", "partition_id").agg(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ MIN_BATCHES = 3
 
 _MIN_FILE_MESSAGES = 20_000
 _MAX_FILE_MESSAGES = 2_000_000
-_HEAP_STATE_MESSAGES = 1_000_000
+_HEAP_STATE_MESSAGES_PER_CORE = 300_000
 
 # On a mounted disk Hadoop already keeps checksums, and the default checkpoint writer starts several
 # processes for every file that it renames.
@@ -49,13 +49,11 @@ class Replay:
     output: str
 
 
-def _prepare(spark: SparkSession, log: FolderLog, folder: str, is_small: bool = False) -> Replay:
-    # Adaptive execution does not resize stateful stages, so they are sized to the batches here.
-    settings = {"spark.sql.shuffle.partitions": str(log.batch_files)}
-    if is_small:
-        settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, HEAP_STATE_STORE)
+def _prepare(
+    spark: SparkSession, log: FolderLog, folder: str, settings: Mapping[str, str]
+) -> Replay:
     if files.is_local(spark, folder):
-        settings |= _MOUNTED_DISK_SETTINGS
+        settings = {**settings, **_MOUNTED_DISK_SETTINGS}
     return Replay(derived_session(spark, settings), log, f"{folder}/output")
 
 
@@ -79,7 +77,16 @@ def replay(messages: DataFrame, folder: str, order: Sequence[str] = BROKER_ORDER
         log.append(numbered.repartitionByRange(file_count, *order, "row_id").drop("row_id"))
     else:
         log.append(messages, file_messages=math.ceil(count / file_count))
-    return _prepare(spark, log, folder, is_small=count <= _HEAP_STATE_MESSAGES)
+
+    settings = {
+        # Adaptive execution does not resize stateful stages, so they are sized to the batches.
+        "spark.sql.shuffle.partitions": str(batch_files),
+        # One task per file: files of repeated messages are small, but no less work to decode.
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+    }
+    if count <= cores * _HEAP_STATE_MESSAGES_PER_CORE:
+        settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, HEAP_STATE_STORE)
+    return _prepare(spark, log, folder, settings)
 
 
 def replay_table(
@@ -96,6 +103,6 @@ def replay_table(
     table = table_path(data_dir, "topic_messages")
     if not order and (file_count := files.count(spark, table, "*.parquet")) >= MIN_BATCHES:
         batch_files = min(spark.sparkContext.defaultParallelism, file_count // MIN_BATCHES)
-        return _prepare(spark, FolderLog(table, batch_files), folder)
+        return _prepare(spark, FolderLog(table, batch_files), folder, {})
     messages = read_table(spark, data_dir, "topic_messages")
     return replay(messages if topics is None else of_topics(messages, topics), folder, order)

@@ -12,7 +12,13 @@ from rackpulse.model import TOPIC_NAMES, TOPICS
 from rackpulse.operators.messages import MESSAGE_ID, message_readings
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
-from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, settled_distinct, timely
+from rackpulse.streaming.event_time import (
+    DEFAULT_TOLERANCE,
+    Tolerance,
+    settled_distinct,
+    timely,
+    with_event_time,
+)
 from rackpulse.streaming.replay import replay_table
 from rackpulse.streaming.runner import DRAIN, Pace, await_all, start_appending, stateful_session
 
@@ -35,10 +41,10 @@ def start_sessions(
     A step of more than ``silence_seconds`` between a server's messages, of any topic, ends one.
     """
     messages = log.stream_to_end(stateful_session(spark), TOPICS)
-    readings = message_readings(messages).select(*MESSAGE_ID, "server_id", "event_us", "broker_us")
+    readings = with_event_time(timely(message_readings(messages), tolerance), tolerance)
     topic_bit = choose("topic", {name: 1 << bit for bit, name in enumerate(TOPIC_NAMES)})
     sessions = (
-        settled_distinct(timely(readings, tolerance).drop("event_us", "broker_us"))
+        settled_distinct(readings.select(*MESSAGE_ID, "server_id", "event_time"))
         .groupBy("server_id", F.session_window("event_time", f"{silence_seconds} seconds"))
         .agg(
             as_timestamp(F.unix_micros(F.min("event_time"))).alias("first_seen"),
