@@ -1,20 +1,54 @@
 """JSON payload expressions.
 
-A payload is parsed once, into a variant. Unlike a typed parse, that tells an absent key from a
-null one and the text "12" from the number 12, and it takes about half the time.
+Nearly all payloads are plain: just the expected keys, in order, and no escapes. Their values are
+cut straight out of the text, in about half the time of a parse. Any other payload is parsed into a
+variant, which tells an absent key from a null one and the text "12" from the number 12.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 _JSON_SPACE = " \t\r\n"
 _END_KEY = "_end_of_payload"
 
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+
+
+def is_plain(payload: Column, texts: Sequence[str], numbers: Sequence[str]) -> Column:
+    """Whether a payload is an object of just these texts and then these numbers; null for null."""
+    members = [f'"{key}": ?+{_PLAIN_TEXT}' for key in texts]
+    members += [f'"{key}": ?+{_NUMBER}' for key in numbers]
+    return payload.rlike(r"\A\{" + ", ?+".join(members) + r"\}\z")
+
+
+def plain_text(payload: Column, position: int) -> Column:
+    """The text at a position, from 1, of a plain payload; each takes four quotes with its key."""
+    return F.substring_index(F.substring_index(payload, '"', 4 * position), '"', -1)
+
+
+def plain_number(payload: Column, key: str) -> Column:
+    """The number under a key of a plain payload."""
+    member = F.substring_index(F.substring_index(payload, f'"{key}":', -1), ",", 1)
+    return F.substring_index(member, "}", 1).try_cast("double")
+
+
+def _without_repeated_keys(objects: Column, keys: Iterable[str]) -> Column:
+    """A JSON array of objects with the last value of each of these keys; null if it is damaged."""
+    fields = ", ".join(f"`{key}` variant" for key in keys)
+    record = F.concat(F.lit('{"objects":'), objects, F.lit("}"))
+    typed = F.from_json(record, f"objects array<struct<{fields}>>, damaged string", _STRICT_JSON)
+    return F.when(typed["damaged"].isNull(), F.to_json(typed["objects"]))
+
 
 def parse_payload(payload: Column, keys: Iterable[str]) -> Column:
     """A payload in the parsed form that the other functions here read ``keys`` from.
@@ -24,8 +58,7 @@ def parse_payload(payload: Column, keys: Iterable[str]) -> Column:
     that does is parsed again by a parser in which the last value wins.
     """
     wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_KEY}":true}}]'))
-    fields = ", ".join(f"`{key}` variant" for key in (*keys, _END_KEY))
-    without_repeats = F.to_json(F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON))
+    without_repeats = _without_repeated_keys(wrapped, (*keys, _END_KEY))
     return F.when(
         F.ltrim(payload, F.lit(_JSON_SPACE)).startswith("{"),
         F.coalesce(F.try_parse_json(wrapped), F.try_parse_json(without_repeats)),

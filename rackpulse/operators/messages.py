@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from rackpulse.functions.logic import all_of, choose, holds
 from rackpulse.functions.payloads import (
     is_json_object,
+    is_plain,
     json_number,
     json_text,
     json_type,
     parse_payload,
+    plain_number,
+    plain_text,
 )
 from rackpulse.functions.times import as_micros, nearest_instant_us
 from rackpulse.model import SAMPLE_FIELDS, TEXT_FIELDS, TOPIC_OF_METRIC, TOPICS, AlertSpec, Topic
@@ -48,21 +51,27 @@ def of_topics(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 def decode_messages(
     messages: DataFrame, metrics: Sequence[str] = (), absent_is_zero: bool = False
 ) -> DataFrame:
-    """Add the ``parsed`` payload, ``is_object`` and, for a JSON object, its fields.
+    """Add ``is_object``, whether the payload is a JSON object, and if so its fields.
 
     ``ts`` and ``server_id`` are null unless they are strings. Each of ``metrics`` is null unless
     it belongs to the message's topic and is a number, or is left out and ``absent_is_zero``.
     """
-    parsed = F.col("parsed")
-    values = {name: json_text(parsed, name) for name in TEXT_FIELDS}
+    payload, plain, parsed = F.col("payload"), F.col("is_plain"), F.col("parsed")
+    values = {
+        name: F.when(plain, plain_text(payload, position)).otherwise(json_text(parsed, name))
+        for position, name in enumerate(TEXT_FIELDS, 1)
+    }
     for metric in metrics:
         value = json_number(parsed, metric)
         if absent_is_zero:
             value = F.coalesce(value, F.when(json_type(parsed, metric).isNull(), 0.0))
+        value = F.when(plain, plain_number(payload, metric)).otherwise(value)
         values[metric] = F.when(F.col("topic") == TOPIC_OF_METRIC[metric].name, value)
+    layouts = {topic.name: is_plain(payload, TEXT_FIELDS, topic.metrics) for topic in TOPICS}
     return (
-        messages.withColumn("parsed", parse_payload(F.col("payload"), SAMPLE_FIELDS))
-        .transform(with_columns_once, {"is_object": is_json_object(parsed), **values})
+        messages.withColumn("is_plain", holds(choose("topic", layouts)))
+        .withColumn("parsed", F.when(~plain, parse_payload(payload, SAMPLE_FIELDS)))
+        .transform(with_columns_once, {"is_object": plain | is_json_object(parsed), **values})
         .withColumns({name: F.when(F.col("is_object"), F.col(name)) for name in values})
     )
 

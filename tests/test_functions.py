@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import math
 import random
 from datetime import datetime
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from rackpulse.functions import times
 from rackpulse.functions.csv_fields import split_fields
 from rackpulse.functions.numbers import magnitude_bin, parse_number, round_binary, round_decimal
-from rackpulse.model import METRICS, SAMPLE_FIELDS
+from rackpulse.model import METRICS, NET, SAMPLE_FIELDS
 from rackpulse.operators.messages import decode_messages, encode_messages
 from rackpulse.sources.tables import SCHEMAS
 from tests.awkward_tables import BAD_TIMES, SERVERS
@@ -140,6 +141,34 @@ def test_payloads_are_decoded_by_json_type(spark):
     assert_rows(result.select("payload", "is_object", "server_id", "disk_io"), expected)
 
 
+def decoded_by_python(payload: str) -> tuple:
+    try:
+        body = json.loads(payload, parse_int=float)
+    except ValueError:
+        body = None
+    kinds = {"ts": str, "server_id": str, "net_in": float, "net_out": float}
+    if not isinstance(body, dict):
+        return (False, *[None] * len(kinds))
+    return (True, *(body[k] if type(body.get(k)) is kind else None for k, kind in kinds.items()))
+
+
+def test_plain_and_slightly_damaged_payloads_decode_as_in_python(spark):
+    rng = random.Random(1)
+    payloads = set()
+    for _ in range(6000):
+        server = rng.choice([*SERVERS, "net_in", ':}, {"net_out":1'])
+        body = {"ts": "23:00:00", "server_id": server, "net_in": 10.25, "net_out": -1e-7}
+        separators = rng.choice([(",", ":"), (", ", ": ")])
+        text = list(json.dumps(body, ensure_ascii=False, separators=separators))
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(text) + 1)
+            text[at : at + rng.randrange(2)] = rng.choice(["", *'{}[]",:\\ \t\n.-+e01é'])
+        payloads.add("".join(text))
+    messages = frame(spark, "topic string, payload string", [("topic-net", p) for p in payloads])
+    result = decode_messages(messages, NET.metrics).select("payload", "is_object", *NET.fields)
+    assert set(rows_of(result)) == {(payload, *decoded_by_python(payload)) for payload in payloads}
+
+
 def test_decoding_the_four_messages_gives_the_sample_back_exactly(spark):
     rng = random.Random(1)
     samples = [

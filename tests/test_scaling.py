@@ -77,7 +77,7 @@ def test_an_alert_job_scans_each_table_once_and_neither_joins_nor_calls_python(
 def test_filters_on_decoded_fields_do_not_parse_the_payload_again(spark, sample_dir, capsys):
     message_sides(read_table(spark, sample_dir, "topic_messages"), NET_DISK).explain()
     plan = capsys.readouterr().out
-    assert plan.count("from_json") == 1
+    assert sum("parseJson" in step for step in plan.splitlines()) == 1
     assert "PushedFilters: [In(topic" in plan
 
 
