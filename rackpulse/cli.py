@@ -28,6 +28,7 @@ from rackpulse.model import (
 )
 from rackpulse.plans.alerting.jobs import read_alert_table, run_alert_job
 from rackpulse.plans.alerting.validation import check_alert_table
+from rackpulse.plans.broker.consumers import current_lag
 from rackpulse.plans.ingest.chain import Chain
 from rackpulse.plans.ingest.exports import check_exports, publish_exports
 from rackpulse.plans.learning.forecast import predict_with_saved_model
@@ -86,6 +87,11 @@ def _topics(args: Namespace) -> list[Topic]:
     return [topic for topic in TOPICS if topic.name in args.topics]
 
 
+def _commits(spark: SparkSession, args: Namespace) -> DataFrame:
+    files.require(spark, args.commits, "table of commits")
+    return spark.read.schema(SCHEMAS["offset_commits"]).parquet(args.commits)
+
+
 def _spec(args: Namespace) -> AlertSpec:
     spec = _SPECS[args.alert]
     if args.limits:
@@ -126,12 +132,17 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land topics as one folder of CSV files each."""
-    topics = _topics(args)
-    settings = (_log(args), args.output, _pace(args), topics, args.absent_is_zero, args.strict)
+    source = (spark, _log(args), args.output, _pace(args), _topics(args))
+    options = (args.absent_is_zero, args.strict, args.group)
     if args.independent:
-        await_all(*landing.start_independent_landings(spark, *settings))
+        await_all(*landing.start_independent_landings(*source, *options))
     else:
-        await_all(landing.start_landing(spark, *settings))
+        await_all(landing.start_landing(*source, *options))
+
+
+def _lag(spark: SparkSession, args: Namespace) -> None:
+    """Show how far consumer groups are behind the end of the log."""
+    _present(current_lag(_commits(spark, args), _log(args).snapshot(spark)), args)
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
@@ -176,9 +187,7 @@ def _subscribe(spark: SparkSession, args: Namespace) -> None:
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Deliver to stopped consumer groups the messages beyond their committed offsets."""
     log, now = _log(args), datetime.now(timezone.utc)
-    files.require(spark, args.commits, "table of commits")
-    commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(args.commits)
-    stopped_at = args.stopped_at or now
+    commits, stopped_at = _commits(spark, args), args.stopped_at or now
     start = subscriptions.committed_positions(commits, log.snapshot(spark), stopped_at, now)
     await_all(subscriptions.start_delivery(spark, log, args.output, start, _pace(args)))
 
@@ -274,6 +283,10 @@ def build_parser() -> ArgumentParser:
     land.add_argument("output")
     land.add_argument("--independent", action="store_true", help="one stream per topic")
     land.add_argument("--absent-is-zero", action="store_true", help="land absent metrics as 0")
+    land.add_argument("--group", help="record positions under this name in OUTPUT/commits")
+
+    lag = command(_lag, _log_options, _result_options)
+    lag.add_argument("commits", help="a Parquet table of offset commits")
 
     judge = command(_alerts, _alert_options, _strict_option)
     judge.add_argument("first", help="landed CPU or network CSV")

@@ -41,6 +41,11 @@ def as_timestamp(micros: Column | str) -> Column:
     return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * _column(micros)
 
 
+def utc_now() -> Column:
+    """The time of the query as a ``timestamp_ntz`` in UTC."""
+    return as_timestamp(F.unix_micros(F.current_timestamp()))
+
+
 def as_micros(timestamp: Column | str) -> Column:
     """A ``timestamp_ntz`` as microseconds."""
     seconds = (_column(timestamp) - F.expr(_EPOCH)).cast("decimal(18,6)")

@@ -1,10 +1,12 @@
-"""Reading a consumer group's position off its commits."""
+"""A consumer group's commits: making them, and reading its position off them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackpulse.functions.times import utc_now
+
 PARTITION = ("topic", "partition_id")
 GROUP_PARTITION = ("group_id", *PARTITION)
 
@@ -12,3 +14,10 @@ GROUP_PARTITION = ("group_id", *PARTITION)
 def latest_position() -> Column:
     """Aggregate: the offset of the latest commit, even if it moved backwards; ties go highest."""
     return F.max(F.struct("commit_time", "committed_offset"))["committed_offset"]
+
+
+def commits_after(messages: DataFrame, group_id: str) -> DataFrame:
+    """The rows of ``offset_commits`` with which a group marks these messages as read."""
+    return messages.groupBy(F.lit(group_id).alias("group_id"), *PARTITION).agg(
+        (F.max("msg_offset") + 1).alias("committed_offset"), utc_now().alias("commit_time")
+    )

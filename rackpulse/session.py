@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -31,10 +32,12 @@ def build_session(
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the same settings except these, leaving the caller's session untouched."""
     derived = spark.newSession()
-    inherited = derived.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
+    for name, value in spark.conf.getAll.items() - derived.conf.getAll.items():
+        # A session can list settings of the whole application, which no session may change.
+        with suppress(AnalysisException):
             derived.conf.set(name, value)
+    for name, value in settings.items():
+        derived.conf.set(name, value)
     return derived
 
 

@@ -18,7 +18,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackpulse.functions.times import as_timestamp
+from rackpulse.functions.times import as_timestamp, utc_now
 from rackpulse.model import METRICS, Topic
 from rackpulse.operators.messages import encode_messages
 from rackpulse.sources import files
@@ -123,7 +123,7 @@ class FolderLog(MessageLog):
             "topic",
             F.shiftright("row_id", _ROW_ID_BITS).alias("partition_id"),
             (F.col("row_id") % 2**_ROW_ID_BITS + first_offset).alias("msg_offset"),
-            as_timestamp(F.unix_micros(F.current_timestamp())).alias("broker_time"),
+            utc_now().alias("broker_time"),
             "msg_key",
             "payload",
         )

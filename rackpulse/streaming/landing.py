@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackpulse.functions.logic import all_of
 from rackpulse.model import DISK, NET, TEXT_FIELDS, TOPICS, Topic
+from rackpulse.operators.commits import commits_after
 from rackpulse.operators.messages import (
     MESSAGE_ID,
     all_own_metrics,
@@ -56,12 +57,14 @@ def start_landing(
     topics: Sequence[Topic] = TOPICS,
     absent_is_zero: bool = False,
     strict: bool = False,
+    group_id: str | None = None,
 ) -> StreamingQuery:
     """Read topics as one stream and append them to ``<output>/<topic>``.
 
     The ``log`` sets the batch size and ``pace`` the flush interval. Rejected messages go to
     ``<output>/rejected``, or with ``strict`` fail the stream before their batch is written.
-    Readers of different topics can share an output folder.
+    With a ``group_id`` the positions reached are added to ``<output>/commits``, for watching the
+    lag. Readers of different topics can share an output folder.
     """
     names = [topic.name for topic in topics]
     reader = "_".join(sorted(names))
@@ -81,6 +84,9 @@ def start_landing(
                 )
             append_batch(rejected, f"{output}/rejected/reader={reader}", batch_no)
             side_by_side(records.sparkSession, (partial(land_topic, topic) for topic in topics))
+            if group_id:
+                commits = commits_after(records, group_id)
+                append_batch(commits, f"{output}/commits/reader={reader}", batch_no)
 
     records = landing_records(log.stream(spark, names), topics, absent_is_zero)
     return start_batches(records, output, land, pace, checkpoint=f"_checkpoint/{reader}")
@@ -94,10 +100,12 @@ def start_independent_landings(
     topics: Sequence[Topic] = (NET, DISK),
     absent_is_zero: bool = True,
     strict: bool = False,
+    group_id: str | None = None,
 ) -> list[StreamingQuery]:
     """Land each topic through a stream of its own, so that none waits for another."""
     return [
-        start_landing(spark, log, output, pace, [topic], absent_is_zero, strict) for topic in topics
+        start_landing(spark, log, output, pace, [topic], absent_is_zero, strict, group_id)
+        for topic in topics
     ]
 
 

@@ -14,6 +14,7 @@ from rackpulse.plans.broker.offsets import partition_offset_audit
 from rackpulse.plans.quality.delivery import pairing_summary
 from rackpulse.session import derived_session
 from rackpulse.sources.csv_files import read_lines
+from rackpulse.streaming.alerts import read_alerts
 from rackpulse.streaming.landing import read_landing
 from rackpulse.streaming.subscriptions import read_delivered
 from tests.awkward_tables import NIGHT, write_rows
@@ -123,6 +124,31 @@ def test_the_chain_doubles_nothing_when_run_again_and_feeds_the_reports(spark, e
     assert_rows(partition_offset_audit(spark, tables).select("messages", "holes"), [(2, 0)] * 4)
 
 
+def test_a_landing_group_shows_its_lag_and_can_be_resumed_from_its_commits(spark, export, tmp_path):
+    log, commits = ("--log", tmp_path / "log"), tmp_path / "landed/commits"
+    assert run("publish", *log, export, tmp_path / "rejected") == 0
+    assert run("land", *log, tmp_path / "landed", "--group", "g", "--topics", "topic-net") == 0
+    assert run("publish", *log, export, tmp_path / "rejected") == 0
+
+    assert run("lag", *log, commits, "--save", tmp_path / "lag") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/lag"), [("g", "topic-net", 0, 2, 4, 2)])
+    assert run("resume", *log, commits, tmp_path / "resumed") == 0
+    assert_rows(read_delivered(spark, f"{tmp_path}/resumed").select("msg_offset"), [(2,), (3,)])
+
+
+def test_live_windows_stay_open_until_the_log_is_closed(spark, tmp_path):
+    log, output = tmp_path / "log", f"{tmp_path}/live"
+    payload = '{"ts": "23:50:00", "server_id": "a", "cpu_pct": 90, "mem_pct": 90}'
+    messages = [(topic, 0, 0, NIGHT, "a", payload) for topic in ("topic-cpu", "topic-mem")]
+    write_rows(log / "first.parquet", "topic_messages", messages)
+    assert run("stream", "--log", log, "cpu-mem-alerts", output, "--tolerance", 5, 5) == 0
+    assert_rows(read_alerts(spark, output), [])
+
+    assert run("close-log", "--log", log) == 0
+    assert run("stream", "--log", log, "cpu-mem-alerts", output, "--tolerance", 5, 5) == 0
+    assert_rows(read_alerts(spark, output).select("alert"), [("High CPU + Memory stress",)] * 3)
+
+
 def test_a_subscriber_from_latest_gets_only_later_messages_and_only_once(spark, tmp_path):
     log, output = tmp_path / "log", tmp_path / "output"
     for offset in range(3):

@@ -16,6 +16,7 @@ from rackpulse.plans.alerting.incremental import HourlyAlertTable, upsert_alert_
 from rackpulse.plans.alerting.rules import rule_table_alerts
 from rackpulse.plans.history.archive import Archive, archive_landed_readings
 from rackpulse.plans.ingest.landed_lines import load_lines
+from rackpulse.session import build_session, derived_session
 from rackpulse.sources.message_log import END_TOPIC, KafkaLog, from_kafka_records, to_kafka_records
 from rackpulse.sources.outputs import write_result
 from rackpulse.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table
@@ -87,6 +88,15 @@ def test_skipped_rules_are_reported_with_their_reasons(spark, awkward_dir, caplo
     assert str(dict(enumerate(reasons, 4))) in caplog.text
 
 
+def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
+    # Asking again for a running session leaves settings in it that no session can change.
+    build_session(settings={"spark.task.maxFailures": "7"})
+    parent = derived_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    child = derived_session(parent, {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert child.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert parent.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+
+
 def cluster_session(settings: dict[str, str]):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(conf=settings, sparkContext=context)
