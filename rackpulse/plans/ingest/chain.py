@@ -40,8 +40,9 @@ class Chain:
     def run_samples(self, samples: DataFrame) -> list[Written]:
         """Run from typed samples, setting aside those with a metric that is not finite."""
         publishable = holds(all_of(is_finite(metric) for metric in METRICS))
+        unpublished = f"{self.folder}/unpublished/publication={_PUBLICATION}"
         steps = (
-            lambda: write_result(samples.where(~publishable), f"{self.folder}/unpublished"),
+            lambda: write_result(samples.where(~publishable), unpublished, replace=True),
             lambda: self.log.publish(samples.where(publishable), _PUBLICATION),
         )
         side_by_side(self.spark, steps)

@@ -13,7 +13,7 @@ from rackpulse.operators.joins import join_summary
 from rackpulse.operators.messages import decode_messages
 from rackpulse.operators.parsing import with_columns_once
 from rackpulse.session import side_by_side
-from rackpulse.sources.message_log import FolderLog, MessageLog
+from rackpulse.sources.message_log import FolderLog, MessageLog, publication_name
 from rackpulse.sources.outputs import Written, write_result
 from rackpulse.sources.tables import read_spread
 from rackpulse.sources.workspace import fresh_folder
@@ -91,8 +91,9 @@ def publish_exports(
     """Publish the good lines and set the others aside; returns what was set aside.
 
     With ``strict`` a bad line fails the job before anything is published. A folder log publishes
-    under one ``name`` only once.
+    under one ``name`` only once, and each name has its own folder below ``rejected_path``.
     """
+    name = publication_name(name)
     parsed = parse_exports(lines)
     good = parsed.where(F.col("status") == GOOD).select(*SAMPLE_FIELDS)
     rejected = parsed.where(F.col("status").isin(INCOMPLETE, BAD_NUMBER)).select(
@@ -101,7 +102,10 @@ def publish_exports(
     if strict and (bad := rejected.orderBy("file_name", "line_no").first()):
         raise ValueError(f"Cannot publish line {bad.line_no} of {bad.file_name}: {bad.status}")
     # Parsing for each write spares the cluster a cached copy of the whole input.
-    writes = (lambda: write_result(rejected, rejected_path), lambda: log.publish(good, name))
+    writes = (
+        lambda: write_result(rejected, f"{rejected_path}/publication={name}", replace=True),
+        lambda: log.publish(good, name),
+    )
     set_aside, _ = side_by_side(lines.sparkSession, writes)
     return set_aside
 

@@ -23,7 +23,8 @@ WRITE_OPTIONS = {**_FORMAT, "emptyValue": "", "lineSep": "\n"}
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> Written:
     """Write a CSV folder in place of an earlier one; ``single_file`` is for small results."""
-    return write_result(rows.repartition(1) if single_file else rows, path, "csv", WRITE_OPTIONS)
+    parts = rows.repartition(1) if single_file else rows
+    return write_result(parts, path, "csv", WRITE_OPTIONS, replace=True)
 
 
 def read_written_csv(

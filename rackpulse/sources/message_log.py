@@ -38,6 +38,13 @@ def _task_number(part_file: str) -> int:
     return int(part_file.rpartition("/")[2].split("-")[1])
 
 
+def publication_name(name: str | None) -> str:
+    """The given name, checked for use in a path, or else a new one."""
+    if name and not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"A name may hold letters, digits, '_' and '-' only: {name!r}")
+    return name or uuid.uuid4().hex
+
+
 def end_record(spark: SparkSession) -> DataFrame:
     """The one record that closes a log."""
     return spark.range(1, numPartitions=1).select(
@@ -103,7 +110,7 @@ class FolderLog(MessageLog):
         be run again.
         """
         spark = records.sparkSession
-        staging = self._staging(name or uuid.uuid4().hex)
+        staging = f"{self.path}/_appends/{publication_name(name)}"
         if not files.exists(spark, f"{staging}/_SUCCESS"):
             writer = records.write.options(maxRecordsPerFile=file_messages, **files.MARK_SUCCESS)
             writer.parquet(staging, "overwrite")
@@ -140,11 +147,6 @@ class FolderLog(MessageLog):
         reader = spark.readStream.option("maxFilesPerTrigger", self.batch_files)
         return self._of(reader.schema(MESSAGE_SCHEMA).parquet(self.path), topic_names)
 
-    def _staging(self, name: str) -> str:
-        if not re.fullmatch(r"[\w-]+", name):
-            raise ValueError(f"A name may hold letters, digits, '_' and '-' only: {name!r}")
-        return f"{self.path}/_appends/{name}"
-
     @staticmethod
     def _of(records: DataFrame, topic_names: Sequence[str] | None) -> DataFrame:
         if topic_names is None:

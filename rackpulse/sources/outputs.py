@@ -1,4 +1,4 @@
-"""Writing results. Only a folder that holds nothing but an earlier result is ever replaced."""
+"""Writing results without destroying what is already there."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from rackpulse.sources import files
 
 log = logging.getLogger(__name__)
 
-_WRITTEN_BY_SPARK = re.compile(r"_SUCCESS|_temporary|part-\d+-.*|\..*\.crc|\w+=.*")
+_WRITTEN_BY_SPARK = re.compile(r"_SUCCESS|_temporary|part-\d+-.*|\..*\.crc")
 
 
 @dataclass(frozen=True)
@@ -25,11 +25,12 @@ class Written:
     rows: int
 
 
-def ensure_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything a Spark write would not have left there."""
+def _check_target(spark: SparkSession, path: str, replace: bool) -> None:
     names = [entry.rpartition("/")[2] for entry in files.find(spark, path, "*")]
     if files.is_file(spark, path) or not all(map(_WRITTEN_BY_SPARK.fullmatch, names)):
-        raise FileExistsError(f"{path} holds something other than an earlier result")
+        raise FileExistsError(f"{path} holds other data")
+    if names and not replace:
+        raise FileExistsError(f"{path} already holds a result")
 
 
 def write_result(
@@ -38,20 +39,23 @@ def write_result(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
+    replace: bool = False,
 ) -> Written:
-    """Write rows in place of an earlier result, counting them in the same pass."""
-    ensure_replaceable(rows.sparkSession, path)
+    """Write rows to a new or empty folder, counting them in the same pass.
+
+    With ``replace`` the folder may hold the files of an earlier result, but nothing else.
+    """
+    _check_target(rows.sparkSession, path, replace)
     counted = Observation()
-    writer = rows.observe(counted, F.count("*").alias("rows")).write
-    writer = writer.options(partitionOverwriteMode="static", **(options or {}))
-    writer.save(path, file_format, "overwrite", list(partition_by))
+    writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**(options or {}))
+    writer.save(path, file_format, "overwrite" if replace else "append", list(partition_by))
     written = Written(path, counted.get["rows"])
     log.info("Wrote %d rows to %s", written.rows, written.path)
     return written
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as a Parquet table and return the stored table."""
+    """Write rows as a new Parquet table and return the stored table."""
     write_result(rows, path, partition_by=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -50,7 +50,7 @@ def export(spark, tmp_path) -> Path:
 def test_publish_land_and_judge(spark, export, tmp_path, caplog):
     log, landed, table = tmp_path / "log", tmp_path / "landed", tmp_path / "alerts"
     assert run("publish", "--log", log, export, tmp_path / "rejected") == 0
-    rejected = spark.read.parquet(f"{tmp_path}/rejected").drop("file_name")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected").drop("file_name", "publication")
     assert_rows(rejected, [(4, "bad_number", EXPORT[3])])
 
     assert run("land", "--log", log, landed) == 0
@@ -111,8 +111,8 @@ def test_a_strict_consumer_stops_at_a_message_that_a_lenient_one_sets_aside(spar
 
 
 def test_the_chain_doubles_nothing_when_run_again_and_feeds_the_reports(spark, export, tmp_path):
-    for _ in range(2):
-        assert run("chain", export, tmp_path / "chain", "--save", tmp_path / "summary") == 0
+    assert run("chain", export, tmp_path / "chain") == 0
+    assert run("chain", export, tmp_path / "chain", "--save", tmp_path / "summary") == 0
     assert read_landing(spark, f"{tmp_path}/chain/landed").count() == 8
     expected = [("cpu_mem", 'rack "b",1', 2, 0, 1, 0), ("net_disk", 'rack "b",1', 2, 1, 0, 1)]
     assert_rows(spark.read.parquet(f"{tmp_path}/summary"), expected)
@@ -129,6 +129,7 @@ def test_a_landing_group_shows_its_lag_and_can_be_resumed_from_its_commits(spark
     assert run("publish", *log, export, tmp_path / "rejected") == 0
     assert run("land", *log, tmp_path / "landed", "--group", "g", "--topics", "topic-net") == 0
     assert run("publish", *log, export, tmp_path / "rejected") == 0
+    assert spark.read.parquet(f"{tmp_path}/rejected").count() == 2
 
     assert run("lag", *log, commits, "--save", tmp_path / "lag") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/lag"), [("g", "topic-net", 0, 2, 4, 2)])

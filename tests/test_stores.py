@@ -68,10 +68,17 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     notes.write_text("keep")
     for path in (tmp_path, notes):
         with pytest.raises(FileExistsError):
-            write_result(spark.range(1), str(path))
+            write_result(spark.range(1), str(path), replace=True)
     assert notes.read_text() == "keep"
 
 
+def test_an_earlier_result_stays_unless_it_is_to_be_replaced(spark, tmp_path):
+    assert write_result(spark.range(2), str(tmp_path)).rows == 2
+    with pytest.raises(FileExistsError):
+        write_result(spark.range(1), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
 def test_malformed_lines_are_kept_aside_and_named_in_strict_mode(spark, tmp_path):
     # The damaged line is made up for the test.
     texts = ["ts,server_id,cpu_pct", "10:00:00,a,1", "10:00:05,a,high"]
