@@ -63,11 +63,12 @@ def round_binary(value: Column, digits: int = 2) -> Column:
         raise ValueError(f"digits must lie between 0 and {_MAX_BINARY_DIGITS}, not {digits}")
     scale = 10.0**digits
     size = F.abs(value)
-    fraction = size % 1.0
+    whole = F.floor(size)
+    fraction = size - whole
     high = fraction * _SPLITTER - (fraction * _SPLITTER - fraction)
     below = F.floor(fraction * scale)
     beyond_midpoint = (high * scale - (below + 0.5)) + (fraction - high) * scale
-    units = (size - fraction) * scale + below + (beyond_midpoint >= 0).cast("int")
+    units = whole * scale + below + (beyond_midpoint >= 0).cast("int")
     rounded = F.signum(value) * units / scale
     return F.when(size < _MAX_EXACT_INTEGER / scale, rounded).otherwise(value)
 

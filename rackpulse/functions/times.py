@@ -101,6 +101,4 @@ def dated_instant_us(text: Column | str) -> Column:
 
 def clock_text(micros: Column | str) -> Column:
     """An instant's time of day as ``HH:mm:ss``."""
-    since_midnight = F.pmod(_column(micros), DAY)
-    parts = (F.floor(since_midnight / unit) % 60 for unit in (HOUR, MINUTE, SECOND))
-    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+    return F.substring(as_timestamp(micros).cast("string"), 12, 8)

@@ -13,6 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INITIAL_PARTITIONS_PER_CORE = 16
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def size_shuffles(spark: SparkSession) -> None:
+    """Fit the number of shuffle partitions to the cores, unless it was chosen.
+
+    On a cluster shuffles start fine-grained, and adaptive execution merges what turns out small.
+    """
+    if spark.conf.get(_PARTITIONS, None) or spark.conf.get(_INITIAL_PARTITIONS, None):
+        return
+    cores = spark.sparkContext.defaultParallelism
+    if is_one_machine(spark):
+        spark.conf.set(_PARTITIONS, 2 * cores)
+    else:
+        spark.conf.set(_INITIAL_PARTITIONS, max(2_000, _INITIAL_PARTITIONS_PER_CORE * cores))
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,7 +50,9 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    size_shuffles(spark)
+    return spark
 
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

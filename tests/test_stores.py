@@ -16,7 +16,7 @@ from rackpulse.plans.alerting.incremental import HourlyAlertTable, upsert_alert_
 from rackpulse.plans.alerting.rules import rule_table_alerts
 from rackpulse.plans.history.archive import Archive, archive_landed_readings
 from rackpulse.plans.ingest.landed_lines import load_lines
-from rackpulse.session import build_session, derived_session
+from rackpulse.session import build_session, derived_session, size_shuffles
 from rackpulse.sources.message_log import END_TOPIC, KafkaLog, from_kafka_records, to_kafka_records
 from rackpulse.sources.outputs import write_result
 from rackpulse.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table
@@ -104,9 +104,27 @@ def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
     assert parent.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
 
 
+class Settings(dict):
+    set = dict.__setitem__
+
+
 def cluster_session(settings: dict[str, str]):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    """A stand-in for a session on a cluster of 4,000 cores."""
+    context = SimpleNamespace(
+        master="yarn", defaultParallelism=4_000, getCheckpointDir=lambda: None, setCheckpointDir=str
+    )
+    return SimpleNamespace(conf=Settings(settings), sparkContext=context)
+
+
+def test_shuffles_grow_with_the_cluster_unless_their_size_was_chosen():
+    unset, chosen = cluster_session({}), cluster_session({"spark.sql.shuffle.partitions": "50"})
+    size_shuffles(unset)
+    size_shuffles(chosen)
+    assert unset.conf == {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 64_000,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    assert chosen.conf == {"spark.sql.shuffle.partitions": "50"}
 
 
 def test_a_cluster_must_name_its_shared_folder():
