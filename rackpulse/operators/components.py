@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackpulse.operators.joins import sized
+from rackpulse.operators.joins import broadcast_if_small, sized
+from rackpulse.sources.workspace import write_step
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's ``leader``: the first of itself and its neighbours in this step's order."""
+    """Each ``member``'s ``leader``: the first of it and its neighbours in this step's order."""
     ends = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in "ab")
     leader = F.min(F.least(*ends))["node"].alias("leader")
     return edges.groupBy(F.col("a").alias("member")).agg(leader)
@@ -17,25 +18,28 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column with their leaders; finished components have none."""
-    joined = rows.join(leaders.withColumnRenamed("member", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    joined = rows.join(leaders.toDF(column, "_next"), column, "left")
+    return joined.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of its members, for each node of the links ``a`` to ``b``.
 
     Every step merges nodes into their leaders and removes a constant share of them, so even a
-    chain takes a logarithmic number of steps. Each step's tables are checkpointed.
+    chain takes a logarithmic number of steps. The steps' leaders are then put together from the
+    last and smallest table back to the first, so all nodes are joined only once.
     """
     directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     is_link = F.col("a") != F.col("b")
-    edges = sized(links.where(is_link).select(F.inline(directions)).distinct())
-    labels = edges.rows.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    step = 0
-    while edges.count:
-        leaders = sized(_leaders(edges.rows, step)).for_join()
-        labels = _follow(labels, "component", leaders)
-        contracted = _follow(_follow(edges.rows, "a", leaders), "b", leaders)
-        edges = sized(contracted.where(is_link).distinct())
-        step += 1
-    return labels.select("node", "component")
+    edges = write_step(links.where(is_link).select(F.inline(directions)).distinct())
+    steps = []
+    while not (steps and edges.isEmpty()):
+        steps.append(sized(_leaders(edges, len(steps))))
+        leaders = steps[-1].for_join()
+        contracted = _follow(_follow(edges, "a", leaders), "b", leaders)
+        edges = write_step(contracted.where(is_link).distinct())
+
+    labels, size = steps[-1].rows, steps[-1].size
+    for step in reversed(steps[:-1]):
+        labels, size = _follow(step.rows, "leader", broadcast_if_small(labels, size)), step.size
+    return labels.toDF("node", "component")

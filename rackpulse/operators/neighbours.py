@@ -2,7 +2,8 @@
 
 Space is cut, level by level, at quantiles of each crowded cell's widest axis until every cell is
 small. A point is first compared with its own cell, which bounds how far its neighbours can be, and
-then with just those other cells that lie within that distance.
+then with just those other cells that lie within that distance. A cell is named by its path, such
+as ``root/3/0``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from rackpulse.functions.numbers import add_up
 from rackpulse.operators.joins import join_summary, sized
 from rackpulse.operators.skew import top_rows
-from rackpulse.sources.workspace import materialize
+from rackpulse.sources.workspace import materialize, write_step
 
 _FAN_OUT = 8
 _QUERY_BLOCK = 256
@@ -100,16 +101,16 @@ def _divide(
     targets: DataFrame, dimensions: int, cell_size: int
 ) -> tuple[DataFrame, Sequence[DataFrame]]:
     """The targets in their final cells, and each level's splits."""
-    levels = []
+    targets, levels = materialize(targets), []
     while True:
-        targets = materialize(targets)
         splits = sized(_splits(targets, dimensions, cell_size))
         if not splits.count:
             return targets, levels
         levels.append(splits.for_join())
         # A crowded cell holds enough neighbours, so its diameter bounds its points' search.
         moved = _descend(targets, levels[-1], reach=F.lit(0.0))
-        targets = moved.withColumn("radius", F.least("radius", "diameter")).select(*targets.columns)
+        bounded = moved.withColumn("radius", F.least("radius", "diameter"))
+        targets = write_step(bounded.select(*targets.columns))
 
 
 def nearest_neighbours(
@@ -125,7 +126,7 @@ def nearest_neighbours(
         F.col("id").alias("peer"),
         "vector",
         (F.col("place") == 1).alias("asks"),
-        F.lit("").alias("cell"),
+        F.lit("root").alias("cell"),
         F.lit(None).cast("double").alias("radius"),
     )
     targets, levels = _divide(firsts, dimensions, max(cell_size, k + 1))
@@ -138,7 +139,7 @@ def nearest_neighbours(
         reaching = queries.join(found.groupBy("vector").agg(farthest), "vector").select(
             "vector",
             F.col("cell").alias("home"),
-            F.lit("").alias("cell"),
+            F.substring_index("cell", "/", 1).alias("cell"),
             (F.least("radius", "farthest") * _SLACK).alias("reach"),
         )
         for splits in levels:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.logic import holds
@@ -21,9 +21,9 @@ from rackpulse.sources.workspace import materialize
 def onset_slots(
     readings: DataFrame, metric: str, limit: float, quiet_seconds: int = 60, slot_seconds: int = 10
 ) -> DataFrame:
-    """Per server, the sorted ``slots`` in which it exceeds the limit after a quiet stretch.
+    """The ``server_id`` and ``start_us`` of each slot with a breach after a quiet stretch.
 
-    Onsets lie more than ``quiet_seconds`` apart, which bounds the array by the time span.
+    A server's onsets lie more than ``quiet_seconds`` apart, so the time span bounds their number.
     """
     if quiet_seconds < slot_seconds:
         raise ValueError("The quiet stretch must be at least one slot long")
@@ -34,9 +34,45 @@ def onset_slots(
         .agg(F.min("event_us").alias("first_us"), F.max("event_us").alias("last_us"))
         .withColumn("is_onset", ~holds(since_last_us <= quiet_seconds * SECOND))
         .where("is_onset")
+        .select("server_id", "start_us")
+    )
+
+
+def _with_leaders(onsets: DataFrame, min_shared: int) -> DataFrame:
+    """Per server, the ``slots`` that others have too, rarest first, and its ``leader``.
+
+    Of the servers with the same ``min_shared`` commonest slots, the one with most slots leads.
+    """
+    hits = onsets.groupBy("start_us").count().where(F.col("count") > 1)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "start_us")))["start_us"]
+    servers = materialize(
+        join_summary(onsets, hits, ["start_us"])
         .groupBy("server_id")
-        .agg(F.sort_array(F.collect_list("start_us")).alias("slots"))
+        .agg(rarest_first.alias("slots"))
+        .where(F.size("slots") >= min_shared)
+        .withColumn("commonest", F.slice("slots", -min_shared, min_shared))
     )
+    leader = F.max(F.struct(F.size("slots"), "server_id", "slots")).alias("leader")
+    return join_summary(servers, servers.groupBy("commonest").agg(leader), ["commonest"])
+
+
+def _grow(sets: DataFrame, choices: Column) -> DataFrame:
+    """Add each of the first ``choices`` slots to ``shared``, keeping the slots that follow it."""
+    return sets.select("*", F.posexplode(F.slice("slots", 1, choices))).select(
+        "server_id",
+        F.array_append("shared", F.col("col")).alias("shared"),
+        F.slice("slots", F.col("pos") + 2, F.size("slots")).alias("slots"),
+    )
+
+
+def _held_by_several(sets: DataFrame) -> DataFrame:
+    """The sets that more than one server has, each with its ``first_holder``."""
+    holders = (
+        sets.groupBy("shared")
+        .agg(F.count("*").alias("holders"), F.min("server_id").alias("first_holder"))
+        .where(F.col("holders") > 1)
+    )
+    return join_summary(sets, holders, ["shared"])
 
 
 def shared_onset_links(onsets: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -45,29 +81,23 @@ def shared_onset_links(onsets: DataFrame, min_shared: int = 3) -> DataFrame:
     A flood that hits n servers has n² pairs, so servers are never paired. Those with the same
     ``min_shared`` slots are all linked to the first of them. These sets of slots are grown one slot
     at a time, and a set that only one server has is not grown further (as in Apriori).
+
+    A server is linked to its leader anyway, so it skips sets that lie within the leader's slots.
+    Servers that the same floods hit again and again therefore grow hardly any.
     """
     if min_shared < 1:
         raise ValueError("Linked servers must share at least one onset")
-    sets = onsets.select("server_id", F.array().cast("array<bigint>").alias("shared"), "slots")
-    for still_needed in reversed(range(min_shared)):
-        grown = (
-            sets.where(F.size("slots") > still_needed)
-            .select("*", F.posexplode(F.slice("slots", 1, F.size("slots") - still_needed)))
-            .select(
-                "server_id",
-                F.array_append("shared", F.col("col")).alias("shared"),
-                F.slice("slots", F.col("pos") + 2, F.size("slots")).alias("slots"),
-            )
-        )
-        holders = (
-            grown.groupBy("shared")
-            .agg(F.count("*").alias("holders"), F.min("server_id").alias("first_holder"))
-            .where(F.col("holders") > 1)
-        )
-        sets = join_summary(grown, holders, ["shared"])
-        if still_needed:
-            sets = materialize(sets.select(*grown.columns))
-    return sets.select(F.col("server_id").alias("a"), F.col("first_holder").alias("b"))
+    servers = _with_leaders(onsets, min_shared)
+    last_own_slot = F.try_element_at(F.array_except("slots", "leader.slots"), F.lit(-1))
+    first_choices = F.when(F.col("server_id") == F.col("leader.server_id"), F.size("slots"))
+    first_choices = first_choices.otherwise(F.array_position("slots", last_own_slot).cast("int"))
+
+    sets = _grow(servers.withColumn("shared", F.array().cast("array<bigint>")), first_choices)
+    for size in range(1, min_shared):
+        sets = sets.where(F.size("slots") >= min_shared - size)
+        sets = _grow(sets if size == 1 else _held_by_several(sets), F.size("slots"))
+    by_set = _held_by_several(sets).select("server_id", "first_holder").toDF("a", "b")
+    return by_set.union(servers.select("server_id", F.col("leader.server_id").alias("b")))
 
 
 def flood_groups(
@@ -81,8 +111,7 @@ def flood_groups(
     members = materialize(
         connected_components(shared_onset_links(onsets, min_shared))
         .withColumnRenamed("node", "server_id")
-        .join(onsets, "server_id")
-        .select("server_id", "component", F.size("slots").cast("long").alias("onsets"))
+        .join(onsets.groupBy("server_id").agg(F.count("*").alias("onsets")), "server_id")
     )
     groups = members.groupBy("component").agg(
         F.min("server_id").alias("group_name"), F.count("*").alias("group_size")

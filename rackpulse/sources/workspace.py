@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackpulse.session import is_one_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rackpulse-")
     if context.getCheckpointDir() is None:
@@ -35,3 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_step(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops that join each step's rows with a summary of them.
+
+    A checkpoint keeps Spark's estimate of its size. Such a loop multiplies that by itself at every
+    step, until the number is too long to plan with. A written table has its real size.
+    """
+    path = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

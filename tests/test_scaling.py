@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +18,13 @@ from rackpulse.operators.components import connected_components
 from rackpulse.operators.messages import message_sides
 from rackpulse.operators.neighbours import nearest_neighbours
 from rackpulse.operators.quantiles import histogram_percentiles
+from rackpulse.plans.alerting.floods import shared_onset_links
 from rackpulse.plans.alerting.jobs import alert_table
 from rackpulse.session import derived_session
-from rackpulse.sources.tables import read_alert_inputs, read_table
+from rackpulse.sources.tables import MESSAGE_SCHEMA, read_alert_inputs, read_table
 from rackpulse.sql_definitions import sql_definition
-from tests.awkward_tables import read_rows, write_rows
+from rackpulse.streaming.replay import replay
+from tests.awkward_tables import NIGHT, read_rows, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, frame, rows_of
 from tests.running_ahead import run_ahead
 
@@ -96,6 +100,20 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     assert len(list(table.iterdir())) == 6
 
 
+def test_a_replay_divides_the_copies_of_one_message_between_its_files(spark, tmp_path):
+    copies = frame(spark, MESSAGE_SCHEMA, [("topic-cpu", 0, 0, NIGHT, None, None)] * 3000)
+    log = replay(copies.coalesce(1), str(tmp_path)).log
+    sizes = [rows for _, rows in rows_of(log.snapshot(spark).groupBy(F.input_file_name()).count())]
+    assert sum(sizes) == 3000 and max(sizes) < 1500
+
+
+def test_repeats_are_thinned_out_before_any_shuffle_and_no_key_is_lost(spark):
+    key = F.when(F.col("id") % 1000 == 0, F.col("id")).otherwise(-1).cast("string")
+    rows = spark.range(100_000, numPartitions=2).withColumn("key", key)
+    kept = [key for _, key in rows_of(skew.thin_out_repeats(rows, ["key"]))]
+    assert len(set(kept)) == 101 and kept.count("-1") == 10
+
+
 def test_histogram_percentiles_equal_those_of_the_sorted_values(spark):
     rng = random.Random(1)
     draws = {
@@ -135,7 +153,8 @@ def test_running_totals_carry_across_blocks_and_leave_out_ties(spark):
 
 
 def test_components_follow_long_chains_and_stars(spark):
-    chain = [f"link-{number}" for number in range(60)]
+    # Long enough for about twenty steps, which must not make planning any slower.
+    chain = [f"link-{number}" for number in range(3000)]
     star = [f"ray-{number}" for number in range(30)]
     links = [*zip(chain, chain[1:]), *((ray, star[0]) for ray in star), ("alone", "alone")]
     members = defaultdict(set)
@@ -144,6 +163,27 @@ def test_components_follow_long_chains_and_stars(spark):
     assert sorted(members.values(), key=len) == [set(star), set(chain)]
 
 
+def groups_of(links: Iterable[tuple]) -> set[frozenset]:
+    groups = set()
+    for ends in map(frozenset, links):
+        touched = {group for group in groups if group & ends}
+        groups = groups - touched | {ends.union(*touched)}
+    return {group for group in groups if len(group) > 1}
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 3, 4])
+def test_flood_links_connect_the_same_servers_as_all_pairs_would(spark, min_shared):
+    rng = random.Random(min_shared)
+    slots = {}
+    for number in range(400):
+        own = rng.choices(range(20), weights=range(1, 21), k=rng.randint(1, min_shared + 3))
+        slots[f"s{number}"] = {100 * (number % 20) + slot for slot in own}
+    pairs = [(a, b) for a, b in combinations(slots, 2) if len(slots[a] & slots[b]) >= min_shared]
+    rows = [(server, slot) for server, own in slots.items() for slot in own]
+    links = shared_onset_links(frame(spark, "server_id string, start_us bigint", rows), min_shared)
+    assert groups_of(rows_of(links)) == groups_of(pairs)
+
+
 def test_neighbours_in_other_cells_are_found_exactly(spark):
     rng = random.Random(1)
     vectors = [(rng.randrange(30) / 4, rng.randrange(300) / 4) for _ in range(200)]
