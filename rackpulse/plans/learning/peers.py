@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -21,6 +22,12 @@ from rackpulse.sources.workspace import fresh_folder, materialize
 
 _AXES = range(len(LIMITS))
 
+# Clear-cut classes are found by any of a few seeds. If more than this share of the spread stays
+# within the clusters, k-means has many local optima and further seeds are tried.
+_CLEAR_CUT_SHARE = 0.18
+_FIRST_SEEDS = range(3)
+_FURTHER_SEEDS = range(3, 15)
+
 
 def load_profiles(samples: DataFrame, min_rows: int = 10) -> DataFrame:
     """Per server, its complete ``readings`` and its ``profile`` of medians divided by limits."""
@@ -44,8 +51,36 @@ def closest_peers(profiles: DataFrame, peers: int = 5) -> DataFrame:
     return nearest.withColumnsRenamed({"id": "server_id", "peer": "peer_id"})
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 5, restarts: int = 3) -> DataFrame:
-    """Add ``cluster_no`` by k-means, keeping the tightest of several seeded runs.
+@dataclass(frozen=True, order=True)
+class _Fit:
+    """A k-means model, ordered by its empty clusters and then by its squared distances."""
+
+    unfilled: int
+    cost: float
+    model: KMeansModel = field(compare=False)
+
+
+def _best_model(weighted: DataFrame, clusters: int, spread: float) -> KMeansModel:
+    """Of several seeded k-means runs, the tightest among those that fill the most clusters."""
+
+    def fit(seed: int) -> _Fit:
+        search = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, weightCol="count")
+        # Far outliers take a seeding step each, so fewer steps could leave clusters unfilled.
+        model = search.setInitSteps(clusters).setPredictionCol("cluster_no").fit(weighted)
+        unfilled = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return _Fit(unfilled, model.summary.trainingCost, model)
+
+    def fit_all(seeds: range) -> list[_Fit]:
+        return side_by_side(weighted.sparkSession, (partial(fit, seed) for seed in seeds))
+
+    best = min(fit_all(_FIRST_SEEDS))
+    if best.unfilled or best.cost > _CLEAR_CUT_SHARE * spread:
+        best = min(best, *fit_all(_FURTHER_SEEDS))
+    return best.model
+
+
+def assign_clusters(profiles: DataFrame, clusters: int = 5) -> DataFrame:
+    """Add ``cluster_no`` by k-means.
 
     With no more distinct profiles than clusters, each profile is a cluster of its own.
     """
@@ -56,20 +91,9 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5, restarts: int = 3) -
             listed = F.lit(few).cast("array<array<double>>")
             number = F.array_position(listed, F.col("profile")) - 1
             return profiles.withColumn("cluster_no", number.cast("int"))
-
-        def fit(seed: int) -> KMeansModel:
-            search = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, weightCol="count")
-            # Far outliers take a seeding step each, so fewer steps could leave clusters unfilled.
-            return search.setInitSteps(clusters).setPredictionCol("cluster_no").fit(weighted)
-
-        runs = (partial(fit, seed) for seed in range(restarts))
-        best = min(side_by_side(profiles.sparkSession, runs), key=_shortcomings)
-    return best.transform(profiles.withColumn("features", features)).drop("features")
-
-
-def _shortcomings(model: KMeansModel) -> tuple[int, float]:
-    """Orders models by how many clusters they fill, then by their squared distances."""
-    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+        variance = add_up(F.var_pop(F.col("profile")[axis]) for axis in _AXES)
+        model = _best_model(weighted, clusters, profiles.agg(variance * F.count("*")).first()[0])
+    return model.transform(profiles.withColumn("features", features)).drop("features")
 
 
 def cluster_centres(assigned: DataFrame) -> DataFrame:
