@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.operators.joins import broadcast_if_small, sized
 from rackpulse.sources.workspace import write_step
 
+# Links often lead to a group's least member. The nodes' own order contracts such a star at once,
+# where a random one takes a step for each halving of it, so the first steps use that order.
+_ORDERED_STEPS = 2
+
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each ``member``'s ``leader``: the first of it and its neighbours in this step's order."""
-    ends = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in "ab")
-    leader = F.min(F.least(*ends))["node"].alias("leader")
+
+    def rank(end: str) -> Column:
+        lot = F.lit(0) if step < _ORDERED_STEPS else F.xxhash64(end, F.lit(step))
+        return F.struct(lot.alias("lot"), F.col(end).alias("node"))
+
+    leader = F.min(F.least(rank("a"), rank("b")))["node"].alias("leader")
     return edges.groupBy(F.col("a").alias("member")).agg(leader)
 
 
