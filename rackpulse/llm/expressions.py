@@ -1,4 +1,4 @@
-"""Building blocks for the operators that are written in column expressions alone."""
+"""Building blocks that are written in DataFrame operations alone."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.operators.skew import fold_preceding
+from rackpulse.sources.workspace import write_step
 
 # A character of a word: anything but a space, tab, line end, vertical tab or form feed.
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -29,6 +30,17 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate over their keys, of which one may hold any share of the rows.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, not if one
+    is still being aggregated. So the totals are written first. They are never broadcast.
+    """
+    return rows.join(write_step(totals).hint("merge"), keys, how)
+
+
 def numbered(
     rows: DataFrame,
     name: str,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.llm.documents import with_originals
-from rackpulse.llm.expressions import WORD_CHARACTER, indexes, let
+from rackpulse.llm.expressions import WORD_CHARACTER, indexes, join_totals, let
 from rackpulse.llm.text_measures import filled_lines
 from rackpulse.sources.workspace import write_step
 
@@ -55,7 +55,7 @@ def _repeated_windows(fingerprints: DataFrame, size: int) -> DataFrame:
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
     around, shift = F.col("around"), F.col("shift")
     extensions = write_step(
-        fingerprints.join(shared, "fingerprint", "left_semi")
+        join_totals(fingerprints, shared, "fingerprint", "left_semi")
         .withColumn("shift", F.explode(indexes(F.size(around) - (size - 1))))
         .where(F.col("top") + _winner(around, shift, size) == F.col("place"))
         .select(
@@ -66,7 +66,7 @@ def _repeated_windows(fingerprints: DataFrame, size: int) -> DataFrame:
     )
     match = ["fingerprint", "extension"]
     earliest = extensions.groupBy(*match).agg(F.min("at").alias("earliest"))
-    later = extensions.join(earliest, match).where(F.col("at") > F.col("earliest"))
+    later = join_totals(extensions, earliest, match).where(F.col("at") > F.col("earliest"))
     return later.groupBy("at.doc_id").agg(F.collect_list("at.start").alias("starts"))
 
 

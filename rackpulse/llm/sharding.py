@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackpulse.llm.documents import pick
-from rackpulse.llm.expressions import numbered
+from rackpulse.llm.expressions import join_totals, numbered
 from rackpulse.sources.workspace import write_step
 
 Route = tuple[int, int]
@@ -168,7 +168,7 @@ def assign_shards(
     total = ids.count()
     known = pick(links, doc_id="long", link="long").dropna().join(ids, "doc_id").distinct()
     shared = known.groupBy("link").count().where(F.col("count") > 1)
-    members = write_step(known.join(shared, "link", "left_semi"))
+    members = write_step(join_totals(known, shared, "link", "left_semi"))
     placed, room = _propagate(members, _even_split(total, shards), iterations)
 
     loose = numbered(ids.join(placed, "doc_id", "left_anti"), "place", [], ["doc_id"], total)
