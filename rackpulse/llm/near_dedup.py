@@ -26,6 +26,7 @@ from rackpulse.llm.darts import dart_signature, unit_regions
 from rackpulse.llm.documents import texts_of
 from rackpulse.llm.words import Words
 from rackpulse.operators.components import connected_components
+from rackpulse.operators.joins import sized
 from rackpulse.sources.workspace import write_step
 
 _SIGNED = "doc_id bigint, content binary, load bigint, keys array<bigint>"
@@ -140,7 +141,9 @@ def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         leaders = ids[_leaders(sets, similarity.threshold)]
         return pa.table([ids, leaders, _loads(sets), keys], schema=schema)
 
-    parts = seats.select("pivot", "part", "unfinished", "doc_id").join(texts, "doc_id")
+    # Seats that measure small are broadcast, so that texts without one are not shuffled at all.
+    seated = sized(seats.select("pivot", "part", "unfinished", "doc_id"))
+    parts = texts.join(seated.for_join(), "doc_id")
     return write_step(parts.groupBy("pivot", "part").applyInArrow(compare, _COMPARED))
 
 
