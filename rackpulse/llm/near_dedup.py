@@ -122,10 +122,20 @@ def _prefix(regions: np.ndarray, pivot: np.ndarray, threshold: float) -> np.ndar
     return ordered[: len(regions) - int(threshold * len(regions)) + 1]
 
 
+def _prefix_keys(
+    sets: list[np.ndarray], leaders: np.ndarray, salt: np.ndarray, threshold: float
+) -> list[np.ndarray]:
+    """For each leader, the distinct prefix regions of all the sets it leads; for others none."""
+    prefixes = [_prefix(regions, sets[0], threshold) for regions in sets]
+    keys = (np.concatenate(prefixes) ^ salt).view(np.int64)
+    holders = np.repeat(leaders, [len(prefix) for prefix in prefixes])
+    return [np.unique(keys[holders == member]) for member in range(len(sets))]
+
+
 def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the documents of each ``pivot`` and ``part``, and give each its ``leader`` there.
 
-    Where the seats are marked ``unfinished``, each document also gets the keys of its prefix.
+    Only where the seats are marked ``unfinished`` are the ``keys`` of the prefixes not null.
     """
     schema = arrow_schema(_COMPARED)
 
@@ -133,13 +143,10 @@ def _compare(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         part = part.sort_by("doc_id")
         ids = part["doc_id"].to_numpy()
         sets = _shingle_sets(utf8_texts(part), similarity.shingle_words)
-        keys = [None] * len(sets)
+        leaders, keys = _leaders(sets, similarity.threshold), [None] * len(sets)
         if part["unfinished"][0].as_py():
-            salt = mix(ids[:1].view(np.uint64))
-            prefixes = (_prefix(regions, sets[0], similarity.threshold) for regions in sets)
-            keys = [(prefix ^ salt).view(np.int64) for prefix in prefixes]
-        leaders = ids[_leaders(sets, similarity.threshold)]
-        return pa.table([ids, leaders, _loads(sets), keys], schema=schema)
+            keys = _prefix_keys(sets, leaders, mix(ids[:1].view(np.uint64)), similarity.threshold)
+        return pa.table([ids, ids[leaders], _loads(sets), keys], schema=schema)
 
     # Seats that measure small are broadcast, so that texts without one are not shuffled at all.
     seated = sized(seats.select("pivot", "part", "unfinished", "doc_id"))
@@ -232,8 +239,10 @@ def near_duplicate_classes(
     classes = _merge(classes, compared.select("doc_id", "leader").toDF("a", "b"))
 
     unfinished = compared.dropna(subset="keys")
-    if unfinished.isEmpty() or (members := _groups(unfinished.join(classes, "doc_id"))).isEmpty():
+    if unfinished.isEmpty() or (leaders := _groups(unfinished.join(classes, "doc_id"))).isEmpty():
         return classes
+    leaders = leaders.select("pivot", F.col("doc_id").alias("leader"), "class_id")
+    members = write_step(leaders.join(unfinished, "leader").drop("leader", "keys").distinct())
     compared = _compare(_tiles(members, slice_load), texts, similarity)
     links = compared.join(classes.toDF("doc_id", "a"), "doc_id")
     return _merge(classes, links.join(classes.toDF("leader", "b"), "leader"))
