@@ -24,6 +24,7 @@ from rackpulse.llm.arrays import bounds_of, mix, mix_with, portions, window_hash
 from rackpulse.llm.batches import PORTION_BYTES, Columns, arrow_schema, map_texts, utf8_texts
 from rackpulse.llm.darts import dart_signature, unit_regions
 from rackpulse.llm.documents import texts_of
+from rackpulse.llm.expressions import join_totals
 from rackpulse.llm.words import Words
 from rackpulse.operators.components import connected_components
 from rackpulse.operators.joins import sized
@@ -162,7 +163,7 @@ def _groups(keyed: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("pivot"), (F.min("class_id") < F.max("class_id")).alias("mixed"))
         .where("mixed")
     )
-    members = entries.join(pivots, "key").select("pivot", "doc_id", "class_id", "load")
+    members = join_totals(entries, pivots, "key").select("pivot", "doc_id", "class_id", "load")
     return write_step(members.distinct())
 
 
@@ -175,7 +176,7 @@ def _slices(members: DataFrame, slice_load: int) -> DataFrame:
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load") / slice_load).alias("slices"))
     everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
     parts = F.when(F.col("doc_id") == F.col("pivot"), everywhere)
-    return members.join(sizes, "pivot").select(
+    return join_totals(members, sizes, "pivot").select(
         "pivot",
         "doc_id",
         F.explode(parts.otherwise(F.array(_slice_among("slices")))).alias("part"),
@@ -199,7 +200,7 @@ def _tiles(members: DataFrame, slice_load: int) -> DataFrame:
     others = F.sequence(F.when(is_inner, F.col("inner")).otherwise(0), slices - 1)
     part = F.least(own, F.col("other")) * slices + F.greatest(own, F.col("other"))
     return (
-        members.join(layout, "pivot")
+        join_totals(members, layout, "pivot")
         .withColumn("other", F.explode(others))
         .where(F.col("other") != own)
         .withColumns({"part": part, "unfinished": F.lit(False)})
@@ -210,7 +211,7 @@ def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Join the classes that links ``a`` to ``b`` connect, under the least of their ids."""
     components = write_step(connected_components(links))
     least = components.groupBy("component").agg(F.min("node").alias("least"))
-    renamed = components.join(least, "component").select(F.col("node").alias("class_id"), "least")
+    renamed = join_totals(components, least, "component").withColumnRenamed("node", "class_id")
     joined = classes.join(renamed, "class_id", "left")
     return write_step(joined.select("doc_id", F.coalesce("least", "class_id").alias("class_id")))
 
@@ -232,7 +233,7 @@ def near_duplicate_classes(
     texts = texts_of(docs)
     signed = write_step(_sign(texts, similarity))
     firsts = signed.groupBy("content").agg(F.min("doc_id").alias("class_id"))
-    classes = write_step(signed.join(firsts, "content").select("doc_id", "class_id"))
+    classes = write_step(join_totals(signed, firsts, "content").select("doc_id", "class_id"))
 
     distinct = signed.join(classes.where(F.col("doc_id") == F.col("class_id")), "doc_id")
     compared = _compare(_slices(_groups(distinct), slice_load), texts, similarity)
