@@ -46,8 +46,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         length = F.when(is_changed, F.length("text").cast(docs.schema["n_chars"].dataType))
         row = row.withField("n_chars", length.otherwise(F.col("original.n_chars")))
     stays = ~is_changed | F.col("text").rlike(WORD_CHARACTER)
-    # Unlike a filter, a generator is not pushed down to where it would clean each text again.
-    return remove_repeated_lines(docs).select(F.inline(F.when(stays, F.array(row))))
+    return remove_repeated_lines(docs).where(stays).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
