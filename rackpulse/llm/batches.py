@@ -20,6 +20,11 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 # Work on a text takes tens of bytes for each of its bytes, and is fastest inside the caches.
 PORTION_BYTES = 1 << 18
 
+# Spark's batches of 10,000 rows suit narrow tables. Of documents they are tens of megabytes, which
+# the JVM and the Python worker each hold outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema in which tasks return these Spark columns."""
@@ -36,9 +41,11 @@ def map_texts(
     """Call ``work`` on record batches that hold about ``portion_bytes`` of whole texts.
 
     If given, ``prepare`` runs once in each task that has rows, and ``work`` gets its result as a
-    second argument.
+    second argument. A session that has no limit in bytes for Arrow batches is given one.
     """
-    schema = arrow_schema(ddl)
+    schema, settings = arrow_schema(ddl), rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = None
@@ -48,6 +55,7 @@ def map_texts(
             sizes = pc.binary_length(batch["text"]).to_numpy()
             for first, end in portions(sizes, portion_bytes):
                 yield pa.record_batch(work(batch[first:end], *prepared), schema=schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from rackpulse.llm.arrays import bounds_of
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # How much text to encode at once: more of it has fewer distinct words per byte.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 
 # A text can be cut between two bytes if the first one's entry shares a bit with the second one's.
 _SPACE_CUT, _PUNCTUATION_CUT = 1, 2
@@ -38,10 +38,15 @@ _CUTS_BEFORE = bytes(
 
 # The Latin, Greek and Cyrillic letters end here.
 _ALPHABETS_END = 0x500
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 250_000
 _PROBE = "It's  a probe,\n\nwith 12 words: ÉTÉ; Straße!! x  y \n z.\nEnd "
 
 
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    """Each list of ids as the bytes of 32-bit numbers."""
+    return pa.array([array("I", ids).tobytes() for ids in id_lists], pa.large_binary())
+
+
 class WordEncoder:
     """A tokenizer with a bounded cache of the ids of words."""
 
@@ -51,11 +56,14 @@ class WordEncoder:
         self.tokenizer.no_padding()
         if self.tokenizer.pre_tokenizer is None:
             raise ValueError("The tokenizer does not split texts into words")
-        self._known: dict[str, bytes] = {}
+        self._forget()
         self._spelling = self._learn_spelling()
         letters = "".join(chr(code) for code in self._spelling if code != ord(" "))
         self._plain_word = f"^ ?[{letters}]+$"
 
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.string()), _packed([])
+
     def _pre_tokens(self, text: str) -> list[str]:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         normalized = text if normalizer is None else normalizer.normalize_str(text)
@@ -69,27 +77,29 @@ class WordEncoder:
                 spelling[ord(letter)] = words[0][1:-1]
         return spelling
 
-    def _encode_plain(self, words: list[str]) -> list[bytes]:
-        """Words of letters alone are spelled in bulk and go straight to the model."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        known, tokenize = self._known, self.tokenizer.model.tokenize
-        spelled = "\n".join(words).translate(self._spelling).split("\n") if words else []
-        for word in spelled:
-            if word not in known:
-                known[word] = array("I", [token.id for token in tokenize(word)]).tobytes()
-        return [known[word] for word in spelled]
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone are spelled in bulk, and new ones go straight to the model."""
+        if len(self._known_words) > _CACHED_WORDS:
+            self._forget()
+        lines = "\n".join([*words.to_numpy(False), ""]).translate(self._spelling)
+        spelled = pc.split_pattern(lines, "\n").values[:-1]
+        known, tokenize = len(self._known_words), self.tokenizer.model.tokenize
+        numbered = pa.concat_arrays([self._known_words, spelled]).dictionary_encode()
+        new_words = numbered.dictionary[known:].to_numpy(False)
+        new_ids = _packed([token.id for token in tokenize(word)] for word in new_words)
+        self._known_words = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(numbered.indices[known:])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece as the bytes of 32-bit numbers."""
         is_plain = pc.match_substring_regex(pieces, self._plain_word).to_numpy(False)
-        texts = pieces.to_numpy(False)
-        ids = np.empty(len(pieces), object)
-        ids[is_plain] = np.array(self._encode_plain(texts[is_plain].tolist()), object)
-        for place in np.flatnonzero(~is_plain):
-            encoding = self.tokenizer.encode(texts[place], add_special_tokens=False)
-            ids[place] = array("I", encoding.ids).tobytes()
-        return pa.array(ids, pa.large_binary())
+        others = _packed(
+            self.tokenizer.encode(piece, add_special_tokens=False).ids
+            for piece in pieces.filter(~is_plain).to_numpy(False)
+        )
+        ids = pa.concat_arrays([others, self._encode_plain(pieces.filter(is_plain))])
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain))
+        return ids.take(places - 1)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the UTF-8 texts, and the bounds that divide them among the texts."""
