@@ -23,6 +23,11 @@ _END_KEY = "_end_of_payload"
 _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
 
+# Everything up to the next object inside a payload, and that object with up to eight more levels.
+_NO_BRACES = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
+_NESTED_OBJECT = rf"\{{(?:{_NO_BRACES}|" * 8 + rf"\{{(?:{_NO_BRACES}" + r")*+\}" * 9
+_UP_TO_NESTED_OBJECT = rf"\G((?:\A\s*+\{{|{_NO_BRACES})*+){_NESTED_OBJECT}"
+
 
 def is_plain(payload: Column, texts: Sequence[str], numbers: Sequence[str]) -> Column:
     """Whether a payload is an object of just these texts and then these numbers; null for null."""
@@ -42,12 +47,25 @@ def plain_number(payload: Column, key: str) -> Column:
     return F.substring_index(member, "}", 1).try_cast("double")
 
 
-def _without_repeated_keys(objects: Column, keys: Iterable[str]) -> Column:
-    """A JSON array of objects with the last value of each of these keys; null if it is damaged."""
-    fields = ", ".join(f"`{key}` variant" for key in keys)
-    record = F.concat(F.lit('{"objects":'), objects, F.lit("}"))
-    typed = F.from_json(record, f"objects array<struct<{fields}>>, damaged string", _STRICT_JSON)
-    return F.when(typed["damaged"].isNull(), F.to_json(typed["objects"]))
+def _followed_by_end(text: Column, payload: Column) -> Column:
+    """A JSON array of the text and an end mark, which holds the payload's hash against forgery."""
+    end = F.concat(F.lit(f',{{"{_END_KEY}":'), F.xxhash64(payload).cast("string"), F.lit("}]"))
+    return F.concat(F.lit("["), text, end)
+
+
+def _without_repeated_keys(payload: Column, keys: Iterable[str]) -> Column:
+    """The payload and its end mark with the last value of each of these keys; null if damaged.
+
+    Nested objects are emptied, because they may repeat keys too and no field is read from them.
+    """
+
+    def read(text: Column, names: Iterable[str]) -> Column:
+        fields = ", ".join(f"`{name}` variant" for name in (*names, _END_KEY))
+        record = F.concat(F.lit('{"objects":'), _followed_by_end(text, payload), F.lit("}"))
+        return F.from_json(record, f"objects array<struct<{fields}>>, damaged string", _STRICT_JSON)
+
+    flat = read(F.regexp_replace(payload, _UP_TO_NESTED_OBJECT, "$1{}"), keys)
+    return F.when(read(payload, ())["damaged"].isNull(), F.to_json(flat["objects"]))
 
 
 def parse_payload(payload: Column, keys: Iterable[str]) -> Column:
@@ -57,17 +75,16 @@ def parse_payload(payload: Column, keys: Iterable[str]) -> Column:
     element of an array with a known second one. A variant cannot repeat a key; the rare payload
     that does is parsed again by a parser in which the last value wins.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_KEY}":true}}]'))
-    without_repeats = _without_repeated_keys(wrapped, (*keys, _END_KEY))
+    texts = _followed_by_end(payload, payload), _without_repeated_keys(payload, keys)
     return F.when(
         F.ltrim(payload, F.lit(_JSON_SPACE)).startswith("{"),
-        F.coalesce(F.try_parse_json(wrapped), F.try_parse_json(without_repeats)),
+        F.coalesce(*map(F.try_parse_json, texts)),
     )
 
 
-def is_json_object(parsed: Column) -> Column:
+def is_json_object(parsed: Column, payload: Column) -> Column:
     """Whether the payload is one JSON object and nothing else; never null."""
-    return F.try_variant_get(parsed, f"$[1].{_END_KEY}", "variant").isNotNull()
+    return F.try_variant_get(parsed, f"$[1].{_END_KEY}", "bigint").eqNullSafe(F.xxhash64(payload))
 
 
 def _value(parsed: Column, key: str, as_type: str) -> Column:

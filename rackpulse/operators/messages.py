@@ -67,11 +67,12 @@ def decode_messages(
             value = F.coalesce(value, F.when(json_type(parsed, metric).isNull(), 0.0))
         value = F.when(plain, plain_number(payload, metric)).otherwise(value)
         values[metric] = F.when(F.col("topic") == TOPIC_OF_METRIC[metric].name, value)
+    is_object = plain | is_json_object(parsed, payload)
     layouts = {topic.name: is_plain(payload, TEXT_FIELDS, topic.metrics) for topic in TOPICS}
     return (
         messages.withColumn("is_plain", holds(choose("topic", layouts)))
         .withColumn("parsed", F.when(~plain, parse_payload(payload, SAMPLE_FIELDS)))
-        .transform(with_columns_once, {"is_object": plain | is_json_object(parsed), **values})
+        .transform(with_columns_once, {"is_object": is_object, **values})
         .withColumns({name: F.when(F.col("is_object"), F.col(name)) for name in values})
     )
 

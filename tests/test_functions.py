@@ -124,6 +124,10 @@ def test_payloads_are_decoded_by_json_type(spark):
         '{"server_id": "a", "DISK_IO": 1, "agent": {"disk_io": 1}}': (True, "a", 0.0),
         '{"server_id": "a", "disk_io": 1, "disk_io": 2}': (True, "a", 2.0),
         '{"server_id": "a", "server_id": "b", "disk_io": null}': (True, "b", None),
+        '{"server_id": "}{", "disk_io": {"k": {"j": 1, "j": "}"}, "k": 2}}': (True, "}{", None),
+        '{"server_id": "a", "disk_io": {"k": 1, "k"}}': no_object,
+        '{"server_id": "a", "disk_io": 1},{"_end_of_payload":1}': no_object,
+        '{"server_id": "a", "disk_io": 1},{"_end_of_payload":1}]': no_object,
         '{"server_id": "a", "disk_io": 1} and more': no_object,
         '{"server_id": "a", "disk_io": 1}]': no_object,
         '{"server_id": "a"}, {"disk_io": 1}': no_object,
