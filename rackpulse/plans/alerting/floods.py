@@ -15,7 +15,7 @@ from rackpulse.operators.components import connected_components
 from rackpulse.operators.joins import join_summary
 from rackpulse.operators.windows import server_timeline
 from rackpulse.sources.tables import read_readings
-from rackpulse.sources.workspace import materialize
+from rackpulse.sources.workspace import materialize, write_step
 
 
 def onset_slots(
@@ -57,8 +57,13 @@ def _with_leaders(onsets: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _grow(sets: DataFrame, choices: Column) -> DataFrame:
-    """Add each of the first ``choices`` slots to ``shared``, keeping the slots that follow it."""
-    return sets.select("*", F.posexplode(F.slice("slots", 1, choices))).select(
+    """Add each of the first ``choices`` slots to ``shared``, keeping the slots that follow it.
+
+    Few rows become many, so they are first dealt over the cores.
+    """
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    grown = sets.repartition(cores).select("*", F.posexplode(F.slice("slots", 1, choices)))
+    return grown.select(
         "server_id",
         F.array_append("shared", F.col("col")).alias("shared"),
         F.slice("slots", F.col("pos") + 2, F.size("slots")).alias("slots"),
@@ -67,12 +72,15 @@ def _grow(sets: DataFrame, choices: Column) -> DataFrame:
 
 def _held_by_several(sets: DataFrame) -> DataFrame:
     """The sets that more than one server has, each with its ``first_holder``."""
-    holders = (
-        sets.groupBy("shared")
-        .agg(F.count("*").alias("holders"), F.min("server_id").alias("first_holder"))
-        .where(F.col("holders") > 1)
-    )
-    return join_summary(sets, holders, ["shared"])
+    sets = write_step(sets)
+    ends = F.min("server_id").alias("first_holder"), F.max("server_id").alias("last_holder")
+    holders = sets.groupBy("shared").agg(*ends).where("first_holder < last_holder")
+    return join_summary(sets, holders.drop("last_holder"), ["shared"])
+
+
+def _links(sets: DataFrame) -> DataFrame:
+    held = _held_by_several(sets.select("server_id", "shared"))
+    return held.select("server_id", "first_holder").toDF("a", "b")
 
 
 def shared_onset_links(onsets: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -84,6 +92,9 @@ def shared_onset_links(onsets: DataFrame, min_shared: int = 3) -> DataFrame:
 
     A server is linked to its leader anyway, so it skips sets that lie within the leader's slots.
     Servers that the same floods hit again and again therefore grow hardly any.
+
+    The last and largest step is first tried with one slot per set. The servers that this connects
+    count as one from then on, so only sets that could still join two groups are grown in full.
     """
     if min_shared < 1:
         raise ValueError("Linked servers must share at least one onset")
@@ -93,11 +104,18 @@ def shared_onset_links(onsets: DataFrame, min_shared: int = 3) -> DataFrame:
     first_choices = first_choices.otherwise(F.array_position("slots", last_own_slot).cast("int"))
 
     sets = _grow(servers.withColumn("shared", F.array().cast("array<bigint>")), first_choices)
-    for size in range(1, min_shared):
-        sets = sets.where(F.size("slots") >= min_shared - size)
-        sets = _grow(sets if size == 1 else _held_by_several(sets), F.size("slots"))
-    by_set = _held_by_several(sets).select("server_id", "first_holder").toDF("a", "b")
-    return by_set.union(servers.select("server_id", F.col("leader.server_id").alias("b")))
+    links = servers.select("server_id", "leader.server_id").toDF("a", "b")
+    if min_shared == 1:
+        return links.union(_links(sets))
+    for size in range(2, min_shared):
+        sets = _grow(sets, F.size("slots")).where(F.size("slots") >= min_shared - size)
+        sets = write_step(_held_by_several(sets).drop("first_holder"))
+
+    known = write_step(connected_components(links.union(_links(_grow(sets, F.lit(1))))))
+    merged = sets.join(known.toDF("server_id", "component"), "server_id", "left").select(
+        F.coalesce("component", "server_id").alias("server_id"), "shared", "slots"
+    )
+    return known.toDF("a", "b").union(_links(_grow(_held_by_several(merged), F.size("slots"))))
 
 
 def flood_groups(
