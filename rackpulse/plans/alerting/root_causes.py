@@ -8,10 +8,11 @@ happen all the time. The score orders suspects for an operator; it does not prov
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.functions.logic import choose
@@ -30,7 +31,7 @@ WEIGHTS = {"earliness": 0.6, "severity": 0.25, "rarity": 0.15}
 _SLOT_US = 10 * SECOND
 _BREACH_PAUSE_US = 60 * SECOND
 _STORM_REACH_US = 20 * SECOND
-_STORM_DEVIATIONS = 2
+_MAX_CHANCE = 0.05
 
 
 def find_breaches(samples: DataFrame, limits: Mapping[str, float] = LIMITS) -> DataFrame:
@@ -57,18 +58,29 @@ def find_breaches(samples: DataFrame, limits: Mapping[str, float] = LIMITS) -> D
 
 
 def find_storms(breaches: DataFrame) -> DataFrame:
-    """The slots that belong to a storm, each with the storm's first and last onset.
+    """The slots that belong to a storm, each with the storm's first and last onset and ``chance``.
 
-    A slot belongs to one if the onsets around it exceed what the day's mean rate would give by two
-    Poisson deviations. This works on one row per slot, at most 8,640 a day.
+    That is an upper bound on the probability that onsets at the day's mean rate crowd like this
+    anywhere in the day, in a slot or around one. A slot belongs to a storm if it is below 5%. This
+    works on one row per slot, at most 8,640 a day.
     """
     day = Window.partitionBy("day_us")
     timeline = day.orderBy("slot_us")
-    nearby = F.sum("onsets").over(timeline.rangeBetween(-_STORM_REACH_US, _STORM_REACH_US))
-    span_us = F.max("slot_us").over(day) - F.min("slot_us").over(day) + _SLOT_US
-    reach_us = 2 * _STORM_REACH_US + _SLOT_US
-    # The rate is taken from the rest of the day, so a lone storm is not its own background.
-    usual = (F.sum("onsets").over(day) - nearby) * reach_us / F.greatest(span_us, F.lit(reach_us))
+    slots = (F.max("slot_us").over(day) - F.min("slot_us").over(day)) / _SLOT_US + 1
+    reaches_us = (0, _STORM_REACH_US)
+
+    def chance_within(reach_us: int) -> Column:
+        nearby = F.sum("onsets").over(timeline.rangeBetween(-reach_us, reach_us))
+        width = 2 * reach_us // _SLOT_US + 1
+        # The rate is taken from the rest of the day, so a lone storm is not its own background.
+        rest = F.sum("onsets").over(day) - nearby + 1
+        usual = rest * width / F.greatest(slots, F.lit(width))
+        # The Poisson tail is below the geometric series that starts with its first term.
+        log_factorial = nearby * F.ln(nearby) - nearby + F.ln(2 * math.pi * nearby) / 2
+        first_term = F.exp(nearby * F.ln(usual) - usual - log_factorial)
+        tail = F.when(nearby > usual, first_term / (1 - usual / (nearby + 1)))
+        return tail * slots * len(reaches_us)
+
     stormy = (
         breaches.groupBy("slot_us")
         .agg(
@@ -77,8 +89,8 @@ def find_storms(breaches: DataFrame) -> DataFrame:
             F.max("onset_us").alias("last_us"),
         )
         .withColumn("day_us", floor_to("slot_us", DAY))
-        .withColumn("is_stormy", nearby > usual + _STORM_DEVIATIONS * F.sqrt(usual))
-        .where("is_stormy")
+        .withColumn("chance", F.least(*map(chance_within, reaches_us)))
+        .where(F.col("chance") < _MAX_CHANCE)
     )
     continues = F.col("slot_us") - F.lag("slot_us").over(timeline) <= _STORM_REACH_US
     storm = Window.partitionBy("day_us", "run_no")
@@ -86,6 +98,7 @@ def find_storms(breaches: DataFrame) -> DataFrame:
         "slot_us",
         F.min("first_us").over(storm).alias("storm_us"),
         F.max("last_us").over(storm).alias("storm_end_us"),
+        F.min("chance").over(storm).alias("chance"),
     )
 
 
@@ -118,6 +131,7 @@ def rank_causes(samples: DataFrame, places: int = 5) -> DataFrame:
         as_timestamp("onset_us").alias("onset"),
         "peak_ratio",
         "score",
+        F.col("chance").alias("storm_chance"),
     )
 
 

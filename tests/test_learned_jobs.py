@@ -106,3 +106,20 @@ def test_the_server_that_starts_a_storm_is_ranked_first(spark, tmp_path):
     followers = [(5, number + 1, f"web-{number}", "cpu_pct") for number in range(1, 5)]
     ranking = causes.select("servers", "place", "server_id", "metric")
     assert_rows(ranking, [(5, 1, "db", "disk_io"), *followers])
+
+
+def test_noise_holds_no_storm_but_one_planted_in_it_is_found(spark, tmp_path):
+    def breach(server: int, second: int) -> tuple:
+        ts = (EVENING + timedelta(seconds=int(second))).strftime("%H:%M:%S")
+        return (ts, f"s{server}", 99.0, 1.0, 1.0, 1.0, 1.0)
+
+    seconds = np.random.default_rng(0).integers(0, 3000, (300, 3))
+    noise = [breach(server, second) for server, own in enumerate(seconds) for second in own]
+    quiet = write_tables(tmp_path / "quiet", server_metrics=noise)
+    assert_rows(alert_root_causes(spark, quiet), [])
+
+    storm = [breach(300 + server, 1500 + server // 4) for server in range(40)]
+    stormy = write_tables(tmp_path / "stormy", server_metrics=noise + storm)
+    found = alert_root_causes(spark, stormy).select("storm_start", "storm_chance").distinct()
+    ((start, chance),) = rows_of(found)
+    assert abs((start - EVENING).total_seconds() - 1500) <= 30 and chance < 1e-6
