@@ -13,17 +13,22 @@ from rackpulse.model import WindowShape
 
 
 def incident_windows(
-    incidents: DataFrame, shape: WindowShape, day: date, keep: Sequence[str] = ()
+    incidents: DataFrame,
+    shape: WindowShape,
+    day: date,
+    keep: Sequence[str] = (),
+    origin_us: int = 0,
 ) -> DataFrame:
-    """The day's clock-aligned windows whose midpoint lies within an incident of their server.
+    """The day's windows whose midpoint lies within an incident of their server.
 
     Returns the distinct ``server_id``, ``start_us`` and ``keep`` columns, with ``in_incident`` set,
-    so that labelling is an equi-join. Incidents that lack a time are ignored.
+    so that labelling is an equi-join. Incidents that lack a time are ignored. The grid of window
+    starts runs through ``origin_us``, by default along the clock.
     """
     length_us, slide_us = shape.seconds * SECOND, shape.slide_seconds * SECOND
     first_us = F.greatest(as_micros("began_at") - length_us // 2, F.lit(epoch_us(day) - length_us))
     last_us = F.least(as_micros("ended_at") - length_us // 2, F.lit(epoch_us(day) + DAY))
-    starts = grid_between(ceil_to(first_us, slide_us), last_us, slide_us)
+    starts = grid_between(ceil_to(first_us - origin_us, slide_us) + origin_us, last_us, slide_us)
     return (
         incidents.dropna(subset=["server_id", "began_at", "ended_at"])
         .select("server_id", *keep, F.explode(starts).alias("start_us"))

@@ -1,25 +1,18 @@
-WITH windows AS (
-    SELECT 'cpu_mem' AS job, server_id, time_bucket(INTERVAL 10 SECOND, t) - back AS window_start,
-           ['CPU spike suspected', 'Memory saturation suspected', 'High CPU + Memory stress'] AS labels,
-           (avg(cpu_pct) > 83.45)::INT + 2 * (avg(mem_pct) > 78.92)::INT AS label_no
-    FROM cpu JOIN mem USING (server_id, t), steps_back
-    GROUP BY 2, 3
+WITH labels AS (
+    SELECT 'cpu_mem' AS job,
+           unnest(['CPU spike suspected', 'Memory saturation suspected', 'High CPU + Memory stress']) AS alert
     UNION ALL
-    SELECT 'net_disk', server_id, time_bucket(INTERVAL 10 SECOND, t) - back,
-           ['Possible DDoS', 'Disk thrash suspected', 'Network flood + Disk thrash suspected'],
-           (max(net_in) > 4149.79)::INT + 2 * (max(disk_io) > 1925.47)::INT
-    FROM net JOIN disk USING (server_id, t), steps_back
-    GROUP BY 2, 3
+    SELECT 'net_disk', unnest(['Possible DDoS', 'Disk thrash suspected', 'Network flood + Disk thrash suspected'])
 ),
 alerts AS (
-    SELECT job, server_id, labels[label_no] AS alert, NOT EXISTS (
+    SELECT server_id, alert, NOT EXISTS (
         FROM incident_labels i
         WHERE i.server_id = w.server_id AND window_start + INTERVAL 15 SECOND BETWEEN began_at AND ended_at
     ) AS is_false
-    FROM windows w
-    WHERE label_no > 0
+    FROM (FROM cpu_mem_windows UNION ALL BY NAME FROM net_disk_windows) w
+    WHERE alert <> '' AND window_rank BETWEEN 3 AND 722
 )
-SELECT job, alert, count(*) AS alert_windows, count(*) FILTER (is_false) AS false_windows,
-       false_windows / alert_windows AS false_share, count(DISTINCT server_id) FILTER (is_false) AS noisy_servers
-FROM alerts
+SELECT job, alert, count(is_false) AS alert_windows, count(*) FILTER (is_false) AS false_windows,
+       avg(is_false::INT) AS false_share, count(DISTINCT server_id) FILTER (is_false) AS noisy_servers
+FROM labels LEFT JOIN alerts USING (alert)
 GROUP BY 1, 2

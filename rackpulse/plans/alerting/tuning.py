@@ -22,8 +22,9 @@ from rackpulse.operators.pairing import (
 )
 from rackpulse.operators.readings import union_all
 from rackpulse.operators.verdicts import alert_label, is_judged, judge_windows
-from rackpulse.operators.windows import Anchor, sliding_windows
+from rackpulse.operators.windows import Anchor, sliding_windows, trim_by_rank
 from rackpulse.sources.tables import read_alert_inputs, read_table
+from rackpulse.sources.workspace import materialize
 
 CPU_LIMITS_TO_TRY = (70.0, 75.0, 80.0, 83.45, 90.0, 95.0)
 MEM_LIMITS_TO_TRY = (70.0, 75.0, 78.92, 85.0, 90.0)
@@ -119,18 +120,22 @@ def detection_delays(windows: DataFrame, incidents: DataFrame, spec: AlertSpec)
 
 
 def false_alarms(windows: DataFrame, incidents: DataFrame, spec: AlertSpec, day: date) -> DataFrame:
-    """Per label, the clock-aligned windows that carry it and those that no incident explains.
+    """For each of an alert's three labels, its windows and those that no incident explains.
 
-    An incident of any kind explains its server's windows whose midpoints lie within it.
+    An incident of any kind explains its server's windows whose midpoints lie within it. The windows
+    must share one grid. A label that never fires has no share.
     """
-    explained = incident_windows(incidents, spec.window, day)
-    is_false = F.isnull("in_incident")
+    raised = materialize(windows.select("server_id", "start_us", "alert").where("alert != ''"))
+    origin_us = raised.agg(F.min("start_us")).first()[0] or 0
+    explained = incident_windows(incidents, spec.window, day, origin_us=origin_us)
+    every_label = F.explode(F.lit([spec.first.label, spec.second.label, spec.both_label]))
+    labels = windows.sparkSession.range(1, numPartitions=1).select(every_label.alias("alert"))
+    is_false = F.when(F.isnotnull("start_us"), F.isnull("in_incident"))
     return (
-        windows.where(F.col("alert") != "")
-        .join(explained, ["server_id", "start_us"], "left")
+        union_all([raised.join(explained, ["server_id", "start_us"], "left"), labels])
         .groupBy(F.lit(spec.name).alias("job"), "alert")
         .agg(
-            F.count("*").alias("alert_windows"),
+            F.count("start_us").alias("alert_windows"),
             F.count_if(is_false).alias("false_windows"),
             F.avg(is_false.cast("int")).alias("false_share"),
             F.count_distinct(F.when(is_false, F.col("server_id"))).alias("noisy_servers"),
@@ -188,12 +193,13 @@ def incident_detection_delay(
 
 
 def false_alarm_rates(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """How often each of the six alerts fires outside any recorded incident."""
+    """How often each of the six alerts fires outside any incident, in the written windows."""
     incidents = read_table(spark, data_dir, "incident_labels")
 
     def of_job(spec: AlertSpec) -> DataFrame:
-        windows = judge_windows(*read_alert_inputs(spark, data_dir, spec, day), spec, Anchor.CLOCK)
-        return false_alarms(windows, incidents, spec, day)
+        windows = judge_windows(*read_alert_inputs(spark, data_dir, spec, day), spec)
+        written = trim_by_rank(windows, spec.first_rank, spec.last_rank)
+        return false_alarms(written, incidents, spec, day)
 
     return union_all(map(of_job, ALERTS))
 

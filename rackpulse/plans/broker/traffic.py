@@ -84,25 +84,27 @@ def delivery_delays(
 
 
 def sweep_drifts(messages: DataFrame, drifts: Sequence[int] = DRIFTS_TO_TRY) -> DataFrame:
-    """Per topic and tolerated drift in seconds, the usable rows that a live job would drop."""
+    """Per topic and tolerated drift in seconds, the distinct messages that a live job would drop."""
     delay_us = F.col("broker_us") - F.col("event_us")
     ahead, behind = F.col("too_far_ahead"), F.col("too_far_behind")
 
     def losses(seconds: int) -> Column:
         return F.struct(
             F.lit(seconds).alias("drift_seconds"),
-            F.count("*").alias("usable_rows"),
+            F.count("*").alias("usable_messages"),
             F.count_if(delay_us < -seconds * SECOND).alias("too_far_ahead"),
             F.count_if(delay_us > seconds * SECOND).alias("too_far_behind"),
         )
 
     return (
         message_readings(messages)
+        .select(*MESSAGE_ID, "server_id", "broker_us", "event_us")
+        .distinct()
         .groupBy("topic", "server_id")
         .agg(F.inline(F.array(*map(losses, drifts))))
         .groupBy("topic", "drift_seconds")
         .agg(
-            F.sum("usable_rows").alias("usable_rows"),
+            F.sum("usable_messages").alias("usable_messages"),
             F.sum(ahead).alias("too_far_ahead"),
             F.sum(behind).alias("too_far_behind"),
             F.count_if(ahead + behind > 0).alias("servers_affected"),
