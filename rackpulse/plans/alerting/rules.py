@@ -16,7 +16,9 @@ from rackpulse.operators.joins import broadcast_if_small, size_in_bytes
 from rackpulse.operators.readings import slot_totals
 from rackpulse.operators.verdicts import verdict
 from rackpulse.operators.windows import covering_starts
+from rackpulse.sources.outputs import write_result
 from rackpulse.sources.tables import read_samples, read_table
+from rackpulse.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +59,7 @@ def evaluate_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per valid rule, server and clock-aligned window in which the rule alerts.
 
     The samples are reduced once, to the longest panes that suit every rule, before any rule sees
-    them. Invalid rules are skipped with a warning.
+    them. Invalid rules are skipped; :func:`skipped_rules` lists them.
     """
     is_valid = _fault().isNull()
 
@@ -65,14 +67,10 @@ def evaluate_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
         fits = (F.col("window_seconds") % seconds == 0) & (F.col("slide_seconds") % seconds == 0)
         return F.bool_and(~is_valid | fits)
 
-    size, skipped_count, pane_seconds = rules.agg(
+    size, pane_seconds = rules.agg(
         size_in_bytes(rules),
-        F.count_if(~is_valid),
         first_match((suits_all(seconds), seconds) for seconds in _PANE_CHOICES).otherwise(1),
     ).first()
-    if skipped_count:
-        examples = dict(skipped_rules(rules).orderBy("rule_id").take(20))
-        log.warning("Skipping %d invalid alert rules, starting with %s", skipped_count, examples)
 
     valid = rules.where(is_valid)
     watched = F.explode(F.array_distinct(F.array("first_metric", "second_metric")))
@@ -103,7 +101,12 @@ def evaluate_rules(samples: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def rule_table_alerts(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """The alerting windows of every valid rule in the rule table."""
+def rule_table_alerts(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, output: str | None = None
+) -> DataFrame:
+    """The alerting windows of every valid rule; the other rules are written to a table."""
     rules = read_table(spark, data_dir, "alert_rules")
+    skipped = write_result(skipped_rules(rules), output or fresh_folder(spark, "skipped-rules"))
+    if skipped.rows:
+        log.warning("Skipping %d invalid alert rules, listed in %s", skipped.rows, skipped.path)
     return evaluate_rules(read_samples(spark, data_dir, day), rules)

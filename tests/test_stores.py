@@ -23,6 +23,7 @@ from rackpulse.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table
 from rackpulse.sources.versioned import VersionedTable
 from rackpulse.sources.workspace import CHECKPOINT_SETTING, shared_folder
 from rackpulse.sql_definitions import sql_definition
+from tests.awkward_tables import read_rows, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, frame
 
 
@@ -88,11 +89,16 @@ def test_malformed_lines_are_kept_aside_and_named_in_strict_mode(spark, tmp_path
     assert_rows(spark.read.parquet(str(tmp_path)), rows[2:])
 
 
-def test_skipped_rules_are_reported_with_their_reasons(spark, awkward_dir, caplog):
+def test_skipped_rules_are_reported_with_their_reasons(spark, awkward_dir, tmp_path, caplog):
+    rules = read_rows(awkward_dir, "alert_rules")
+    rules += [(rule_id, "no_such_metric", *rules[0][2:]) for rule_id in range(100, 150)]
+    output = f"{tmp_path}/skipped"
     with caplog.at_level(logging.WARNING):
-        rule_table_alerts(spark, awkward_dir)
+        rule_table_alerts(spark, write_tables(tmp_path, alert_rules=rules), output=output)
     reasons = ["unknown_metric", "unknown_aggregate", "bad_window", "bad_window", "bad_limit"]
-    assert str(dict(enumerate(reasons, 4))) in caplog.text
+    expected = [*enumerate(reasons, 4), *enumerate(["unknown_metric"] * 50, 100)]
+    assert_rows(spark.read.parquet(output), expected)
+    assert f"55 invalid alert rules, listed in {output}" in caplog.text
 
 
 def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
