@@ -2,6 +2,7 @@
 
 Ordinary servers are clipped in memory, all passes after one shuffle. Servers with too many rows
 for that are clipped by one distributed aggregation per pass. Both ways give the same result.
+A series so wide that its variance could overflow is not clipped, and has no mean or deviation.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from rackpulse.operators.skew import split_large_groups
 from rackpulse.sources.tables import read_samples
 from rackpulse.sources.workspace import materialize
 
+_MAX_RANGE = 1e140
+
 _SERIES = ["server_id", "metric"]
 _RESULT = {
     "rounds": "int",
@@ -46,14 +49,16 @@ THREE_SIGMAS = Clipping()
 
 def clip(values: np.ndarray, sigmas: float, margin: float, max_passes: int) -> tuple:
     """One series' passes that discarded something, its final counts, mean and deviation."""
+    if float(values.max()) - float(values.min()) > _MAX_RANGE:
+        return 0, len(values), 0, np.nan, np.nan
     kept, passes = values, 0
     while passes < max_passes and kept.min() < kept.max():
         inside = kept[np.abs(kept - kept.mean()) <= sigmas * kept.std() + margin]
         if len(inside) == len(kept):
             break
         kept, passes = inside, passes + 1
-    spread = kept.std() if kept.min() < kept.max() else 0.0
-    return passes, len(kept), len(values) - len(kept), kept.mean(), spread
+    baseline = (kept.mean(), kept.std()) if kept.min() < kept.max() else (kept[0], 0.0)
+    return passes, len(kept), len(values) - len(kept), *baseline
 
 
 def _clip_in_memory(samples: DataFrame, metrics: Sequence[str], rule: Clipping) -> DataFrame:
@@ -83,6 +88,7 @@ def _narrow(values: DataFrame, bounds: DataFrame, rule: Clipping) -> DataFrame:
     mean, spread = F.col("centre") + shift, F.when(least < most, F.sqrt(variance)).otherwise(0.0)
     reach = rule.sigmas * spread + rule.margin
     low, high = F.greatest(least, mean - reach), F.least(most, mean + reach)
+    is_measurable = most - least <= _MAX_RANGE
     return (
         values.join(bounds, _SERIES)
         .where(F.col("value").between(F.col("low"), F.col("high")))
@@ -90,11 +96,11 @@ def _narrow(values: DataFrame, bounds: DataFrame, rule: Clipping) -> DataFrame:
         .agg(
             kept.alias("kept"),
             (F.col("total") - kept).alias("discarded"),
-            mean.alias("baseline_mean"),
-            spread.alias("baseline_sd"),
+            F.when(is_measurable, mean).alias("baseline_mean"),
+            F.when(is_measurable, spread).alias("baseline_sd"),
             low.alias("low"),
             high.alias("high"),
-            ((least < most) & ((low > least) | (high < most))).alias("discards"),
+            (is_measurable & (least < most) & ((low > least) | (high < most))).alias("discards"),
         )
     )
 
