@@ -32,6 +32,7 @@ from rackpulse.plans.learning import (
 from rackpulse.plans.quality import delivery, repairs, sensors, values
 from rackpulse.streaming import (
     alerts,
+    consumer_groups,
     dedup,
     landing,
     late_data,
@@ -113,6 +114,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         dedup.stream_dedup_readings,
         landing.land_all_topics,
         landing.land_net_disk_topics,
+        consumer_groups.run_consumer_groups,
         late_data.stream_late_data,
         live_tables.stream_latest_server_state,
         live_tables.stream_busiest_servers,

@@ -19,6 +19,7 @@ from rackpulse.model import (
     ALERTS,
     CPU_MEM,
     DEFAULT_DAY,
+    DISK,
     NET_DISK,
     TOPIC_NAMES,
     TOPICS,
@@ -41,6 +42,7 @@ from rackpulse.sources.outputs import write_result
 from rackpulse.sources.tables import SCHEMAS, read_samples, table_path
 from rackpulse.streaming import (
     alerts,
+    consumer_groups,
     dedup,
     landing,
     late_data,
@@ -51,21 +53,25 @@ from rackpulse.streaming import (
     unpaired,
 )
 from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance
+from rackpulse.streaming.in_step import start_in_step
 from rackpulse.streaming.runner import DRAIN, Pace, await_all
 
 _SPECS = {spec.name: spec for spec in ALERTS}
 _MODELS = {"incidents": score_with_saved_model, "forecast": predict_with_saved_model}
-_STREAMS = {
-    "cpu-mem-alerts": partial(alerts.start_alerts, spec=CPU_MEM),
-    "net-disk-alerts": partial(alerts.start_alerts, spec=NET_DISK),
-    "transitions": alerts.start_transitions,
-    "dedup": dedup.start_dedup,
-    "late-data": late_data.start_late_data,
+# The jobs that need their topics in the broker's order, and those for which any order will do.
+_EVENT_TIME_STREAMS = {
+    "cpu-mem-alerts": (partial(alerts.start_alerts, spec=CPU_MEM), CPU_MEM.topics),
+    "net-disk-alerts": (partial(alerts.start_alerts, spec=NET_DISK), NET_DISK.topics),
+    "transitions": (alerts.start_transitions, CPU_MEM.topics),
+    "dedup": (dedup.start_dedup, TOPICS),
+    "late-data": (late_data.start_late_data, [DISK]),
+    "sessions": (sessions.start_sessions, TOPICS),
+    "unpaired": (unpaired.start_unpaired, CPU_MEM.topics),
+}
+_ANY_ORDER_STREAMS = {
     "latest-state": live_tables.start_latest_state,
     "busiest-servers": live_tables.start_busiest_servers,
     "progress": progress.start_progress,
-    "sessions": sessions.start_sessions,
-    "unpaired": unpaired.start_unpaired,
 }
 
 
@@ -140,6 +146,15 @@ def _land(spark: SparkSession, args: Namespace) -> None:
         await_all(landing.start_landing(*source, *options))
 
 
+def _consume(spark: SparkSession, args: Namespace) -> None:
+    """Run the three consumer groups side by side, each landing in a folder of its own."""
+    groups = consumer_groups.GROUPS
+    if args.batch_messages:
+        groups = [replace(group, batch_messages=args.batch_messages) for group in groups]
+    source = (spark, _log(args), args.output, _pace(args))
+    await_all(*consumer_groups.start_consumer_groups(*source, groups, args.start))
+
+
 def _lag(spark: SparkSession, args: Namespace) -> None:
     """Show how far consumer groups are behind the end of the log."""
     _present(current_lag(_commits(spark, args), _log(args).snapshot(spark)), args)
@@ -148,7 +163,7 @@ def _lag(spark: SparkSession, args: Namespace) -> None:
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Write an alert table from the landed CSV of its two topics."""
     paths = (args.first, args.second, args.output)
-    run_alert_job(spark, _spec(args), *paths, args.single_file, args.strict)
+    run_alert_job(spark, _spec(args), *paths, args.single_file, args.strict, args.split_lines)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -173,7 +188,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the live jobs."""
     tolerance = Tolerance(*args.tolerance) if args.tolerance else None
     settings = (spark, _log(args), args.output, _pace(args))
-    await_all(_call_with(_STREAMS[args.job], *settings, tolerance=tolerance))
+    if job := _EVENT_TIME_STREAMS.get(args.job):
+        await_all(*_call_with(start_in_step, *job, *settings, tolerance=tolerance))
+    else:
+        await_all(_call_with(_ANY_ORDER_STREAMS[args.job], *settings, tolerance=tolerance))
 
 
 def _subscribe(spark: SparkSession, args: Namespace) -> None:
@@ -200,7 +218,8 @@ def _close_log(spark: SparkSession, args: Namespace) -> None:
 def _load_landed(spark: SparkSession, args: Namespace) -> None:
     """Turn landed CSV folders into the readings tables that reports read."""
     for topic in _topics(args):
-        readings = read_landed(spark, f"{args.landed}/{topic.name}", topic, args.strict)
+        folder = f"{args.landed}/{topic.name}"
+        readings = read_landed(spark, folder, topic, args.strict, args.split_lines)
         write_result(readings, table_path(args.data_dir, topic.table))
 
 
@@ -217,8 +236,8 @@ def _apply_model(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report on a folder of Parquet tables."""
-    report = REPORTS[args.name]
-    _present(_call_with(report, spark, args.data_dir, day=args.day, output=args.output), args)
+    options = {"day": args.day, "output": args.output, "batch_messages": args.batch_messages}
+    _present(_call_with(REPORTS[args.name], spark, args.data_dir, **options), args)
 
 
 def _log_options(parser: ArgumentParser) -> None:
@@ -254,6 +273,15 @@ def _topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--topics", nargs="+", choices=TOPIC_NAMES, default=TOPIC_NAMES)
 
 
+def _batch_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--batch-messages", type=int, help="the most messages in one batch")
+
+
+def _split_option(parser: ArgumentParser) -> None:
+    meaning = "take every line as a record, so that huge files can be split"
+    parser.add_argument("--split-lines", action="store_true", help=meaning)
+
+
 def _strict_option(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on unusable input")
 
@@ -285,10 +313,14 @@ def build_parser() -> ArgumentParser:
     land.add_argument("--absent-is-zero", action="store_true", help="land absent metrics as 0")
     land.add_argument("--group", help="record positions under this name in OUTPUT/commits")
 
+    consume = command(_consume, _stream_options, _batch_option)
+    consume.add_argument("output")
+    consume.add_argument("--start", choices=("earliest", "latest"), default="latest")
+
     lag = command(_lag, _log_options, _result_options)
     lag.add_argument("commits", help="a Parquet table of offset commits")
 
-    judge = command(_alerts, _alert_options, _strict_option)
+    judge = command(_alerts, _alert_options, _strict_option, _split_option)
     judge.add_argument("first", help="landed CPU or network CSV")
     judge.add_argument("second", help="landed memory or disk CSV")
     judge.add_argument("output")
@@ -303,7 +335,7 @@ def build_parser() -> ArgumentParser:
     chain.add_argument("--single-file", action="store_true")
 
     stream = command(_stream, _stream_options)
-    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("job", choices=[*_EVENT_TIME_STREAMS, *_ANY_ORDER_STREAMS])
     stream.add_argument("output")
     stream.add_argument(
         "--tolerance",
@@ -325,7 +357,7 @@ def build_parser() -> ArgumentParser:
 
     command(_close_log, _log_options)
 
-    load_landed = command(_load_landed, _topic_options, _strict_option)
+    load_landed = command(_load_landed, _topic_options, _strict_option, _split_option)
     load_landed.add_argument("landed", help="the output folder of land")
     load_landed.add_argument("data_dir")
 
@@ -337,7 +369,7 @@ def build_parser() -> ArgumentParser:
     apply_model.add_argument("data_dir")
     apply_model.add_argument("--day", type=date.fromisoformat, default=DEFAULT_DAY)
 
-    report = command(_report, _result_options)
+    report = command(_report, _result_options, _batch_option)
     report.add_argument("name", choices=REPORTS, metavar="NAME")
     report.add_argument("data_dir")
     report.add_argument("--day", type=date.fromisoformat, help="the day of the readings")

@@ -17,7 +17,9 @@ def latest_position() -> Column:
 
 
 def commits_after(messages: DataFrame, group_id: str) -> DataFrame:
-    """The rows of ``offset_commits`` with which a group marks these messages as read."""
+    """The rows of ``offset_commits`` that mark these messages as read, with their number."""
     return messages.groupBy(F.lit(group_id).alias("group_id"), *PARTITION).agg(
-        (F.max("msg_offset") + 1).alias("committed_offset"), utc_now().alias("commit_time")
+        (F.max("msg_offset") + 1).alias("committed_offset"),
+        utc_now().alias("commit_time"),
+        F.count("*").alias("messages"),
     )

@@ -46,10 +46,13 @@ def run_alert_job(
     output: str,
     single_file: bool = False,
     strict: bool = False,
+    split_lines: bool = False,
 ) -> Written:
     """Read two topics' landed CSV and write their alert table in place of an earlier one."""
-    first = usable_readings(read_landed(spark, first_path, spec.first.topic, strict))
-    second = usable_readings(read_landed(spark, second_path, spec.second.topic, strict))
+    first, second = (
+        usable_readings(read_landed(spark, path, topic, strict, split_lines))
+        for path, topic in zip((first_path, second_path), spec.topics)
+    )
     return write_csv(alert_table(first, second, spec), output, single_file)
 
 

@@ -14,6 +14,7 @@ from rackpulse.operators.readings import union_all
 from rackpulse.plans.alerting.jobs import read_alert_table, run_alert_job
 from rackpulse.plans.ingest.exports import publish_exports
 from rackpulse.session import side_by_side
+from rackpulse.sources import files
 from rackpulse.sources.message_log import FolderLog
 from rackpulse.sources.outputs import Written, write_result
 from rackpulse.sources.tables import read_spread
@@ -28,7 +29,8 @@ class Chain:
     """One data set's run, kept in ``log``, ``unpublished``, ``landed`` and ``alerts`` of a folder.
 
     Running it again in the same folder continues where it stopped: the data set is published only
-    once, landing resumes from its checkpoint, and the alert tables are replaced.
+    once, landing resumes from its checkpoint, and the alert tables are replaced. A folder that
+    holds the run of other rows is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str, single_file: bool = False) -> None:
@@ -39,6 +41,7 @@ class Chain:
 
     def run_samples(self, samples: DataFrame) -> list[Written]:
         """Run from typed samples, setting aside those with a metric that is not finite."""
+        self._claim_folder(samples)
         publishable = holds(all_of(is_finite(metric) for metric in METRICS))
         unpublished = f"{self.folder}/unpublished/publication={_PUBLICATION}"
         steps = (
@@ -50,6 +53,7 @@ class Chain:
 
     def run_exports(self, lines: DataFrame, strict: bool = False) -> list[Written]:
         """Run from the lines of CSV exports."""
+        self._claim_folder(lines.select("line_no", "line_text"))
         publish_exports(lines, self.log, f"{self.folder}/unpublished", strict, _PUBLICATION)
         return self._land_and_alert()
 
@@ -71,6 +75,15 @@ class Chain:
 
         return union_all(map(of_job, ALERTS))
 
+    def _claim_folder(self, rows: DataFrame) -> None:
+        fields = (*rows.columns, *map(F.isnull, rows.columns))
+        checksum = F.sum(F.xxhash64(*fields).cast("decimal(20, 0)"))
+        identity = "_".join(map(str, rows.agg(F.count("*"), checksum).first()))
+        claims = files.find(self.spark, f"{self.folder}/_input", "*")
+        if not all(claim.endswith(f"/{identity}") for claim in claims):
+            raise FileExistsError(f"{self.folder} holds the run of another data set")
+        files.make_folder(self.spark, f"{self.folder}/_input/{identity}")
+
     def _alerts(self, spec: AlertSpec) -> str:
         return f"{self.folder}/alerts/{spec.name}"
 

@@ -37,16 +37,19 @@ def read_written_csv(
     return _reader(spark, schema, strict).csv(path, multiLine=True, lineSep="\n")
 
 
-def read_landed(spark: SparkSession, path: str, topic: Topic, strict: bool = False) -> DataFrame:
+def read_landed(
+    spark: SparkSession, path: str, topic: Topic, strict: bool = False, split_lines: bool = False
+) -> DataFrame:
     """Read a topic's landed CSV, a file or a folder, by position under the declared schema.
 
     Bad numbers and absent fields become null and extra fields are dropped, unless ``strict``
-    makes them fail the job. Files from other writers may be of any size and are split by lines.
+    makes them fail the job. With ``split_lines`` every line is a record, even inside quotes, which
+    lets many tasks share a huge file of another writer.
     """
     files.require(spark, path, f"landed readings of {topic.name}")
-    if files.find(spark, path, "batch=0"):
-        return read_written_csv(spark, path, topic.schema(), strict)
-    return _reader(spark, topic.schema(), strict).csv(path)
+    if split_lines:
+        return _reader(spark, topic.schema(), strict).csv(path)
+    return read_written_csv(spark, path, topic.schema(), strict)
 
 
 def _reader(spark: SparkSession, schema: str, strict: bool) -> DataFrameReader:

@@ -42,11 +42,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in _matches(spark, _below(folder, pattern)))
 
 
-def count(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many paths below ``folder`` match a wildcard pattern."""
-    return len(_matches(spark, _below(folder, pattern)))
-
-
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ Both deliver rows of ``topic``, ``partition_id``, ``msg_offset``, ``broker_time`
 from __future__ import annotations
 
 import json
+import math
 import re
 import time
 import uuid
@@ -33,6 +34,9 @@ _END_PAYLOAD = json.dumps({"ts": "00:00:00", "server_id": END_TOPIC, **dict.from
 # Spark's row ids hold the task's number above this many bits of position within the task.
 _ROW_ID_BITS = 33
 
+# Fewer messages than this are not worth a file and a task of their own.
+_MIN_FILE_MESSAGES = 24_000
+
 
 def _task_number(part_file: str) -> int:
     return int(part_file.rpartition("/")[2].split("-")[1])
@@ -96,24 +100,34 @@ class MessageLog(ABC):
 class FolderLog(MessageLog):
     """Parquet files in one folder, delivered oldest first, at most ``batch_files`` per batch.
 
-    One process writes to it at a time.
+    One process writes to it at a time, in files of at most ``file_messages`` unless that is 0.
     """
 
     path: str
     batch_files: int = 1000
+    file_messages: int = 0
+
+    @classmethod
+    def in_batches(cls, path: str, batch_messages: int, cores: int) -> FolderLog:
+        """A log that delivers what is appended to it at most ``batch_messages`` at a time."""
+        if batch_messages < 1:
+            raise ValueError("A batch must hold at least one message")
+        batch_files = min(cores, math.ceil(batch_messages / _MIN_FILE_MESSAGES))
+        return cls(path, batch_files, batch_messages // batch_files)
 
-    def append(self, records: DataFrame, name: str | None = None, file_messages: int = 0) -> None:
+    def append(self, records: DataFrame, name: str | None = None) -> None:
         """Add records that already have offsets; they are delivered in the order of partitions.
 
-        Each partition becomes one file, or files of at most ``file_messages``. Appending under a
-        name that was used before only completes that earlier append, so a stopped job can simply
-        be run again.
+        Appending under a name that was used before only completes that earlier append, so a
+        stopped job can simply be run again. A closed log takes nothing new.
         """
-        spark = records.sparkSession
-        staging = f"{self.path}/_appends/{publication_name(name)}"
+        spark, name = records.sparkSession, publication_name(name)
+        staging = f"{self.path}/_appends/{name}"
         if not files.exists(spark, f"{staging}/_SUCCESS"):
-            writer = records.write.options(maxRecordsPerFile=file_messages, **files.MARK_SUCCESS)
-            writer.parquet(staging, "overwrite")
+            if name != END_TOPIC and files.exists(spark, f"{self.path}/_appends/{END_TOPIC}"):
+                raise ValueError(f"The log {self.path} is closed")
+            options = {"maxRecordsPerFile": self.file_messages, **files.MARK_SUCCESS}
+            records.write.options(**options).parquet(staging, "overwrite")
         # Spark's file source orders files by modification time.
         stamp_ms = 0
         for part in sorted(files.find(spark, staging, "part-*"), key=_task_number):
@@ -188,10 +202,11 @@ class KafkaLog(MessageLog):
         }
 
     def publish(self, samples: DataFrame, name: str | None = None) -> None:
+        if not self.snapshot(samples.sparkSession, [END_TOPIC]).isEmpty():
+            raise ValueError(f"The log at {self.servers} is closed")
         self._send(encode_messages(samples))
 
     def close(self, spark: SparkSession) -> None:
-        """Kafka does not order one topic after another: close once the readers have caught up."""
         self._send(end_record(spark))
 
     def snapshot(self, spark: SparkSession, topic_names: Sequence[str] | None = None) -> DataFrame:

@@ -22,7 +22,6 @@ from rackpulse.streaming.runner import (
     DRAIN,
     Pace,
     append_batch,
-    await_all,
     start_appending,
     start_batches,
     stateful_session,
@@ -132,24 +131,32 @@ def read_transitions(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/transitions", _TRANSITIONS)
 
 
-def _replayed_alerts(spark: SparkSession, data_dir: str, spec: AlertSpec) -> DataFrame:
-    run = replay_table(spark, data_dir, spec.topics)
-    await_all(start_alerts(run.spark, run.log, run.output, spec=spec))
+def _replayed_alerts(
+    spark: SparkSession, data_dir: str, spec: AlertSpec, batch_messages: int | None
+) -> DataFrame:
+    run = replay_table(spark, data_dir, spec.topics, batch_messages)
+    run.finish(start_alerts(run.spark, run.log, run.output, spec=spec))
     return read_alerts(spark, run.output, spec)
 
 
-def stream_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cpu_mem_alerts(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """The CPU and memory windows and labels that the live job writes."""
-    return _replayed_alerts(spark, data_dir, CPU_MEM)
+    return _replayed_alerts(spark, data_dir, CPU_MEM, batch_messages)
 
 
-def stream_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_net_disk_alerts(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """The network and disk windows and labels that the live job writes."""
-    return _replayed_alerts(spark, data_dir, NET_DISK)
+    return _replayed_alerts(spark, data_dir, NET_DISK, batch_messages)
 
 
-def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_transitions(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """The windows in which a server's CPU and memory alert is raised, changes or clears."""
-    run = replay_table(spark, data_dir, CPU_MEM.topics)
-    await_all(start_transitions(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, CPU_MEM.topics, batch_messages)
+    run.finish(start_transitions(run.spark, run.log, run.output))
     return read_transitions(spark, run.output)

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rackpulse.functions.times import as_timestamp
 from rackpulse.model import TOPIC_NAMES, TOPICS
 from rackpulse.operators.messages import MESSAGE_ID, message_readings
-from rackpulse.operators.skew import thin_out_repeats
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
 from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance, timely, with_event_time
 from rackpulse.streaming.replay import replay_table
-from rackpulse.streaming.runner import DRAIN, Pace, await_all, start_appending, stateful_session
+from rackpulse.streaming.runner import DRAIN, Pace, append_batch, start_batches, stateful_session
 
 _SAMPLES = (
     "topic string, server_id string, event_time timestamp_ntz, partition_id bigint, "
@@ -31,18 +31,30 @@ def start_dedup(
     """Append the first message of each topic, server and instant to ``<output>/samples``.
 
     It is passed on in the batch that brings it, and forgotten once a repeat of it would be dropped
-    for its drift anyway.
+    for its drift anyway. Unlike ``dropDuplicates``, an aggregation merges repeats before the
+    shuffle. A sample is new if the first and the last batch that held it are the same.
     """
     readings = message_readings(log.stream(stateful_session(spark), TOPIC_NAMES)).select(
         *MESSAGE_ID, "server_id", "event_us", "broker_us", "payload"
     )
-    candidates = thin_out_repeats(timely(readings, tolerance), ["topic", "server_id", "event_us"])
-    samples = (
-        with_event_time(candidates, tolerance)
-        .dropDuplicates(["topic", "server_id", "event_time"])
-        .select(*MESSAGE_ID, "server_id", as_timestamp("event_us").alias("event_time"), "payload")
+    message = ("partition_id", "msg_offset", "payload")
+    seen = (
+        with_event_time(timely(readings, tolerance), tolerance)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("topic", "server_id", "event_time")
+        .agg(
+            F.min(F.struct("batch_time", "broker_us", *message)).alias("first"),
+            F.max("batch_time").alias("last_time"),
+        )
     )
-    return start_appending(samples, output, "samples", pace)
+
+    def pass_on(updated: DataFrame, batch_no: int) -> None:
+        event_time = as_timestamp(F.unix_micros("event_time")).alias("event_time")
+        new = updated.where(F.col("first.batch_time") == F.col("last_time"))
+        samples = new.select("topic", "server_id", event_time, *(f"first.{c}" for c in message))
+        append_batch(samples, f"{output}/samples", batch_no)
+
+    return start_batches(seen, output, pass_on, pace, mode="update")
 
 
 def read_distinct_samples(spark: SparkSession, output: str) -> DataFrame:
@@ -50,8 +62,10 @@ def read_distinct_samples(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/samples", _SAMPLES)
 
 
-def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_readings(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """One message per topic, server and instant, as the live job passes them on."""
-    run = replay_table(spark, data_dir, TOPICS)
-    await_all(start_dedup(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, TOPICS, batch_messages)
+    run.finish(start_dedup(run.spark, run.log, run.output))
     return read_distinct_samples(spark, run.output)

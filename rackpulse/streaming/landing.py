@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,11 @@ from rackpulse.operators.messages import (
 )
 from rackpulse.operators.readings import union_all
 from rackpulse.session import cached, side_by_side
+from rackpulse.sources import files
 from rackpulse.sources.csv_files import WRITE_OPTIONS, read_written_csv
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.streaming.replay import ANY_ORDER, replay_table
-from rackpulse.streaming.runner import DRAIN, Pace, append_batch, await_all, start_batches
+from rackpulse.streaming.runner import DRAIN, Pace, append_batch, start_batches
 
 
 def landing_records(
@@ -49,6 +50,17 @@ def landing_records(
     )
 
 
+def _claim_folders(spark: SparkSession, output: str, names: Sequence[str], reader: str) -> None:
+    """Each reader numbers its own batches, so a second one would replace and double landed rows."""
+    for name in names:
+        for claim in files.find(spark, f"{output}/_readers/{name}", "*"):
+            if (other := claim.rpartition("/")[2]) != reader:
+                raise FileExistsError(f"{output}/{name} is landed by another reader, of {other}")
+    for name in names:
+        files.make_folder(spark, f"{output}/_readers/{name}/{reader}")
+        files.make_folder(spark, f"{output}/{name}")
+
+
 def start_landing(
     spark: SparkSession,
     log: MessageLog,
@@ -64,27 +76,36 @@ def start_landing(
     The ``log`` sets the batch size and ``pace`` the flush interval. Rejected messages go to
     ``<output>/rejected``, or with ``strict`` fail the stream before their batch is written.
     With a ``group_id`` the positions reached are added to ``<output>/commits``, for watching the
-    lag. Readers of different topics can share an output folder.
+    lag. Readers of different topics can share an output folder, but a topic has only one reader.
     """
     names = [topic.name for topic in topics]
     reader = "_".join(sorted(names))
+    _claim_folders(spark, output, names, reader)
 
     def land(records: DataFrame, batch_no: int) -> None:
-        def land_topic(topic: Topic) -> None:
-            own = records.where(F.col("accepted") & (F.col("topic") == topic.name))
-            folder = f"{output}/{topic.name}"
-            append_batch(own.select(*topic.fields), folder, batch_no, "csv", **WRITE_OPTIONS)
+        def write(rows: DataFrame, table: str, *file_format: str, **options: str) -> Callable:
+            folder = f"{output}/{table}"
+            return partial(append_batch, rows, folder, batch_no, *file_format, **options)
 
+        accepted, topic_name = F.col("accepted"), F.col("topic")
         with cached(records):
-            rejected = records.where(~F.col("accepted")).select(*MESSAGE_ID, "payload")
-            if strict and (bad := rejected.first()):
+            present, any_rejected = records.agg(
+                F.collect_set(F.when(accepted, topic_name)), F.bool_or(~accepted)
+            ).first()
+            rejected = records.where(~accepted).select(*MESSAGE_ID, "payload")
+            if strict and any_rejected:
+                bad = rejected.first()
                 raise ValueError(
                     f"Unusable message in {bad.topic}, partition {bad.partition_id}, "
                     f"offset {bad.msg_offset}"
                 )
-            append_batch(rejected, f"{output}/rejected/reader={reader}", batch_no)
-            side_by_side(records.sparkSession, (partial(land_topic, topic) for topic in topics))
-            if group_id:
+            writes = [write(rejected, f"rejected/reader={reader}")] if any_rejected else []
+            for topic in topics:
+                if topic.name in present:
+                    own = records.where(accepted & (topic_name == topic.name)).select(*topic.fields)
+                    writes.append(write(own, topic.name, "csv", **WRITE_OPTIONS))
+            side_by_side(records.sparkSession, writes)
+            if group_id and writes:
                 commits = commits_after(records, group_id)
                 append_batch(commits, f"{output}/commits/reader={reader}", batch_no)
 
@@ -102,11 +123,16 @@ def start_independent_landings(
     strict: bool = False,
     group_id: str | None = None,
 ) -> list[StreamingQuery]:
-    """Land each topic through a stream of its own, so that none waits for another."""
-    return [
-        start_landing(spark, log, output, pace, [topic], absent_is_zero, strict, group_id)
-        for topic in topics
-    ]
+    """Land each topic through a stream of its own, so that none waits for another.
+
+    Each is a group of its own, named ``<group_id>-<topic>``.
+    """
+
+    def start(topic: Topic) -> StreamingQuery:
+        own_group = group_id and f"{group_id}-{topic.name}"
+        return start_landing(spark, log, output, pace, [topic], absent_is_zero, strict, own_group)
+
+    return list(map(start, topics))
 
 
 def read_landing(spark: SparkSession, output: str, topics: Sequence[Topic] = TOPICS) -> DataFrame:
@@ -119,15 +145,19 @@ def read_landing(spark: SparkSession, output: str, topics: Sequence[Topic] = TOP
     )
 
 
-def land_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_all_topics(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """What one consumer of all four topics lands when it demands every field."""
-    run = replay_table(spark, data_dir, TOPICS, ANY_ORDER)
-    await_all(start_landing(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, TOPICS, batch_messages, ANY_ORDER)
+    run.finish(start_landing(run.spark, run.log, run.output))
     return read_landing(spark, run.output)
 
 
-def land_net_disk_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_net_disk_topics(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """What independent network and disk consumers land when absent metrics read as 0."""
-    run = replay_table(spark, data_dir, (NET, DISK), ANY_ORDER)
-    await_all(*start_independent_landings(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, (NET, DISK), batch_messages, ANY_ORDER)
+    run.finish(*start_independent_landings(run.spark, run.log, run.output))
     return read_landing(spark, run.output, (NET, DISK))

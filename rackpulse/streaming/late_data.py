@@ -27,7 +27,6 @@ from rackpulse.streaming.runner import (
     DRAIN,
     Pace,
     append_batch,
-    await_all,
     start_batches,
     stateful_session,
 )
@@ -137,8 +136,10 @@ def read_windows(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_data(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """Disk windows with their on-time and late messages counted apart."""
-    run = replay_table(spark, data_dir, [DISK])
-    await_all(start_late_data(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, [DISK], batch_messages)
+    run.finish(start_late_data(run.spark, run.log, run.output))
     return read_windows(spark, run.output)

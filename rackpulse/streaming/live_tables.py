@@ -16,7 +16,7 @@ from rackpulse.operators.skew import top_rows
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.versioned import VersionedTable
 from rackpulse.streaming.replay import ANY_ORDER, replay_table
-from rackpulse.streaming.runner import DRAIN, Pace, await_all, start_batches
+from rackpulse.streaming.runner import DRAIN, Pace, start_batches
 
 
 def _latest_table(output: str) -> VersionedTable:
@@ -102,15 +102,19 @@ def read_busiest_servers(
     )
 
 
-def stream_latest_server_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_server_state(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """Every server's newest value of each metric, which late messages cannot set back."""
-    run = replay_table(spark, data_dir, TOPICS, ANY_ORDER)
-    await_all(start_latest_state(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, TOPICS, batch_messages, ANY_ORDER)
+    run.finish(start_latest_state(run.spark, run.log, run.output))
     return read_latest_state(spark, run.output)
 
 
-def stream_busiest_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_busiest_servers(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """The ten servers with the highest inbound traffic in each minute."""
-    run = replay_table(spark, data_dir, [NET], ANY_ORDER)
-    await_all(start_busiest_servers(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, [NET], batch_messages, ANY_ORDER)
+    run.finish(start_busiest_servers(run.spark, run.log, run.output))
     return read_busiest_servers(spark, run.output)

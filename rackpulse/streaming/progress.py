@@ -10,7 +10,7 @@ from rackpulse.model import TOPIC_NAMES, TOPICS
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
 from rackpulse.streaming.replay import ANY_ORDER, replay_table
-from rackpulse.streaming.runner import DRAIN, Pace, append_batch, await_all, start_batches
+from rackpulse.streaming.runner import DRAIN, Pace, append_batch, start_batches
 
 _PROGRESS = (
     "topic string, partition_id bigint, rows_read bigint, first_offset bigint, next_offset bigint, "
@@ -54,8 +54,10 @@ def read_progress(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """How much a consumer of the four topics read of each partition, and in how many batches."""
-    run = replay_table(spark, data_dir, TOPICS, ANY_ORDER)
-    await_all(start_progress(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, TOPICS, batch_messages, ANY_ORDER)
+    run.finish(start_progress(run.spark, run.log, run.output))
     return read_progress(spark, run.output)

@@ -3,106 +3,93 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rackpulse.model import Topic
 from rackpulse.operators.messages import MESSAGE_ID, of_topics
 from rackpulse.session import derived_session
 from rackpulse.sources import files
 from rackpulse.sources.message_log import FolderLog, end_record
-from rackpulse.sources.tables import read_table, table_path
+from rackpulse.sources.tables import read_table
 from rackpulse.sources.workspace import fresh_folder
-from rackpulse.streaming.runner import HEAP_STATE_STORE, STATE_STORE_SETTING
+from rackpulse.streaming.runner import await_all
 
 # The orders in which a replay can deliver messages.
 BROKER_ORDER = ("broker_time",)
 OFFSET_ORDER = MESSAGE_ID
 ANY_ORDER = ()
 
-MIN_BATCHES = 3
+# Unless told otherwise, a batch has at most this share of the messages, and this many per core.
+_BATCH_SHARE = 0.4
+BATCH_MESSAGES_PER_CORE = 2_000_000
 
-_MIN_FILE_MESSAGES = 20_000
-_MAX_FILE_MESSAGES = 2_000_000
-_HEAP_STATE_MESSAGES_PER_CORE = 300_000
+# Ranges are cut from a sample, so they aim below the size at which a file overflows into another.
+_RANGE_FILL = 0.85
 
-# On a mounted disk Hadoop already keeps checksums, and the default checkpoint writer starts several
-# processes for every file that it renames.
+# On a mounted disk the default checkpoint writer starts several processes for each file it renames.
 _MOUNTED_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    )
 }
 
 
-@dataclass(frozen=True)
 class Replay:
-    """A log of stored messages, a session sized for it, and a folder for the job."""
+    """Messages copied to a ``log``, a session sized for it, and an ``output`` folder for a job.
 
-    spark: SparkSession
-    log: FolderLog
-    output: str
-
-
-def _prepare(
-    spark: SparkSession, log: FolderLog, folder: str, settings: Mapping[str, str]
-) -> Replay:
-    if files.is_local(spark, folder):
-        settings = {**settings, **_MOUNTED_DISK_SETTINGS}
-    return Replay(derived_session(spark, settings), log, f"{folder}/output")
-
-
-def replay(messages: DataFrame, folder: str, order: Sequence[str] = BROKER_ORDER) -> Replay:
-    """Copy messages, unchanged, to a log that delivers them in ``order``.
-
-    Files are of about equal size and a batch is at most one file per core, so more messages make
-    more batches, not larger ones. An ordered log takes a shuffle, and is closed at its end.
+    The log delivers them in ``order``, at most ``batch_messages`` at a time whatever files they
+    came in. An ordered log takes a shuffle, and is closed at its end.
     """
-    spark = messages.sparkSession
-    count = max(messages.count(), 1)
-    cores = spark.sparkContext.defaultParallelism
-    batch_files = min(cores, math.ceil(count / MIN_BATCHES / _MIN_FILE_MESSAGES))
-    file_count = max(MIN_BATCHES * batch_files, math.ceil(count / _MAX_FILE_MESSAGES))
-
-    log = FolderLog(f"{folder}/log", batch_files)
-    if order:
-        # Ordering by row last lets a range end inside a large group of equal messages.
-        closed = messages.unionByName(end_record(spark))
-        numbered = closed.withColumn("row_id", F.monotonically_increasing_id())
-        log.append(numbered.repartitionByRange(file_count, *order, "row_id").drop("row_id"))
-    else:
-        log.append(messages, file_messages=math.ceil(count / file_count))
-
-    settings = {
-        # Adaptive execution does not resize stateful stages, so they are sized to the batches.
-        "spark.sql.shuffle.partitions": str(batch_files),
-        # One task per file: files of repeated messages are small, but no less work to decode.
-        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
-    }
-    if count <= cores * _HEAP_STATE_MESSAGES_PER_CORE:
-        settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, HEAP_STATE_STORE)
-    return _prepare(spark, log, folder, settings)
+
+    def __init__(
+        self,
+        messages: DataFrame,
+        order: Sequence[str] = BROKER_ORDER,
+        batch_messages: int | None = None,
+    ) -> None:
+        spark = messages.sparkSession
+        count, cores = max(messages.count(), 1), spark.sparkContext.defaultParallelism
+        if batch_messages is None:
+            batch_messages = min(math.ceil(_BATCH_SHARE * count), cores * BATCH_MESSAGES_PER_CORE)
+        folder = fresh_folder(spark, "replay")
+        self.log = FolderLog.in_batches(f"{folder}/log", batch_messages, cores)
+        self.output = f"{folder}/output"
+        if order:
+            # Ordering by row last lets a range end inside a large group of equal messages.
+            ranges = math.ceil(count / (_RANGE_FILL * self.log.file_messages))
+            closed = messages.unionByName(end_record(spark))
+            numbered = closed.withColumn("row_id", F.monotonically_increasing_id())
+            messages = numbered.repartitionByRange(ranges, *order, "row_id").drop("row_id")
+        self.log.append(messages)
+
+        settings = {
+            # Adaptive execution does not resize stateful stages, so they are sized to the batches.
+            "spark.sql.shuffle.partitions": str(self.log.batch_files),
+            # One task per file: files of repeated messages are small, but no less work to decode.
+            "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        }
+        if files.is_local(spark, folder):
+            settings |= _MOUNTED_DISK_SETTINGS
+        self.spark = derived_session(spark, settings)
+
+    def finish(self, *queries: StreamingQuery) -> None:
+        """Wait for the streams that read the log, then remove this copy of the messages."""
+        await_all(*queries)
+        files.remove(self.spark, self.log.path)
 
 
 def replay_table(
     spark: SparkSession,
     data_dir: str,
-    topics: Sequence[Topic] | None,
+    topics: Sequence[Topic],
+    batch_messages: int | None,
     order: Sequence[str] = BROKER_ORDER,
 ) -> Replay:
-    """A replay, in the shared folder, of these topics of ``topic_messages`` or of all.
-
-    If any order will do, a table of several files is streamed from where it lies.
-    """
-    folder = fresh_folder(spark, "replay")
-    table = table_path(data_dir, "topic_messages")
-    if not order and (file_count := files.count(spark, table, "*.parquet")) >= MIN_BATCHES:
-        batch_files = min(spark.sparkContext.defaultParallelism, file_count // MIN_BATCHES)
-        return _prepare(spark, FolderLog(table, batch_files), folder, {})
-    messages = read_table(spark, data_dir, "topic_messages")
-    return replay(messages if topics is None else of_topics(messages, topics), folder, order)
+    """A replay of these topics of ``topic_messages``."""
+    messages = of_topics(read_table(spark, data_dir, "topic_messages"), topics)
+    return Replay(messages, order, batch_messages)

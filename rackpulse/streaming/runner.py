@@ -18,15 +18,13 @@ from rackpulse.session import derived_session
 
 log = logging.getLogger(__name__)
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-HEAP_STATE_STORE = f"{_STATE_STORES}.HDFSBackedStateStoreProvider"
 
 # State grows with the fleet, so it is kept off the heap, and without the extra lookup per write
 # that counting its rows costs. Sessions are merged within each task before the shuffle, so that
 # one server's messages never meet in one task.
 _STATEFUL_DEFAULTS = {
-    STATE_STORE_SETTING: f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",

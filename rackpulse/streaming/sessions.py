@@ -20,7 +20,7 @@ from rackpulse.streaming.event_time import (
     with_event_time,
 )
 from rackpulse.streaming.replay import replay_table
-from rackpulse.streaming.runner import DRAIN, Pace, await_all, start_appending, stateful_session
+from rackpulse.streaming.runner import DRAIN, Pace, start_appending, stateful_session
 
 _SESSIONS = (
     "server_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, messages bigint, "
@@ -62,8 +62,10 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/sessions", _SESSIONS)
 
 
-def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reporting_sessions(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """The stretches in which each server reported without a break of over 90 seconds."""
-    run = replay_table(spark, data_dir, TOPICS)
-    await_all(start_sessions(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, TOPICS, batch_messages)
+    run.finish(start_sessions(run.spark, run.log, run.output))
     return read_sessions(spark, run.output)

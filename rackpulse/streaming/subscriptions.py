@@ -7,7 +7,7 @@ any consumer, delivery relies on each partition arriving in offset order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import Literal
 
@@ -17,16 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackpulse.functions.logic import holds
 from rackpulse.functions.times import as_timestamp, epoch_us
-from rackpulse.model import TOPIC_NAMES, TOPICS
+from rackpulse.model import TOPIC_NAMES
 from rackpulse.operators.commits import GROUP_PARTITION, PARTITION, latest_position
+from rackpulse.operators.joins import join_summary
 from rackpulse.operators.messages import MESSAGE_ID
 from rackpulse.session import cached
 from rackpulse.sources.message_log import MessageLog
 from rackpulse.sources.outputs import read_if_present
 from rackpulse.sources.tables import read_table
 from rackpulse.sources.versioned import VersionedTable
-from rackpulse.streaming.replay import OFFSET_ORDER, replay_table
-from rackpulse.streaming.runner import DRAIN, Pace, append_batch, await_all, start_batches
+from rackpulse.sources.workspace import materialize
+from rackpulse.streaming.replay import OFFSET_ORDER, Replay
+from rackpulse.streaming.runner import DRAIN, Pace, append_batch, start_batches
 
 _PARTITION = "group_id string, topic string, partition_id bigint"
 _POSITIONS = f"{_PARTITION}, next_offset bigint, from_commit boolean"
@@ -117,11 +119,17 @@ def _furthest(positions: DataFrame) -> DataFrame:
 
 
 def start_delivery(
-    spark: SparkSession, log: MessageLog, output: str, start: DataFrame, pace: Pace = DRAIN
+    spark: SparkSession,
+    log: MessageLog,
+    output: str,
+    start: DataFrame,
+    pace: Pace = DRAIN,
+    receive: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Append what each group is owed to ``<output>/delivered``, then store its new positions.
 
-    The ``start`` positions are used only if the output folder has none stored.
+    The ``start`` positions are used only if the output folder has none stored. If given,
+    ``receive`` takes each batch's messages and number instead, and must bear a repeat of the last.
     """
     positions = positions_table(output)
     if not positions.versions(spark):
@@ -129,7 +137,10 @@ def start_delivery(
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
         with cached(_owed(batch, positions.read(batch.sparkSession, batch_no + 1))) as owed:
-            append_batch(owed, f"{output}/delivered", batch_no)
+            if receive:
+                receive(owed, batch_no)
+            else:
+                append_batch(owed, f"{output}/delivered", batch_no)
             next_offset = (F.col("msg_offset") + 1).alias("next_offset")
             reached = owed.select(*GROUP_PARTITION, next_offset, "from_commit")
             positions.upsert(reached, batch_no + 1, _furthest)
@@ -142,18 +153,28 @@ def read_delivered(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/delivered", _DELIVERED)
 
 
+def _replay_owed(messages: DataFrame, start: DataFrame, batch_messages: int | None) -> DataFrame:
+    """Deliver stored messages from these positions; those that no group is owed are not copied."""
+    hindmost = F.min(F.struct("next_offset"))["next_offset"].alias("next_offset")
+    wanted = join_summary(messages, start.groupBy(*PARTITION).agg(hindmost), PARTITION)
+    owed = wanted.where(~holds(F.col("msg_offset") < F.col("next_offset"))).drop("next_offset")
+    run = Replay(owed, OFFSET_ORDER, batch_messages)
+    run.finish(start_delivery(run.spark, run.log, run.output, start))
+    return read_delivered(messages.sparkSession, run.output)
+
+
 def resume_from_commits(
     spark: SparkSession,
     data_dir: str,
     stopped_at: datetime = datetime(2025, 3, 13, 0, 20),
     downtime: timedelta = timedelta(minutes=10),
+    batch_messages: int | None = None,
 ) -> DataFrame:
     """The messages that each consumer group is still owed when it restarts after a stop."""
-    run = replay_table(spark, data_dir, topics=None, order=OFFSET_ORDER)
+    messages = read_table(spark, data_dir, "topic_messages")
     commits = read_table(spark, data_dir, "offset_commits")
-    start = committed_positions(commits, run.log.snapshot(spark), stopped_at, stopped_at + downtime)
-    await_all(start_delivery(run.spark, run.log, run.output, start))
-    return read_delivered(spark, run.output)
+    start = materialize(committed_positions(commits, messages, stopped_at, stopped_at + downtime))
+    return _replay_owed(messages, start, batch_messages)
 
 
 def subscribe_from_latest(
@@ -161,15 +182,15 @@ def subscribe_from_latest(
     data_dir: str,
     subscribed_at: datetime = datetime(2025, 3, 12, 23, 0),
     start: Literal["earliest", "latest"] = "latest",
+    batch_messages: int | None = None,
 ) -> DataFrame:
     """Per partition, how many messages a new consumer receives and how many it never sees."""
-    run = replay_table(spark, data_dir, TOPICS, order=OFFSET_ORDER)
-    messages = run.log.snapshot(spark)
-    positions = fresh_positions(messages, "subscriber", TOPIC_NAMES, start, subscribed_at)
-    await_all(start_delivery(run.spark, run.log, run.output, positions))
-
+    messages = read_table(spark, data_dir, "topic_messages")
+    positions = materialize(
+        fresh_positions(messages, "subscriber", TOPIC_NAMES, start, subscribed_at)
+    )
     totals = messages.groupBy(*PARTITION).agg(F.count_distinct("msg_offset").alias("messages"))
-    received = read_delivered(spark, run.output).groupBy(*PARTITION).count()
+    received = _replay_owed(messages, positions, batch_messages).groupBy(*PARTITION).count()
     delivered = F.coalesce("count", F.lit(0))
     return (
         positions.join(totals, list(PARTITION))

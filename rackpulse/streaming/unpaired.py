@@ -21,7 +21,7 @@ from rackpulse.sources.outputs import read_if_present
 from rackpulse.sources.versioned import VersionedTable
 from rackpulse.streaming.event_time import DEFAULT_TOLERANCE, Tolerance
 from rackpulse.streaming.replay import replay_table
-from rackpulse.streaming.runner import DRAIN, Pace, append_batch, await_all, start_batches
+from rackpulse.streaming.runner import DRAIN, Pace, append_batch, start_batches
 
 _MESSAGE = (*MESSAGE_ID, "server_id", "event_us", "broker_us")
 _IDENTITY = "topic string, partition_id bigint, msg_offset bigint, server_id string"
@@ -104,8 +104,10 @@ def read_unpaired(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/unpaired", _UNPAIRED)
 
 
-def stream_unpaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unpaired_messages(
+    spark: SparkSession, data_dir: str, batch_messages: int | None = None
+) -> DataFrame:
     """The CPU and memory messages whose partner did not arrive within a minute."""
-    run = replay_table(spark, data_dir, CPU_MEM.topics)
-    await_all(start_unpaired(run.spark, run.log, run.output))
+    run = replay_table(spark, data_dir, CPU_MEM.topics, batch_messages)
+    run.finish(start_unpaired(run.spark, run.log, run.output))
     return read_unpaired(spark, run.output)

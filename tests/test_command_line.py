@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rackpulse.cli import main
-from rackpulse.model import SAMPLE_FIELDS
+from rackpulse.model import CPU, DISK, SAMPLE_FIELDS
 from rackpulse.plans.broker.offsets import partition_offset_audit
 from rackpulse.plans.quality.delivery import pairing_summary
 from rackpulse.session import derived_session
-from rackpulse.sources.csv_files import read_lines
+from rackpulse.sources.csv_files import read_landed, read_lines
 from rackpulse.streaming.alerts import read_alerts
 from rackpulse.streaming.landing import read_landing
 from rackpulse.streaming.subscriptions import read_delivered
@@ -171,3 +171,44 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     write_lines(tmp_path / "long.csv", lines)
     session = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "400"})
     assert_rows(read_lines(session, str(tmp_path)).drop("file_name"), enumerate(lines, 1))
+
+
+def test_a_second_reader_of_a_landed_topic_is_refused(spark, export, tmp_path, capsys):
+    log, landed = ("--log", tmp_path / "log"), tmp_path / "landed"
+    assert run("publish", *log, export, tmp_path / "rejected") == 0
+    assert run("land", *log, landed) == 0
+    assert run("land", *log, landed, "--independent", "--topics", "topic-net") == 1
+    assert "another reader" in capsys.readouterr().err
+    assert read_landing(spark, str(landed)).count() == 8
+    assert not (landed / "rejected").exists()
+
+    assert run("close-log", *log) == 0
+    assert run("publish", *log, export, tmp_path / "rejected") == 1
+    assert "is closed" in capsys.readouterr().err
+
+
+def test_the_chain_sets_rows_aside_and_refuses_another_data_set(spark, tmp_path, capsys):
+    samples = [("20:00:00", "two\nlines", 1.0, 1.0, 1.0, 1.0, value) for value in (1.0, None)]
+    for name, rows in (("first", samples), ("second", samples[:1])):
+        write_rows(tmp_path / name, "server_metrics", rows)
+    assert run("chain", "--parquet", tmp_path / "first", tmp_path / "chain") == 0
+    unpublished = spark.read.parquet(f"{tmp_path}/chain/unpublished").drop("publication")
+    assert_rows(unpublished, samples[1:])
+    for folder in ("topic-cpu", "topic-cpu/batch=0"):
+        landed = read_landed(spark, f"{tmp_path}/chain/landed/{folder}", CPU)
+        assert_rows(landed, [samples[0][:3]])
+
+    assert run("chain", "--parquet", tmp_path / "second", tmp_path / "chain") == 1
+    assert "another data set" in capsys.readouterr().err
+
+
+def test_consumer_groups_join_a_folder_at_its_end_and_land_each_message_once(spark, tmp_path):
+    log, output = tmp_path / "log", tmp_path / "groups"
+    for number, offsets in enumerate(([0], [1, 1], [1, 2])):
+        payloads = [f'{{"ts": "", "server_id": "a", "disk_io": {at}}}' for at in offsets]
+        messages = [("topic-disk", 0, at, NIGHT, None, text) for at, text in zip(offsets, payloads)]
+        write_rows(log / f"{number}.parquet", "topic_messages", messages)
+        assert run("consume", "--log", log, output) == 0
+    for group in ("consumer1-group", "consumer2-disk-group"):
+        landed = read_landing(spark, f"{output}/{group}", [DISK])
+        assert_rows(landed.select("disk_io"), [(1.0,), (2.0,)])

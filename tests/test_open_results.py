@@ -86,6 +86,32 @@ def stream_progress(result, data_dir):
     assert any(row[3] > 1 for row in partitions)
 
 
+def run_consumer_groups(result, data_dir):
+    exact = """
+        SELECT group_id, topic, count(*) FILTER (skipped),
+               count(*) FILTER (NOT skipped AND NOT lands), count(*) FILTER (NOT skipped AND lands),
+               avg(v) FILTER (NOT skipped AND lands)
+        FROM (
+            SELECT group_id, topic,
+                   coalesce(msg_offset <= max(msg_offset) FILTER (broker_time <= since)
+                            OVER (PARTITION BY group_id, topic, partition_id), false) AS skipped,
+                   coalesce((sole IS NOT NULL OR list_has_all(present, own))
+                            AND json_type(body, '$.ts') IN ('VARCHAR', 'NULL')
+                            AND json_type(body, '$.server_id') IN ('VARCHAR', 'NULL'), false) lands,
+                   if(own[1] IN present, coalesce(cpu_pct, mem_pct, net_in, disk_io), 0) AS v
+            FROM (SELECT DISTINCT ON (topic, partition_id, msg_offset) * FROM decoded) JOIN (
+                VALUES ('consumer1-group', NULL, TIMESTAMP '2025-03-12 23:00:00'),
+                       ('consumer2-net-group', 'topic-net', TIMESTAMP '2025-03-12 23:05:00'),
+                       ('consumer2-disk-group', 'topic-disk', TIMESTAMP '2025-03-12 23:05:00')
+            ) members(group_id, sole, since) ON own IS NOT NULL AND coalesce(sole, topic) = topic
+        ) GROUP BY 1, 2"""
+    exact_rows = sql_rows(data_dir, exact)
+    assert_rows(result.drop("largest_batch"), exact_rows)
+    for group, largest in rows_of(result.select("group_id", "largest_batch")):
+        unskipped = sum(row[3] + row[4] for row in exact_rows if row[0] == group)
+        assert 0 < largest <= max(1000, unskipped / 3)
+
+
 def segments(points: list[float]) -> list[list[float]]:
     def cost(part: list[float]) -> float:
         return np.var(part) * len(part)
@@ -175,6 +201,7 @@ CHECKS = (
     dedup_readings,
     stream_dedup_readings,
     stream_progress,
+    run_consumer_groups,
     load_change_points,
     multivariate_anomaly_scores,
     learn_alert_thresholds,

@@ -20,10 +20,12 @@ from rackpulse.operators.neighbours import nearest_neighbours
 from rackpulse.operators.quantiles import histogram_percentiles
 from rackpulse.plans.alerting.floods import shared_onset_links
 from rackpulse.plans.alerting.jobs import alert_table
+from rackpulse.plans.learning.baselines import clipped_baselines
 from rackpulse.session import derived_session
 from rackpulse.sources.tables import MESSAGE_SCHEMA, read_alert_inputs, read_table
 from rackpulse.sql_definitions import sql_definition
-from rackpulse.streaming.replay import replay
+from rackpulse.streaming.dedup import read_distinct_samples, start_dedup
+from rackpulse.streaming.replay import Replay
 from tests.awkward_tables import NIGHT, read_rows, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, frame, rows_of
 from tests.running_ahead import run_ahead
@@ -62,6 +64,15 @@ class TestWhenNothingIsSmall:
         check_as_large(name=name)
 
 
+@pytest.mark.parametrize("max_group_rows", [1, 1000])
+def test_both_ways_of_clipping_agree_on_values_that_overflow(spark, monkeypatch, max_group_rows):
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", max_group_rows)
+    rows = [("flat", 1e308)] * 12 + [("wide", 1e308), ("wide", 1.0)] * 6
+    result = clipped_baselines(frame(spark, "server_id string, net_in double", rows), ["net_in"])
+    expected = [("flat", "net_in", 0, 12, 0, 1e308, 0.0), ("wide", "net_in", 0, 12, 0, None, None)]
+    assert_rows(result, expected)
+
+
 def final_plan(result, capsys) -> str:
     result.collect()
     result.explain()
@@ -90,7 +101,17 @@ def test_few_but_wide_rows_are_not_taken_for_small(spark):
     assert joins.sized(wide.toDF("id", "starts")).size > 3 * 8 * 100_000
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+def test_batches_keep_their_limit_on_a_table_of_uneven_files(spark, tmp_path):
+    messages = [("topic-cpu", 0, offset, NIGHT, None, None) for offset in range(1000)]
+    table = tmp_path / "topic_messages.parquet"
+    for part, rows in enumerate((messages[:1], messages[1:990], messages[990:])):
+        write_rows(table / f"{part}.parquet", "topic_messages", rows)
+    progress = REPORTS["stream_progress"](spark, str(tmp_path), batch_messages=300).first()
+    assert progress.rows_read == 1000 and progress.largest_batch <= 300
+    assert len(list(table.iterdir())) == 3
+
+
+def test_a_table_of_many_files_gives_the_same_result(spark, awkward_dir, tmp_path):
     messages = read_rows(awkward_dir, "topic_messages")
     table = tmp_path / "topic_messages.parquet"
     for part in range(6):
@@ -100,18 +121,24 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     assert len(list(table.iterdir())) == 6
 
 
-def test_a_replay_divides_the_copies_of_one_message_between_its_files(spark, tmp_path):
+def test_a_replay_divides_the_copies_of_one_message_between_its_files_and_clears_them(spark):
     copies = frame(spark, MESSAGE_SCHEMA, [("topic-cpu", 0, 0, NIGHT, None, None)] * 3000)
-    log = replay(copies.coalesce(1), str(tmp_path)).log
-    sizes = [rows for _, rows in rows_of(log.snapshot(spark).groupBy(F.input_file_name()).count())]
+    run = Replay(copies.coalesce(1))
+    per_file = run.log.snapshot(spark).groupBy(F.input_file_name()).count()
+    sizes = [rows for _, rows in rows_of(per_file)]
     assert sum(sizes) == 3000 and max(sizes) < 1500
+    run.finish()
+    assert run.log.snapshot(spark).isEmpty()
 
 
-def test_repeats_are_thinned_out_before_any_shuffle_and_no_key_is_lost(spark):
-    key = F.when(F.col("id") % 1000 == 0, F.col("id")).otherwise(-1).cast("string")
-    rows = spark.range(100_000, numPartitions=2).withColumn("key", key)
-    kept = [key for _, key in rows_of(skew.thin_out_repeats(rows, ["key"]))]
-    assert len(set(kept)) == 101 and kept.count("-1") == 10
+def test_repeats_are_merged_before_the_shuffle_and_without_python(spark, capsys):
+    message = ("topic-cpu", 0, 0, NIGHT, None, '{"ts": "23:50:00", "server_id": "a"}')
+    run = Replay(frame(spark, MESSAGE_SCHEMA, [message] * 300))
+    run.finish(query := start_dedup(run.spark, run.log, run.output))
+    assert read_distinct_samples(spark, run.output).count() == 1
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and "Python" not in plan and "Arrow" not in plan
 
 
 def test_histogram_percentiles_equal_those_of_the_sorted_values(spark):

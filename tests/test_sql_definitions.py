@@ -6,6 +6,7 @@ import pytest
 
 from rackpulse.catalog import REPORTS
 from rackpulse.sql_definitions import sql_definition
+from rackpulse.streaming.consumer_groups import GROUPS
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.running_ahead import run_ahead
 
@@ -16,6 +17,8 @@ CASES = [
     if sql_definition(report) or tables == "empty"
 ]
 
+IDLE_GROUPS = [(group.name, t.name, 0, 0, 0, None, 0) for group in GROUPS for t in group.topics]
+
 
 @pytest.fixture(scope="module")
 def check_report(request, spark, sample_dir, awkward_dir, empty_dir):
@@ -26,7 +29,7 @@ def check_report(request, spark, sample_dir, awkward_dir, empty_dir):
         if statement := sql_definition(REPORTS[name]):
             assert_matches_sql(result, statement, folders[tables])
         else:
-            assert_rows(result, [])
+            assert_rows(result, IDLE_GROUPS if name == "run_consumer_groups" else [])
 
     yield from run_ahead(request, check)
 
