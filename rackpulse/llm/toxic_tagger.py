@@ -24,6 +24,9 @@ _PREFIX_BYTES = range(4, 9)
 _CUE_RATIO = 2.0
 _CUE_EVIDENCE = 7.0
 
+# Every token has some small marginal. Added up, those would make any long enough text toxic.
+_MIN_MARGINAL = 0.05
+
 _CHAIN_BYTES = 1 << 17
 _EPOCHS = 3
 _MIN_STEPS = 60
@@ -62,7 +65,8 @@ class _Tokens(NamedTuple):
 def _evidence(probabilities: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text: a constant, and its expected toxic tokens in all and per hundred, as logarithms."""
     sizes = np.diff(bounds)
-    expected = np.bincount(np.repeat(np.arange(len(sizes)), sizes), probabilities, len(sizes))
+    suspects = np.flatnonzero(probabilities >= _MIN_MARGINAL)
+    expected = np.bincount(owners(bounds, suspects), probabilities[suspects], len(sizes))
     density = 100 * expected / (sizes + 100)
     return np.column_stack((np.ones(len(sizes)), np.log1p(expected), np.log1p(density)))
 
