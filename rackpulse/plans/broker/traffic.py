@@ -84,7 +84,7 @@ def delivery_delays(
 
 
 def sweep_drifts(messages: DataFrame, drifts: Sequence[int] = DRIFTS_TO_TRY) -> DataFrame:
-    """Per topic and tolerated drift in seconds, the distinct messages that a live job would drop."""
+    """Per topic and tolerated drift in seconds, the distinct messages that live jobs drop."""
     delay_us = F.col("broker_us") - F.col("event_us")
     ahead, behind = F.col("too_far_ahead"), F.col("too_far_behind")
 

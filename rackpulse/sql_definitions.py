@@ -18,5 +18,8 @@ def with_shared_definitions(query: str) -> str:
 
 def sql_definition(report: Callable) -> str | None:
     """A report's SQL over views named like the tables; None if its result is not fixed exactly."""
-    source = files(report.__module__.rpartition(".")[0]).joinpath(f"{report.__name__}.sql")
+    package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    source = files(package).joinpath(f"{report.__name__}.sql")
     return with_shared_definitions(source.read_text(encoding="utf-8")) if source.is_file() else None
