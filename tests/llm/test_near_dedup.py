@@ -25,7 +25,8 @@ def exact_classes(texts: Mapping[int, str], threshold: float = 0.8) -> dict[int,
         for shingle in bags[doc_id]:
             holders[shingle].append(doc_id)
     classes = {doc_id: doc_id for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in groups for pair in combinations(ids, 2)}:
         low, high = sorted((classes[a], classes[b]))
         if low != high and (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() >= threshold:
             classes = {doc_id: low if old == high else old for doc_id, old in classes.items()}

@@ -1,4 +1,4 @@
-"""Packed sequences round-trip to the documents' ids, and the plan equals one made piece by piece."""
+"""Sequences round-trip to the documents' ids, and the plan equals one made piece by piece."""
 
 from __future__ import annotations
 

@@ -22,7 +22,8 @@ def test_stages_on_the_sample(spark, sample_dir, tmp_path):
 
     toxic = by_id(toxicity_scores(spark, sample_dir), "predicted")
     assert polite == {i: text for i, text in sample_texts(sample_dir).items() if not toxic[i]}
-    assert unrepeated == {i: text for i, (text, _) in every_window(polite).items() if words_of(text)}
+    cleaned = every_window(polite)
+    assert unrepeated == {i: text for i, (text, _) in cleaned.items() if words_of(text)}
     assert distinct == {i: unrepeated[i] for i in exact_classes(unrepeated).values()}
     leaks = by_id(benchmark_contamination(spark, sample_dir), "contaminated")
     assert clean.items() >= {i: text for i, text in distinct.items() if not leaks[i]}.items()
