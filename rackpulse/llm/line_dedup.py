@@ -1,9 +1,10 @@
 """Removing repeated runs of lines by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-The least line hash of every window of lines is a fingerprint, so any repeated run of a window's
-length is sure to share one. The positions of each fingerprint are joined, and every position is
-extended upwards and downwards to the windows that chose it. An extension that matches an earlier
-position's is a repeat, and overlapping repeats chain into runs of any length.
+A window is a run of enough lines, or a shorter one with enough words, such as a paragraph on one
+line. The least line hash of every window is a fingerprint, so any repeated window is sure to share
+one. The positions of each fingerprint are joined, and every position is extended upwards and
+downwards to the windows that chose it. An extension that matches an earlier position's is a repeat,
+and overlapping repeats chain into runs of any length.
 
 Positions are matched with the earliest equal extension, not with each other, so a line that is in
 every document costs an aggregation and a join that adaptive execution splits.
@@ -16,65 +17,102 @@ from pyspark.sql import functions as F
 
 from rackpulse.llm.documents import with_originals
 from rackpulse.llm.expressions import WORD_CHARACTER, indexes, join_totals, let
-from rackpulse.llm.text_measures import filled_lines
+from rackpulse.llm.text_measures import filled_lines, words_of
 from rackpulse.sources.workspace import write_step
 
 _TEXT = "original.text"
 
 
-def _winner(hashes: Column, start: Column, size: int) -> Column:
+def _windows(words: Column, min_run: int, min_words: int) -> Column:
+    """``start`` and ``length`` of each window among lines that have these numbers of words."""
+
+    def of_length(length: int) -> Column:
+        def has_enough_words(start: Column) -> Column:
+            return sum(words[start + step] for step in range(length)) >= min_words
+
+        def window(start: Column) -> Column:
+            return F.struct(start.alias("start"), F.lit(length).alias("length"))
+
+        starts = indexes(F.size(words) - (length - 1))
+        if length < min_run:
+            starts = F.filter(starts, has_enough_words)
+        return F.transform(starts, window)
+
+    return F.concat(*map(of_length, range(1, min_run + 1)))
+
+
+def _within(hashes: Column, window: Column) -> Column:
+    return F.slice(hashes, window["start"] + 1, window["length"])
+
+
+def _winner(hashes: Column, window: Column) -> Column:
     """The place of the first least hash in a window."""
-    window = F.slice(hashes, start + 1, size)
-    return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+    rivals = _within(hashes, window)
+    return window["start"] + F.array_position(rivals, F.array_min(rivals)).cast("int") - 1
 
 
-def _winnow(hashes: Column, size: int) -> Column:
-    """Each window minimum once, with the hashes ``around`` it, which begin at place ``top``."""
+def _winnow(lines: Column, min_run: int, min_words: int) -> Column:
+    """Each window minimum once, with the ``hashes`` and ``words`` around it from place ``top``."""
+    hashes, words = lines["hashes"], lines["words"]
 
     def fingerprint(place: Column) -> Column:
-        top = F.greatest(place - (size - 1), F.lit(0))
+        top = F.greatest(place - (min_run - 1), F.lit(0))
         return F.struct(
             hashes[place].alias("fingerprint"),
             place.alias("place"),
             top.alias("top"),
-            F.slice(hashes, top + 1, place - top + size).alias("around"),
+            F.slice(hashes, top + 1, place - top + min_run).alias("hashes"),
+            F.slice(words, top + 1, place - top + min_run).alias("words"),
         )
 
-    starts = indexes(F.size(hashes) - (size - 1))
-    minima = F.array_distinct(F.transform(starts, lambda start: _winner(hashes, start, size)))
-    return F.transform(minima, fingerprint)
+    minima = F.transform(_windows(words, min_run, min_words), lambda each: _winner(hashes, each))
+    return F.transform(F.array_distinct(minima), fingerprint)
+
+
+def _measured(lines: Column) -> Column:
+    return F.struct(
+        F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform(lines, lambda line: F.size(words_of(line))).alias("words"),
+    )
 
 
-def _fingerprints(rows: DataFrame, size: int) -> DataFrame:
-    hashes = F.transform(filled_lines(F.col(_TEXT)), lambda line: F.xxhash64(line))
-    return rows.select("doc_id", F.inline(let(hashes, lambda bound: _winnow(bound, size))))
+def _fingerprints(rows: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    lines = let(filled_lines(F.col(_TEXT)), _measured)
+    chosen = let(lines, lambda bound: _winnow(bound, min_run, min_words))
+    return rows.select("doc_id", F.inline(chosen))
 
 
-def _repeated_windows(fingerprints: DataFrame, size: int) -> DataFrame:
-    """Per document, the ``starts`` of the windows that also start earlier."""
+def _repeated_windows(fingerprints: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Per document, the ``windows`` that also start earlier."""
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
-    around, shift = F.col("around"), F.col("shift")
+    hashes, window = F.col("hashes"), F.col("window")
+    start = (F.col("top") + window["start"]).alias("start")
     extensions = write_step(
         join_totals(fingerprints, shared, "fingerprint", "left_semi")
-        .withColumn("shift", F.explode(indexes(F.size(around) - (size - 1))))
-        .where(F.col("top") + _winner(around, shift, size) == F.col("place"))
+        .withColumn("window", F.explode(_windows(F.col("words"), min_run, min_words)))
+        .where(F.col("top") + _winner(hashes, window) == F.col("place"))
         .select(
             "fingerprint",
-            F.xxhash64(F.slice(around, shift + 1, size)).alias("extension"),
-            F.struct("doc_id", (F.col("top") + shift).alias("start")).alias("at"),
+            F.xxhash64(_within(hashes, window)).alias("extension"),
+            F.struct("doc_id", start, "window.length").alias("at"),
         )
     )
     match = ["fingerprint", "extension"]
     earliest = extensions.groupBy(*match).agg(F.min("at").alias("earliest"))
     later = join_totals(extensions, earliest, match).where(F.col("at") > F.col("earliest"))
-    return later.groupBy("at.doc_id").agg(F.collect_list("at.start").alias("starts"))
+    windows = F.collect_list(F.struct("at.start", "at.length"))
+    return later.groupBy("at.doc_id").agg(windows.alias("windows"))
 
 
-def _removed_lines(lines: Column, size: int) -> Column:
+def _removed_lines(lines: Column) -> Column:
     """The numbers of the lines in the repeated windows, blank ones between them included."""
 
     def spanned(filled: Column) -> Column:
-        return F.transform("starts", lambda at: F.sequence(filled[at], filled[at + (size - 1)]))
+        def span(window: Column) -> Column:
+            start = window["start"]
+            return F.sequence(filled[start], filled[start + window["length"] - 1])
+
+        return F.transform("windows", span)
 
     numbers = F.filter(indexes(F.size(lines)), lambda number: lines[number].rlike(WORD_CHARACTER))
     return F.sort_array(F.array_distinct(F.flatten(let(numbers, spanned))))
@@ -85,8 +123,8 @@ def _kept_text(lines: Column) -> Column:
     return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Delete each line that lies in ``min_run`` consecutive lines which also start earlier.
+def remove_repeated_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete each run of ``min_run`` lines or ``min_words`` words that also starts earlier.
 
     Earlier is in a document with a smaller id, or further up in the same one. Lines end at line
     feeds and are compared unchanged, by their 64-bit hashes, on the input. Blank lines neither
@@ -97,12 +135,16 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     an id are left out, and rows of one id count as the one with the greatest text. Other columns,
     whatever their names, are only carried in ``original``. No documents give no rows.
     """
-    if min_run < 1:
-        raise ValueError("A run has at least one line")
+    if min(min_run, min_words) < 1:
+        raise ValueError("A run has at least one line and one word")
+    if min_run == 1:
+        # Every line still counts alone, and windows of two also span the blank lines inside a run.
+        min_run, min_words = 2, 1
     rows = with_originals(docs)
-    repeats = _repeated_windows(write_step(_fingerprints(rows, min_run)), min_run)
-    lines, has_repeats = F.split(_TEXT, "\n"), F.col("starts").isNotNull()
-    removed = F.when(has_repeats, let(lines, lambda bound: _removed_lines(bound, min_run)))
+    fingerprints = write_step(_fingerprints(rows, min_run, min_words))
+    repeats = _repeated_windows(fingerprints, min_run, min_words)
+    lines, has_repeats = F.split(_TEXT, "\n"), F.col("windows").isNotNull()
+    removed = F.when(has_repeats, let(lines, _removed_lines))
     text = F.when(has_repeats, let(lines, _kept_text)).otherwise(F.col(_TEXT))
     return (
         rows.join(repeats, "doc_id", "left")

@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import random
 from collections.abc import Mapping
+from itertools import product
 
 import pytest
 
 from rackpulse.llm.line_dedup import remove_repeated_lines
 from rackpulse.llm.queries import repeated_lines
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_texts, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, words_of
 
 
-def every_window(texts: Mapping[int, str], size: int = 3) -> dict[int, tuple[str, list[int]]]:
+def every_window(
+    texts: Mapping[int, str], min_run: int = 3, min_words: int = 50, longest: int = 3
+) -> dict[int, tuple[str, list[int]]]:
+    """The rest and the removed lines of each text, from all runs of up to ``longest`` lines."""
     seen, result = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if words_of(line)]
-        for at in range(len(filled) - size + 1):
+        for at, size in product(range(len(filled)), range(1, longest + 1)):
             window = tuple(lines[number] for number in filled[at : at + size])
-            if window in seen:
-                removed.update(range(filled[at], filled[at + size - 1] + 1))
-            seen.add(window)
+            is_long = size >= min_run or len(words_of(" ".join(window))) >= min_words
+            if len(window) == size and is_long:
+                if window in seen:
+                    removed.update(range(filled[at], filled[at + size - 1] + 1))
+                seen.add(window)
         kept = (line for number, line in enumerate(lines) if number not in removed)
         result[doc_id] = "\n".join(kept), sorted(removed)
     return result
@@ -39,13 +45,26 @@ def test_a_later_run_goes_with_its_inner_blank_lines_and_a_shorter_one_stays(spa
     assert found == {1: (texts[1], []), 2: ("top\n\n\nend", [2, 3, 4, 5]), 3: (texts[3], [])}
 
 
-@pytest.mark.parametrize("min_run", [1, 3, 6])
-def test_texts_of_few_distinct_lines(spark, min_run):
+def test_a_long_paragraph_goes_with_the_lines_that_repeat_around_it(spark):
+    long, short = prose("long", 50, line_words=50), prose("short", 49, line_words=49)
+    texts = {
+        1: f"title\n{long}\nfirst\n{short}",
+        2: f"{short}\nsecond\n{long}",
+        3: f"title\n\n{long}\nthird",
+        4: f"fourth\nfirst\n{short}",
+    }
+    found = by_id(remove_repeated_lines(documents(spark, texts)), "text")
+    assert found == {1: texts[1], 2: f"{short}\nsecond", 3: "third", 4: "fourth"}
+
+
+@pytest.mark.parametrize(("min_run", "min_words"), [(1, 50), (3, 50), (6, 50), (4, 5)])
+def test_texts_of_few_distinct_lines(spark, min_run, min_words):
     draw = random.Random(min_run)
-    lines = ["a", "b", "c", "a ", "", "\r"]
+    lines = ["a", "b", "c", "a ", "", "\r", "d e f", "g h i j k"]
     texts = {n: "\n".join(draw.choices(lines, k=draw.randrange(40))) for n in range(-40, 40)}
-    result = remove_repeated_lines(documents(spark, texts), min_run)
-    assert by_id(result, "text", "removed_lines") == every_window(texts, min_run)
+    result = remove_repeated_lines(documents(spark, texts), min_run, min_words)
+    expected = every_window(texts, min_run, min_words, longest=40)
+    assert by_id(result, "text", "removed_lines") == expected
 
 
 def test_odd_rows(odd_docs, no_docs):
