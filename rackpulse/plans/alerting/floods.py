@@ -17,6 +17,9 @@ from rackpulse.operators.windows import server_timeline
 from rackpulse.sources.tables import read_readings
 from rackpulse.sources.workspace import materialize, write_step
 
+# In the first trial, a set grows by each of only this many next slots.
+_TRIAL_CHOICES = 2
+
 
 def onset_slots(
     readings: DataFrame, metric: str, limit: float, quiet_seconds: int = 60, slot_seconds: int = 10
@@ -93,8 +96,9 @@ def shared_onset_links(onsets: DataFrame, min_shared: int = 3) -> DataFrame:
     A server is linked to its leader anyway, so it skips sets that lie within the leader's slots.
     Servers that the same floods hit again and again therefore grow hardly any.
 
-    The last and largest step is first tried with one slot per set. The servers that this connects
-    count as one from then on, so only sets that could still join two groups are grown in full.
+    A trial with a few sets per onset comes first. The servers that it connects count as one from
+    then on, so only sets that could still join two groups are grown in full. The denser the onsets
+    are, the more the trial connects.
     """
     if min_shared < 1:
         raise ValueError("Linked servers must share at least one onset")
@@ -103,19 +107,20 @@ def shared_onset_links(onsets: DataFrame, min_shared: int = 3) -> DataFrame:
     first_choices = F.when(F.col("server_id") == F.col("leader.server_id"), F.size("slots"))
     first_choices = first_choices.otherwise(F.array_position("slots", last_own_slot).cast("int"))
 
-    sets = _grow(servers.withColumn("shared", F.array().cast("array<bigint>")), first_choices)
+    unstarted = servers.withColumn("shared", F.array().cast("array<bigint>"))
+    sets = tried = write_step(_grow(unstarted, first_choices))
+    for _ in range(1, min_shared):
+        tried = _grow(tried, F.lit(_TRIAL_CHOICES))
     links = servers.select("server_id", "leader.server_id").toDF("a", "b")
-    if min_shared == 1:
-        return links.union(_links(sets))
-    for size in range(2, min_shared):
-        sets = _grow(sets, F.size("slots")).where(F.size("slots") >= min_shared - size)
-        sets = write_step(_held_by_several(sets).drop("first_holder"))
-
-    known = write_step(connected_components(links.union(_links(_grow(sets, F.lit(1))))))
-    merged = sets.join(known.toDF("server_id", "component"), "server_id", "left").select(
+    known = write_step(connected_components(links.union(_links(tried))))
+
+    sets = sets.join(known.toDF("server_id", "component"), "server_id", "left").select(
         F.coalesce("component", "server_id").alias("server_id"), "shared", "slots"
     )
-    return known.toDF("a", "b").union(_links(_grow(_held_by_several(merged), F.size("slots"))))
+    for size in range(1, min_shared):
+        completable = sets.where(F.size("slots") >= min_shared - size)
+        sets = _grow(_held_by_several(completable), F.size("slots"))
+    return known.toDF("a", "b").union(_links(sets))
 
 
 def flood_groups(
