@@ -80,7 +80,9 @@ def _log(args: Namespace) -> MessageLog:
     if args.log:
         if args.kafka_option or args.kafka_start != "earliest":
             raise ValueError("--kafka-option and --kafka-start need --kafka")
-        return FolderLog(args.log, *size)
+        return FolderLog(args.log, *size, batch_bytes=args.batch_bytes)
+    if args.batch_bytes:
+        raise ValueError("--batch-bytes needs --log")
     options = dict(option.split("=", 1) for option in args.kafka_option)
     return KafkaLog(args.kafka, *size, start=args.kafka_start, client_options=options)
 
@@ -246,7 +248,9 @@ def _log_options(parser: ArgumentParser) -> None:
     where.add_argument("--log", metavar="FOLDER", help="a folder that stands in for the broker")
     parser.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--kafka-start", choices=("earliest", "latest"), default="earliest")
-    parser.add_argument("--batch-size", type=int, help="Kafka messages or log files per batch")
+    batch = parser.add_mutually_exclusive_group()
+    batch.add_argument("--batch-size", type=int, help="Kafka messages or log files per batch")
+    batch.add_argument("--batch-bytes", type=int, help="bytes of log files per batch")
 
 
 def _stream_options(parser: ArgumentParser) -> None:

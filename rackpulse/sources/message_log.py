@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rackpulse.functions.times import as_timestamp, utc_now
 from rackpulse.model import METRICS, Topic
 from rackpulse.operators.messages import encode_messages
+from rackpulse.session import derived_session
 from rackpulse.sources import files
 from rackpulse.sources.outputs import read_if_present
 from rackpulse.sources.tables import MESSAGE_SCHEMA
@@ -37,6 +38,12 @@ _ROW_ID_BITS = 33
 # Fewer messages than this are not worth a file and a task of their own.
 _MIN_FILE_MESSAGES = 24_000
 
+# With these, Spark takes a column's maximum from the footers of Parquet files and reads no rows.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def _task_number(part_file: str) -> int:
     return int(part_file.rpartition("/")[2].split("-")[1])
@@ -100,12 +107,15 @@ class MessageLog(ABC):
 class FolderLog(MessageLog):
     """Parquet files in one folder, delivered oldest first, at most ``batch_files`` per batch.
 
+    With ``batch_bytes`` a batch instead has as many files as fit that size, and at least one.
     One process writes to it at a time, in files of at most ``file_messages`` unless that is 0.
+    Files of other writers need Parquet's column statistics, from which the next offset is taken.
     """
 
     path: str
     batch_files: int = 1000
     file_messages: int = 0
+    batch_bytes: int | None = None
 
     @classmethod
     def in_batches(cls, path: str, batch_messages: int, cores: int) -> FolderLog:
@@ -134,10 +144,14 @@ class FolderLog(MessageLog):
             stamp_ms = max(stamp_ms + 1, time.time_ns() // 1_000_000)
             files.move(spark, part, f"{self.path}/{part.rpartition('/')[2]}", stamp_ms)
 
+    def highest_offset(self, spark: SparkSession) -> DataFrame:
+        """One row with the highest offset in any partition, for which no message is read."""
+        records = read_if_present(derived_session(spark, _FROM_FOOTERS), self.path, MESSAGE_SCHEMA)
+        return records.agg(F.max("msg_offset").alias("msg_offset"))
+
     def publish(self, samples: DataFrame, name: str | None = None) -> None:
         """Each writing task fills one partition of every topic, so nothing is shuffled."""
-        spark = samples.sparkSession
-        highest = self.snapshot(spark).agg(F.max("msg_offset")).first()[0]
+        highest = self.highest_offset(samples.sparkSession).first()[0]
         first_offset = 0 if highest is None else highest + 1
         numbered = samples.withColumn("row_id", F.monotonically_increasing_id())
         records = encode_messages(numbered, keep=["row_id"]).select(
@@ -158,7 +172,10 @@ class FolderLog(MessageLog):
 
     def stream(self, spark: SparkSession, topic_names: Sequence[str] | None = None) -> DataFrame:
         files.make_folder(spark, self.path)
-        reader = spark.readStream.option("maxFilesPerTrigger", self.batch_files)
+        if self.batch_bytes:
+            reader = spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        else:
+            reader = spark.readStream.option("maxFilesPerTrigger", self.batch_files)
         return self._of(reader.schema(MESSAGE_SCHEMA).parquet(self.path), topic_names)
 
     @staticmethod

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +43,7 @@ def landing_records(
         accepted &= all_own_metrics(topics, has_key)
     return decode_messages(messages, metrics, absent_is_zero).select(
         *MESSAGE_ID,
+        "broker_time",
         *TEXT_FIELDS,
         *metrics,
         accepted.alias("accepted"),
@@ -61,6 +62,10 @@ def _claim_folders(spark: SparkSession, output: str, names: Sequence[str], reade
         files.make_folder(spark, f"{output}/{name}")
 
 
+def _hour_folder(time: Column) -> Column:
+    return F.format_string("day=%s/hour=%02d", time.cast("date").cast("string"), F.hour(time))
+
+
 def start_landing(
     spark: SparkSession,
     log: MessageLog,
@@ -77,6 +82,9 @@ def start_landing(
     ``<output>/rejected``, or with ``strict`` fail the stream before their batch is written.
     With a ``group_id`` the positions reached are added to ``<output>/commits``, for watching the
     lag. Readers of different topics can share an output folder, but a topic has only one reader.
+
+    A batch is filed in ``day=<date>/hour=<hour>`` by the broker's time of its newest message, so
+    that a job can read one day or hour without listing the batches of all the others.
     """
     names = [topic.name for topic in topics]
     reader = "_".join(sorted(names))
@@ -89,8 +97,10 @@ def start_landing(
 
         accepted, topic_name = F.col("accepted"), F.col("topic")
         with cached(records):
-            present, any_rejected = records.agg(
-                F.collect_set(F.when(accepted, topic_name)), F.bool_or(~accepted)
+            present, any_rejected, hour = records.agg(
+                F.collect_set(F.when(accepted, topic_name)),
+                F.bool_or(~accepted),
+                _hour_folder(F.max("broker_time")),
             ).first()
             rejected = records.where(~accepted).select(*MESSAGE_ID, "payload")
             if strict and any_rejected:
@@ -103,7 +113,7 @@ def start_landing(
             for topic in topics:
                 if topic.name in present:
                     own = records.where(accepted & (topic_name == topic.name)).select(*topic.fields)
-                    writes.append(write(own, topic.name, "csv", **WRITE_OPTIONS))
+                    writes.append(write(own, f"{topic.name}/{hour}", "csv", **WRITE_OPTIONS))
             side_by_side(records.sparkSession, writes)
             if group_id and writes:
                 commits = commits_after(records, group_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -194,9 +195,10 @@ def test_the_chain_sets_rows_aside_and_refuses_another_data_set(spark, tmp_path,
     assert run("chain", "--parquet", tmp_path / "first", tmp_path / "chain") == 0
     unpublished = spark.read.parquet(f"{tmp_path}/chain/unpublished").drop("publication")
     assert_rows(unpublished, samples[1:])
-    for folder in ("topic-cpu", "topic-cpu/batch=0"):
-        landed = read_landed(spark, f"{tmp_path}/chain/landed/{folder}", CPU)
-        assert_rows(landed, [samples[0][:3]])
+    topic_folder = tmp_path / "chain/landed/topic-cpu"
+    (batch_folder,) = topic_folder.rglob("batch=0")
+    for folder in (topic_folder, batch_folder):
+        assert_rows(read_landed(spark, str(folder), CPU), [samples[0][:3]])
 
     assert run("chain", "--parquet", tmp_path / "second", tmp_path / "chain") == 1
     assert "another data set" in capsys.readouterr().err
@@ -212,3 +214,27 @@ def test_consumer_groups_join_a_folder_at_its_end_and_land_each_message_once(spa
     for group in ("consumer1-group", "consumer2-disk-group"):
         landed = read_landing(spark, f"{output}/{group}", [DISK])
         assert_rows(landed.select("disk_io"), [(1.0,), (2.0,)])
+
+
+def test_batches_are_limited_in_bytes_and_filed_by_day_and_hour(spark, tmp_path):
+    log, landed = tmp_path / "log", tmp_path / "landed/topic-cpu"
+    for offset in range(3):
+        payload = f'{{"ts": "10:00:00", "server_id": "a", "cpu_pct": {offset}}}'
+        message = ("topic-cpu", 0, offset, NIGHT + timedelta(hours=offset), None, payload)
+        write_rows(log / f"{offset}.parquet", "topic_messages", [message])
+    one_file = max(part.stat().st_size for part in log.iterdir())
+    assert run("land", "--log", log, "--batch-bytes", one_file, landed.parent) == 0
+    hours = sorted(str(batch.parent.relative_to(landed)) for batch in landed.rglob("batch=*"))
+    assert hours == ["day=2025-03-12/hour=23", "day=2025-03-13/hour=00", "day=2025-03-13/hour=01"]
+    one_day = read_landed(spark, f"{landed}/day=2025-03-13", CPU)
+    assert_rows(one_day.select("cpu_pct"), [(1.0,), (2.0,)])
+
+
+def test_independent_readers_commit_as_groups_of_their_own(spark, export, tmp_path):
+    log, topics = ("--log", tmp_path / "log"), ("topic-net", "topic-disk")
+    assert run("publish", *log, export, tmp_path / "rejected") == 0
+    options = ("--independent", "--group", "g", "--topics", *topics)
+    assert run("land", *log, tmp_path / "landed", *options) == 0
+    commits = spark.read.parquet(f"{tmp_path}/landed/commits")
+    expected = [(f"g-{topic}", topic, 2) for topic in topics]
+    assert_rows(commits.select("group_id", "topic", "committed_offset"), expected)

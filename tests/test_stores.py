@@ -17,13 +17,21 @@ from rackpulse.plans.alerting.rules import rule_table_alerts
 from rackpulse.plans.history.archive import Archive, archive_landed_readings
 from rackpulse.plans.ingest.landed_lines import load_lines
 from rackpulse.session import build_session, derived_session, size_shuffles
-from rackpulse.sources.message_log import END_TOPIC, KafkaLog, from_kafka_records, to_kafka_records
+from rackpulse.sources.message_log import (
+    END_TOPIC,
+    FolderLog,
+    KafkaLog,
+    from_kafka_records,
+    to_kafka_records,
+)
 from rackpulse.sources.outputs import write_result
 from rackpulse.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table
 from rackpulse.sources.versioned import VersionedTable
 from rackpulse.sources.workspace import CHECKPOINT_SETTING, shared_folder
 from rackpulse.sql_definitions import sql_definition
-from tests.awkward_tables import read_rows, write_tables
+from rackpulse.streaming.replay import Replay
+from rackpulse.streaming.runner import stateful_session
+from tests.awkward_tables import NIGHT, read_rows, write_rows, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, frame
 
 
@@ -110,6 +118,26 @@ def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
     assert parent.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
 
 
+def test_the_highest_offset_of_a_folder_comes_from_the_footers_of_its_files(spark, tmp_path):
+    log = FolderLog(f"{tmp_path}/log")
+    assert_rows(log.highest_offset(spark), [(None,)])
+    log.append(frame(spark, MESSAGE_SCHEMA, []))
+    assert_rows(log.highest_offset(spark), [(None,)])
+
+    own, foreign = (("topic-cpu", 0, offset, NIGHT, None, None) for offset in (7, 2**40))
+    log.append(frame(spark, MESSAGE_SCHEMA, [own]))
+    write_rows(tmp_path / "log/foreign.parquet", "topic_messages", [foreign])
+    highest = log.highest_offset(spark)
+    assert_rows(highest, [(2**40,)])
+    assert "PushedAggregation: [MAX(msg_offset)]" in highest._jdf.queryExecution().toString()
+
+
+def test_even_a_tiny_replay_keeps_its_state_in_rocksdb(spark):
+    run = Replay(frame(spark, MESSAGE_SCHEMA, [("topic-cpu", 0, 0, NIGHT, None, None)]))
+    store = stateful_session(run.spark).conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert store.endswith("RocksDBStateStoreProvider")
+
+
 class Settings(dict):
     set = dict.__setitem__
 
