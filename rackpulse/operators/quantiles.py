@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackpulse.functions.logic import any_of
 from rackpulse.functions.numbers import magnitude_bin
 from rackpulse.operators.joins import join_summary
 from rackpulse.operators.readings import metric_lists, metric_values
-from rackpulse.operators.skew import split_large_groups
+from rackpulse.operators.skew import fold_preceding, split_large_groups
+from rackpulse.sources.workspace import materialize
 
 LOWER_MEDIAN = 50
 
@@ -28,8 +29,27 @@ def _holds_position(percent: int) -> Column:
     return _position(percent).between(before + 1, before + F.col("copies"))
 
 
-def _copies_before(order: WindowSpec) -> Column:
-    return F.sum("copies").over(order) - F.col("copies")
+def _wanted_bins(binned: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    """The bins that hold a wanted position, with their range and the copies ``before`` them.
+
+    A bin of n values gets about the root of n ``slices``, so that each has about as many values.
+    """
+    group, copies = Window.partitionBy(*keys), F.col("copies")
+    return (
+        binned.groupBy(*keys, "bin")
+        .agg(F.sum(copies), F.min("value"), F.max("value"))
+        .toDF(*keys, "bin", "copies", "low", "high")
+        .withColumn("before", F.sum(copies).over(group.orderBy("bin")) - copies)
+        .withColumn("n", F.sum(copies).over(group))
+        .where(any_of(map(_holds_position, percents.values())))
+        .withColumn("slices", F.ceil(F.sqrt(copies)))
+        .drop("copies")
+    )
+
+
+def _slice_of_bin() -> Column:
+    share = F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low"))
+    return F.coalesce(F.floor(share * F.col("slices")), F.lit(0))
 
 
 def histogram_percentiles(
@@ -38,30 +58,24 @@ def histogram_percentiles(
     """Per group, ``n`` and the percentiles of a finite ``value`` that occurs ``copies`` times.
 
     A first pass counts the values in narrow bins, which shows the bin of each wanted position. A
-    second counts the distinct values in just those bins. Only counts are ever shuffled or sorted.
+    second counts the distinct values in just those bins, and ranks them slice by slice, because one
+    bin may hold a whole group. Only counts are ever shuffled or sorted.
     """
     binned = values.withColumn("bin", magnitude_bin(F.col("value")))
-    copies = F.sum("copies").alias("copies")
-    group = Window.partitionBy(*keys)
-    wanted_bins = (
-        binned.groupBy(*keys, "bin")
-        .agg(copies)
-        .withColumn("before", _copies_before(group.orderBy("bin")))
-        .withColumn("n", F.sum("copies").over(group))
-        .where(any_of(map(_holds_position, percents.values())))
-        .drop("copies")
+    bin_keys = [*keys, "bin"]
+    distinct = materialize(
+        join_summary(binned, _wanted_bins(binned, keys, percents), bin_keys)
+        .groupBy(*bin_keys, "n", "before", _slice_of_bin().alias("slice"), "value")
+        .agg(F.sum("copies").alias("copies"))
     )
-    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
+    folds = {"before_in_bin": (F.sum, "copies")}
     picked = (
         F.min(F.when(_holds_position(percent), F.col("value"))).alias(name)
         for name, percent in percents.items()
     )
     return (
-        join_summary(binned, wanted_bins, [*keys, "bin"])
-        .groupBy(*keys, "n", "bin", "before", "value")
-        .agg(copies)
-        .repartition(*keys)
-        .withColumn("before", F.col("before") + _copies_before(in_bin))
+        fold_preceding(distinct, bin_keys, "value", F.col("slice"), folds, distinct_order=True)
+        .withColumn("before", F.col("before") + F.coalesce("before_in_bin", F.lit(0)))
         .groupBy(*keys, "n")
         .agg(*picked)
     )

@@ -162,6 +162,21 @@ def test_histogram_percentiles_equal_those_of_the_sorted_values(spark):
     assert set(rows_of(histogram_percentiles(values, ["key"], percents))) == expected
 
 
+def test_a_group_that_lies_in_one_bin_is_ranked_in_small_slices(spark, monkeypatch):
+    largest = []
+
+    def measuring(rows, keys, order, block, *args, **options):
+        largest.append(rows.groupBy(*keys, block).count().agg(F.max("count")).first()[0])
+        return skew.fold_preceding(rows, keys, order, block, *args, **options)
+
+    monkeypatch.setattr("rackpulse.operators.quantiles.fold_preceding", measuring)
+    columns = {"key": F.lit("hot"), "value": 50 + F.col("id") / 2**30, "copies": F.lit(1)}
+    values = spark.range(40_000).withColumns(columns)
+    result = histogram_percentiles(values, ["key"], {"median": 50, "top": 100})
+    assert rows_of(result) == [("hot", 40_000, 50 + 19_999 / 2**30, 50 + 39_999 / 2**30)]
+    assert largest == [200]
+
+
 def test_running_totals_carry_across_blocks_and_leave_out_ties(spark):
     rng = random.Random(1)
     rows = [(rng.choice("ab"), rng.randrange(-40, 40), rng.randrange(9)) for _ in range(120)]
