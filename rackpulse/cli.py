@@ -159,7 +159,7 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
 
 def _lag(spark: SparkSession, args: Namespace) -> None:
     """Show how far consumer groups are behind the end of the log."""
-    _present(current_lag(_commits(spark, args), _log(args).snapshot(spark)), args)
+    _present(current_lag(_commits(spark, args), _log(args).last_offsets(spark)), args)
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
@@ -198,17 +198,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _subscribe(spark: SparkSession, args: Namespace) -> None:
     """Deliver messages to a new consumer group, from the earliest or the latest position."""
-    log, now = _log(args), datetime.now(timezone.utc)
-    messages = log.snapshot(spark, args.topics)
-    start = subscriptions.fresh_positions(messages, args.group, args.topics, args.start, now)
+    log = _log(args)
+    start = subscriptions.joining_positions(spark, log, args.group, args.topics, args.start)
     await_all(subscriptions.start_delivery(spark, log, args.output, start, _pace(args)))
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Deliver to stopped consumer groups the messages beyond their committed offsets."""
-    log, now = _log(args), datetime.now(timezone.utc)
-    commits, stopped_at = _commits(spark, args), args.stopped_at or now
-    start = subscriptions.committed_positions(commits, log.snapshot(spark), stopped_at, now)
+    log, commits = _log(args), _commits(spark, args)
+    stopped_at = args.stopped_at or datetime.now(timezone.utc)
+    start = subscriptions.committed_positions(commits, log.last_offsets(spark), stopped_at)
     await_all(subscriptions.start_delivery(spark, log, args.output, start, _pace(args)))
 
 

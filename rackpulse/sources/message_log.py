@@ -13,7 +13,7 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.times import as_timestamp, utc_now
 from rackpulse.model import METRICS, Topic
+from rackpulse.operators.commits import PARTITION
 from rackpulse.operators.messages import encode_messages
 from rackpulse.session import derived_session
 from rackpulse.sources import files
 from rackpulse.sources.outputs import read_if_present
 from rackpulse.sources.tables import MESSAGE_SCHEMA
+from rackpulse.sources.workspace import fresh_folder
 
 # A record on this topic announces that no more messages will come.
 END_TOPIC = "rackpulse-end"
@@ -87,6 +89,13 @@ class MessageLog(ABC):
     def stream(self, spark: SparkSession, topic_names: Sequence[str] | None = None) -> DataFrame:
         """The messages of these topics, or of all, as a stream of bounded batches."""
 
+    def last_offsets(
+        self, spark: SparkSession, topic_names: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The highest ``msg_offset`` now in each partition of these topics, or of all."""
+        partitions = self.snapshot(spark, topic_names).groupBy(*PARTITION)
+        return partitions.agg(F.max("msg_offset").alias("msg_offset"))
+
     def stream_to_end(self, spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
         """Like :meth:`stream`, with the closing record shown as a reading from the far future.
 
@@ -234,10 +243,34 @@ class KafkaLog(MessageLog):
         options = self.stream_options(topic_names, spark.sparkContext.defaultParallelism)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
+    def last_offsets(
+        self, spark: SparkSession, topic_names: Sequence[str] | None = None
+    ) -> DataFrame:
+        """A stream that starts at the end learns the offsets without fetching the messages."""
+        return offsets_reached(replace(self, start="latest").stream(spark, topic_names))
+
     def _send(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.save(format="kafka", **self.connection_options())
 
 
+def offsets_reached(records: DataFrame) -> DataFrame:
+    """Drain a stream from Kafka, and return the ``msg_offset`` it ended on in each partition.
+
+    Its progress report names the next offset to read, so an empty partition gets -1.
+    """
+    spark = records.sparkSession
+    writer = records.writeStream.option("checkpointLocation", fresh_folder(spark, "offsets"))
+    query = writer.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    (source,) = json.loads(query.lastProgress.json)["sources"]
+    rows = [
+        (topic, int(partition), next_offset - 1)
+        for topic, partitions in (source["endOffset"] or {}).items()
+        for partition, next_offset in partitions.items()
+    ]
+    return spark.createDataFrame(rows, "topic string, partition_id bigint, msg_offset bigint")
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns that the Kafka connector writes."""
     return messages.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))

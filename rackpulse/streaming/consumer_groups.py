@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import partial
 from itertools import chain
 from typing import Literal
@@ -30,7 +30,7 @@ from rackpulse.sources.workspace import materialize
 from rackpulse.streaming.landing import read_landing, start_landing
 from rackpulse.streaming.replay import BATCH_MESSAGES_PER_CORE, OFFSET_ORDER, Replay
 from rackpulse.streaming.runner import DRAIN, Pace, await_all
-from rackpulse.streaming.subscriptions import fresh_positions, start_delivery
+from rackpulse.streaming.subscriptions import fresh_positions, joining_positions, start_delivery
 
 _MIN_BATCH_MESSAGES = 1_000
 _MIN_BATCHES = 3
@@ -49,10 +49,14 @@ class ConsumerGroup:
     batch_messages: int = 1_000_000
     subscribed_at: datetime | None = None
 
+    @property
+    def topic_names(self) -> list[str]:
+        """The names of the group's topics."""
+        return [topic.name for topic in self.topics]
+
     def positions(self, messages: DataFrame, start: Literal["earliest", "latest"]) -> DataFrame:
-        """Where the group begins in each partition."""
-        names, now = [topic.name for topic in self.topics], datetime.now(timezone.utc)
-        return fresh_positions(messages, self.name, names, start, self.subscribed_at or now)
+        """Where the group begins in each partition of stored messages."""
+        return fresh_positions(messages, self.name, self.topic_names, start, self.subscribed_at)
 
 
 GROUPS = (
@@ -89,7 +93,9 @@ def start_consumer_groups(
         def receive(owed: DataFrame, batch_no: int) -> None:
             inbox.append(owed.orderBy(*MESSAGE_ID), f"batch-{batch_no}")
 
-        first = group.positions(log.snapshot(spark), start)
+        first = joining_positions(
+            spark, log, group.name, group.topic_names, start, group.subscribed_at
+        )
         fetching = start_delivery(spark, log, f"{folder}/fetch", first, pace, receive)
         if not pace.follow:
             await_all(fetching)
@@ -103,7 +109,7 @@ def start_consumer_groups(
 
 def landed_by(spark: SparkSession, output: str, group: ConsumerGroup) -> DataFrame:
     """Per topic of a group, from its files: rejected and landed rows, a mean, the largest batch."""
-    folder, names = f"{output}/{group.name}", [topic.name for topic in group.topics]
+    folder, names = f"{output}/{group.name}", group.topic_names
     value = F.coalesce(*(topic.metrics[0] for topic in group.topics)).alias("value")
     landed = read_landing(spark, folder, group.topics).select("topic", value)
     rejected = read_if_present(spark, f"{folder}/rejected", "topic string")

@@ -23,8 +23,8 @@ from rackpulse.operators.joins import join_summary
 from rackpulse.operators.messages import MESSAGE_ID
 from rackpulse.session import cached
 from rackpulse.sources.message_log import MessageLog
-from rackpulse.sources.outputs import read_if_present
-from rackpulse.sources.tables import read_table
+from rackpulse.sources.outputs import no_rows, read_if_present
+from rackpulse.sources.tables import MESSAGE_SCHEMA, read_table
 from rackpulse.sources.versioned import VersionedTable
 from rackpulse.sources.workspace import materialize
 from rackpulse.streaming.replay import OFFSET_ORDER, Replay
@@ -39,14 +39,22 @@ def _by(time_column: str, moment: datetime) -> Column:
     return F.col(time_column) <= as_timestamp(F.lit(epoch_us(moment)))
 
 
-def _log_end_at(moment: datetime) -> Column:
+def _log_end_at(moment: datetime | None) -> Column:
+    if moment is None:
+        return F.max("msg_offset") + 1
     return F.max(F.when(_by("broker_time", moment), F.col("msg_offset"))) + 1
 
 
 def committed_positions(
-    commits: DataFrame, messages: DataFrame, stopped_at: datetime, restarted_at: datetime
+    commits: DataFrame,
+    messages: DataFrame,
+    stopped_at: datetime,
+    restarted_at: datetime | None = None,
 ) -> DataFrame:
-    """Where stopped groups resume: at their last commit, else at the log's end on restarting."""
+    """Where stopped groups resume: at their last commit, else at the log's end on restarting.
+
+    By default they restart after all the ``messages``, of which the last offsets are then enough.
+    """
     committed = (
         commits.where(_by("commit_time", stopped_at))
         .groupBy(*GROUP_PARTITION)
@@ -71,9 +79,12 @@ def fresh_positions(
     group_id: str,
     topic_names: Sequence[str],
     start: Literal["earliest", "latest"],
-    subscribed_at: datetime,
+    subscribed_at: datetime | None = None,
 ) -> DataFrame:
-    """Where a new group starts: at each partition's beginning, or at its end on subscribing."""
+    """Where a new group starts: at each partition's beginning, or at its end on subscribing.
+
+    By default it subscribes after all the ``messages``.
+    """
     beginning = F.min("msg_offset")
     first_offset = {
         "earliest": beginning,
@@ -92,6 +103,24 @@ def fresh_positions(
     )
 
 
+def joining_positions(
+    spark: SparkSession,
+    log: MessageLog,
+    group_id: str,
+    topic_names: Sequence[str],
+    start: Literal["earliest", "latest"],
+    subscribed_at: datetime | None = None,
+) -> DataFrame:
+    """The :func:`fresh_positions` on a live log, which is searched only for a given moment."""
+    if start == "earliest":
+        known = no_rows(spark, MESSAGE_SCHEMA)
+    elif subscribed_at is None:
+        known = log.last_offsets(spark, topic_names)
+    else:
+        known = log.snapshot(spark, topic_names)
+    return fresh_positions(known, group_id, topic_names, start, subscribed_at)
+
+
 def positions_table(output: str) -> VersionedTable:
     """The stored positions: version 0 holds the start, version n + 1 those after batch n."""
     return VersionedTable(f"{output}/positions", _POSITIONS)
