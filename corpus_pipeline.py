@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, and the documents that lose all their words.
+    """Delete the lines that occurred earlier, and the documents that lose all their words.
 
     ``n_chars`` follows a changed text. Texts that were null or empty before stay as they are.
     """

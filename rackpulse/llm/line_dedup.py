@@ -1,10 +1,11 @@
-"""Removing repeated runs of lines by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+"""Removing repeated lines and runs of lines by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 A window is a run of enough lines, or a shorter one with enough words, such as a paragraph on one
 line. The least line hash of every window is a fingerprint, so any repeated window is sure to share
 one. The positions of each fingerprint are joined, and every position is extended upwards and
 downwards to the windows that chose it. An extension that matches an earlier position's is a repeat,
-and overlapping repeats chain into runs of any length.
+and overlapping repeats chain into runs of any length. By default one line is enough, so every line
+is a fingerprint, and only those whose hash is counted more than once are extended.
 
 Positions are matched with the earliest equal extension, not with each other, so a line that is in
 every document costs an aggregation and a join that adaptive execution splits.
@@ -69,15 +70,19 @@ def _winnow(lines: Column, min_run: int, min_words: int) -> Column:
     return F.transform(F.array_distinct(minima), fingerprint)
 
 
-def _measured(lines: Column) -> Column:
+def _measured(lines: Column, min_words: int) -> Column:
+    def words(line: Column) -> Column:
+        # Each of these lines has a word, so where one is enough they need not be counted.
+        return F.lit(1) if min_words == 1 else F.size(words_of(line))
+
     return F.struct(
         F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform(lines, lambda line: F.size(words_of(line))).alias("words"),
+        F.transform(lines, words).alias("words"),
     )
 
 
 def _fingerprints(rows: DataFrame, min_run: int, min_words: int) -> DataFrame:
-    lines = let(filled_lines(F.col(_TEXT)), _measured)
+    lines = let(filled_lines(F.col(_TEXT)), lambda filled: _measured(filled, min_words))
     chosen = let(lines, lambda bound: _winnow(bound, min_run, min_words))
     return rows.select("doc_id", F.inline(chosen))
 
@@ -123,8 +128,10 @@ def _kept_text(lines: Column) -> Column:
     return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50) -> DataFrame:
-    """Delete each run of ``min_run`` lines or ``min_words`` words that also starts earlier.
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1, min_words: int = 50) -> DataFrame:
+    """Delete each line that also occurs earlier, however short it is.
+
+    With a greater ``min_run``, only repeated runs of that many lines or of ``min_words`` words go.
 
     Earlier is in a document with a smaller id, or further up in the same one. Lines end at line
     feeds and are compared unchanged, by their 64-bit hashes, on the input. Blank lines neither

@@ -119,7 +119,7 @@ def packed_sequences(
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three lines, or of fifty words, that occurred earlier."""
+    """Every document without the lines that occurred earlier, alone or in runs."""
     return remove_repeated_lines(read_documents(spark, data_dir)).select(
         "doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "text"
     )

@@ -1,4 +1,4 @@
--- Every document without the runs of three lines, or of fifty words, that also start earlier.
+-- Every document without the lines that also occur earlier, and the blank ones in repeated runs.
 WITH texts AS (
     SELECT doc_id, text, string_split(text, chr(10)) AS parts FROM documents
 ),
@@ -6,21 +6,16 @@ placed_lines AS (
     SELECT doc_id, unnest(range(len(parts))) AS place, unnest(parts) AS line FROM texts
 ),
 filled AS (
-    SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words
-    FROM placed_lines
-    WHERE n_words > 0
+    SELECT * FROM placed_lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ),
 ahead AS (
-    SELECT doc_id, place,
-        list(line) OVER three AS run, list(n_words) OVER three AS sizes,
-        list(place) OVER three AS places
+    SELECT doc_id, place, list(line) OVER three AS run, list(place) OVER three AS places
     FROM filled
     WINDOW three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ),
 repeats AS (
     SELECT doc_id, range(place, places[n_lines] + 1) AS spanned
     FROM (SELECT *, unnest(range(1, len(run) + 1)) AS n_lines FROM ahead)
-    WHERE n_lines = 3 OR list_sum(sizes[:n_lines]) >= 50
     QUALIFY row_number() OVER (PARTITION BY run[:n_lines] ORDER BY doc_id, place) > 1
 ),
 removed AS (

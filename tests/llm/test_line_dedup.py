@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, w
 
 
 def every_window(
-    texts: Mapping[int, str], min_run: int = 3, min_words: int = 50, longest: int = 3
+    texts: Mapping[int, str], min_run: int = 1, min_words: int = 50, longest: int = 3
 ) -> dict[int, tuple[str, list[int]]]:
     """The rest and the removed lines of each text, from all runs of up to ``longest`` lines."""
     seen, result = set(), {}
@@ -39,9 +39,26 @@ def test_sample_lines(spark, sample_dir):
     assert found == {doc_id: (text, len(removed)) for doc_id, (text, removed) in expected.items()}
 
 
+def test_short_repeats_go_and_only_their_first_copy_stays(spark):
+    texts = {
+        1: "one\nfooter\nleft\nright",
+        2: "two\n\nfooter",
+        3: "left\n\nright\nthree",
+        4: "echo\nfour\necho\nfooter ",
+    }
+    found = by_id(remove_repeated_lines(documents(spark, texts)), "text", "removed_lines")
+    assert found == {
+        1: (texts[1], []),
+        2: ("two\n", [2]),
+        3: ("three", [0, 1, 2]),
+        4: ("echo\nfour\nfooter ", [2]),
+    }
+
+
 def test_a_later_run_goes_with_its_inner_blank_lines_and_a_shorter_one_stays(spark):
     texts = {1: "a\nb\nc\nd", 2: "top\n\nb\n \nc\nd\n\nend", 3: "a\nb\nother"}
-    found = by_id(remove_repeated_lines(documents(spark, texts)), "text", "removed_lines")
+    result = remove_repeated_lines(documents(spark, texts), min_run=3)
+    found = by_id(result, "text", "removed_lines")
     assert found == {1: (texts[1], []), 2: ("top\n\n\nend", [2, 3, 4, 5]), 3: (texts[3], [])}
 
 
@@ -53,7 +70,7 @@ def test_a_long_paragraph_goes_with_the_lines_that_repeat_around_it(spark):
         3: f"title\n\n{long}\nthird",
         4: f"fourth\nfirst\n{short}",
     }
-    found = by_id(remove_repeated_lines(documents(spark, texts)), "text")
+    found = by_id(remove_repeated_lines(documents(spark, texts), min_run=3), "text")
     assert found == {1: texts[1], 2: f"{short}\nsecond", 3: "third", 4: "fourth"}
 
 

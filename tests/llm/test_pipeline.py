@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from rackpulse.llm.queries import benchmark_contamination, toxicity_scores
-from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, sample_texts, words_of
+from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, documents, prose, sample_texts, words_of
 from tests.llm.test_line_dedup import every_window
 from tests.llm.test_near_dedup import exact_classes
 from tests.llm.test_packing import checked_fills
 
 
+@pytest.fixture(scope="module")
+def sample_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample and a made-up text wrapped in two ways, a copy that only near dedup can find."""
+    folder = tmp_path_factory.mktemp("corpus")
+    for name in ("labels", "benchmark"):
+        shutil.copyfile(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet")
+    docs = pq.read_table(f"{sample_dir}/documents.parquet")
+    rows = docs.sort_by("doc_id").to_pylist()
+    for line_words in (9, 11):
+        text, last = prose("wrapped", 99, line_words), rows[-1]
+        rows.append(last | {"doc_id": last["doc_id"] + 1, "text": text, "n_chars": len(text)})
+    pq.write_table(pa.Table.from_pylist(rows, docs.schema), folder / "documents.parquet")
+    return str(folder)
+
+
 def test_stages_on_the_sample(spark, sample_dir, tmp_path):
     packed = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
     tables = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
@@ -32,6 +51,12 @@ def test_stages_on_the_sample(spark, sample_dir, tmp_path):
     checked_fills(packed.collect(), clean, 2_048)
 
 
+def test_a_shared_footer_stays_only_in_its_first_document(spark, sample_dir):
+    texts = {n: f"page {n}\nfooter" for n in range(3)} | {3: "footer"}
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), sample_dir)
+    assert by_id(kept, "text") == {0: texts[0], 1: "page 1", 2: "page 2"}
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [("toxicity", []), ("line_dedup", [3]), ("near_dedup", [0, 1, 3, 2**63 - 1])]
